@@ -1,0 +1,52 @@
+"""Compare a Spark result with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as _dt
+import math
+import os
+
+TABLES = ("members", "pos_lines", "point_ledger", "line_returns", "partners", "campaigns", "landing_lines")
+
+
+def duckdb_rows(folder: str, sql: str):
+    import duckdb
+
+    con = duckdb.connect()
+    for name in TABLES:
+        path = os.path.join(folder, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6)
+    if isinstance(v, _dt.datetime):
+        return v.replace(tzinfo=None)
+    if hasattr(v, "as_integer_ratio") and not isinstance(v, (int, bool)):
+        return round(float(v), 6)
+    return v
+
+
+def _key(row):
+    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+
+
+def rows_of(df):
+    return [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def assert_same(df, folder: str, sql: str):
+    cols, expected = duckdb_rows(folder, sql)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
+    got = sorted(rows_of(df), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
+    assert len(got) == len(want), (len(got), len(want))
+    for g, w in zip(got, want):
+        assert g == w, (g, w)
