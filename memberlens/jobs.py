@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from memberlens.plans import metrics
+from memberlens.functions import filters as flt
+from memberlens.plans import facets, metrics, segments
+from memberlens.session import output_dir
+from memberlens.sources.exports import export_csv
 from memberlens.sources.tables import Tables
 
 
@@ -169,3 +172,139 @@ def earn_posting_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Members whose line points and posted earn points differ."""
     t = _t(spark, folder)
     return metrics.earn_posting_reconciliation(t.pos_lines, t.point_ledger)
+
+
+# ---------------------------------------------------------------- segments
+
+def _segment_tables(spark, folder):
+    t = _t(spark, folder)
+    return t.members, t.pos_lines, t.point_ledger
+
+
+def segment_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Members with an online or store line of 1,000-50,000 yen in 2025."""
+    conds = (flt.in_list("channel_type", "online", "store"), flt.between("total_amount", 1000, 50000),
+             flt.date_between("transaction_date", "2025-01-01", "2025-12-31"))
+    return segments.segment_keys(_t(spark, folder).pos_lines, conds)
+
+
+def segment_intersect(spark: SparkSession, folder: str) -> DataFrame:
+    """Members passing the standard segment filters on all three tables."""
+    return segments.segment_intersect(*_segment_tables(spark, folder))
+
+
+def segment_waterfall(spark: SparkSession, folder: str) -> DataFrame:
+    """Waterfall of the standard segment."""
+    return segments.segment_waterfall(*_segment_tables(spark, folder))
+
+
+def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Short profile of the standard segment."""
+    m, l, g = _segment_tables(spark, folder)
+    return segments.segment_profile(m, segments.segment_intersect(m, l, g))
+
+
+def segment_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The 500 smallest IDs of the standard segment, ranked by points."""
+    m, l, g = _segment_tables(spark, folder)
+    return segments.segment_preview(m, segments.segment_intersect(m, l, g), 500)
+
+
+def segment_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The top 500 members of the standard segment by points."""
+    m, l, g = _segment_tables(spark, folder)
+    return segments.segment_top_k(m, segments.segment_intersect(m, l, g), "total_points", 500)
+
+
+def segment_funnel_extract(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Whole segment job: funnel counts, exported IDs, preview and waterfall of the standard segment.
+
+    Writes ``ids`` (one ID per line), ``preview`` (CSV with a byte-order mark)
+    and ``waterfall`` under ``out_dir`` and returns the funnel.
+    """
+    m, l, g = _segment_tables(spark, folder)
+    out = out_dir or output_dir(spark, "segment")
+    seg = segments.segment_intersect(m, l, g)
+    segments.export_ids(seg, f"{out}/ids")
+    export_csv(segments.segment_preview(m, seg, 500), f"{out}/preview")
+    segments.segment_waterfall(m, l, g).write.mode("overwrite").parquet(f"{out}/waterfall")
+    return segments.segment_funnel(m, l, g)
+
+
+def region_rank_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Gold members of the most common prefecture."""
+    return segments.region_rank_members(_t(spark, folder).members)
+
+
+def recent_big_spenders(spark: SparkSession, folder: str) -> DataFrame:
+    """Members who spent 100,000 yen or more in the three months before the reference date."""
+    return segments.recent_big_spenders(_t(spark, folder).pos_lines)
+
+
+def contactable_app_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Members who use the app and agreed to direct mail."""
+    return segments.contactable_app_users(_t(spark, folder).members)
+
+
+def demographic_category_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Women in their thirties who bought cosmetics."""
+    t = _t(spark, folder)
+    return segments.demographic_category_buyers(t.members, t.pos_lines)
+
+
+def dormant_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Members whose last purchase was a year or more before the reference date."""
+    return segments.dormant_members(_t(spark, folder).members)
+
+
+def dm_campaign_audience(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Direct-mail audience, also written as CSV with a byte-order mark."""
+    t = _t(spark, folder)
+    audience = segments.dm_campaign_audience(t.members, t.pos_lines)
+    export_csv(audience, out_dir or output_dir(spark, "dm-audience"))
+    return audience
+
+
+def segment_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairwise overlap of the six named segments."""
+    return segments.segment_overlap(*_segment_tables(spark, folder))
+
+
+def sql_segment_export(spark: SparkSession, folder: str, sql: str = segments.DEFAULT_SEGMENT_SQL,
+                       out_dir: str | None = None) -> DataFrame:
+    """Run a supplied query over the three tables and export its customer IDs."""
+    _t(spark, folder).register_views()
+    seg = segments.sql_segment(spark, sql)
+    segments.export_ids(seg, out_dir or output_dir(spark, "sql-segment"))
+    return seg
+
+
+# ---------------------------------------------------------------- facets
+
+def facet_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Partner choices for store lines of 100-5,000 yen."""
+    conds = (flt.in_list("channel_type", "store"), flt.in_list("partner_name", "Corner Mart"),
+             flt.between("total_amount", 100, 5000))
+    return facets.facet_values(_t(spark, folder).pos_lines, "partner_name", conds)
+
+
+def facet_numeric_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Amount bounds of online single-item lines."""
+    conds = (flt.in_list("channel_type", "online"), flt.between("total_amount", 0, 100),
+             flt.between("quantity", 1, 1), flt.date_between("transaction_date", "2025-01-01", "2025-01-31"))
+    return facets.facet_numeric_range(_t(spark, folder).pos_lines, "total_amount", conds)
+
+
+def facet_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Date bounds of expiry events."""
+    conds = (flt.in_list("event_type", "expire"), flt.between("points", -100, 0),
+             flt.date_between("event_date", "2025-01-01", "2025-12-31"))
+    return facets.facet_date_range(_t(spark, folder).point_ledger, "event_date", conds)
+
+
+def facet_panel_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """All facets of the segment screen under the standard segment filters."""
+    m, l, g = _segment_tables(spark, folder)
+    f = segments.DEFAULT_FILTERS
+    return facets.facet_panel({"members": m, "pos_lines": l, "point_ledger": g},
+                              {"members": f.members, "pos_lines": f.lines, "point_ledger": f.ledger})
