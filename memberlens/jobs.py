@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from memberlens.functions import filters as flt
-from memberlens.plans import facets, metrics, segments
+from memberlens.plans import facets, ledger, metrics, segments
 from memberlens.session import output_dir
 from memberlens.sources.exports import export_csv
 from memberlens.sources.tables import Tables
@@ -308,3 +308,68 @@ def facet_panel_refresh(spark: SparkSession, folder: str) -> DataFrame:
     f = segments.DEFAULT_FILTERS
     return facets.facet_panel({"members": m, "pos_lines": l, "point_ledger": g},
                               {"members": f.members, "pos_lines": f.lines, "point_ledger": f.ledger})
+
+
+# ---------------------------------------------------------------- point ledger
+
+def point_ledger_build(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Whole ledger job: earn and redeem events from the lines, posted, dated and numbered.
+
+    The ledger is written as Parquet (to ``out_path`` or a fresh output
+    folder) and returned as read back from there.
+    """
+    path = out_path or output_dir(spark, "point-ledger")
+    ledger.point_ledger_from_lines(_t(spark, folder).pos_lines).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def point_ledger_full_rebuild(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Rebuild the whole ledger: lines, reversals, bonuses and inactivity expiry."""
+    t = _t(spark, folder)
+    path = out_path or output_dir(spark, "point-ledger-full")
+    ledger.full_ledger(t.pos_lines, t.line_returns, t.members, t.campaigns).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def ledger_balance_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Posted ledger rows whose balance differs from the recomputed floored balance."""
+    return ledger.ledger_balance_audit(_t(spark, folder).point_ledger)
+
+
+def member_activity_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Each member's activity window for point events."""
+    return ledger.activity_window(_t(spark, folder).members).select("customer_id", "window_start", "window_end")
+
+
+def eligible_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Members who can take part in point events."""
+    return ledger.eligible_members(_t(spark, folder).members).select("customer_id", "membership_status")
+
+
+def enrollment_bonus_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Welcome bonus events."""
+    return ledger.enrollment_bonus(_t(spark, folder).members)
+
+
+def birthday_bonus_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Birthday bonus events."""
+    return ledger.birthday_bonus(_t(spark, folder).members)
+
+
+def campaign_bonus_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign bonus events."""
+    t = _t(spark, folder)
+    return ledger.campaign_bonus(t.members, t.campaigns)
+
+
+def return_adjustment_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Point reversals for returned, cancelled or corrected lines."""
+    t = _t(spark, folder)
+    return ledger.return_adjustments(t.line_returns, t.pos_lines)
+
+
+def inactivity_expiry_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Inactivity expiry events from the balances of the line ledger."""
+    t = _t(spark, folder)
+    posted = ledger.post_balances(ledger.line_events(t.pos_lines))
+    return ledger.inactivity_expiry(t.members, posted)

@@ -30,18 +30,18 @@ def floored_running_balance(events: DataFrame, key: str, day: str, order: list,
     pts = F.coalesce(F.col(points), F.lit(0)).cast("long")
     in_day = (Window.partitionBy(key, day).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    scanned = (events.withColumn("_p", pts)
-               .withColumn("_s", F.sum("_p").over(in_day))
-               .withColumn("_m", F.min("_s").over(in_day)))
-    days = scanned.groupBy(key, day).agg(F.sum("_p").alias("_dt"), F.min("_s").alias("_dm"))
+    scanned = (events.withColumn("_pts", pts)
+               .withColumn("_run", F.sum("_pts").over(in_day))
+               .withColumn("_run_low", F.min("_run").over(in_day)))
+    days = scanned.groupBy(key, day).agg(F.sum("_pts").alias("_day_total"), F.min("_run").alias("_day_low"))
     before = (Window.partitionBy(key).orderBy(day)
               .rowsBetween(Window.unboundedPreceding, -1))
-    days = days.withColumn("_P", F.coalesce(F.sum("_dt").over(before), F.lit(0)).cast("long"))
-    days = days.withColumn("_M", F.coalesce(F.min(F.col("_P") + F.col("_dm")).over(before), F.lit(0)))
-    joined = scanned.join(days.select(key, day, "_P", "_M"), [key, day])
-    s_total = F.col("_P") + F.col("_s")
-    low = F.least(F.lit(0).cast("long"), F.col("_M"), F.col("_P") + F.col("_m"))
-    return joined.withColumn(out, (s_total - low).cast("long")).drop("_p", "_s", "_m", "_P", "_M")
+    days = days.withColumn("_prior", F.coalesce(F.sum("_day_total").over(before), F.lit(0)).cast("long"))
+    days = days.withColumn("_low_before", F.coalesce(F.min(F.col("_prior") + F.col("_day_low")).over(before), F.lit(0)))
+    joined = scanned.join(days.select(key, day, "_prior", "_low_before"), [key, day])
+    s_total = F.col("_prior") + F.col("_run")
+    low = F.least(F.lit(0).cast("long"), F.col("_low_before"), F.col("_prior") + F.col("_run_low"))
+    return joined.withColumn(out, (s_total - low).cast("long")).drop("_pts", "_run", "_run_low", "_prior", "_low_before")
 
 
 def plain_floored_balance(points_in_order) -> list:
