@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from memberlens.functions import filters as flt
-from memberlens.plans import facets, ledger, metrics, segments
+from memberlens.plans import facets, ledger, matching, metrics, segments, stage_load
+from memberlens.sources import idlists, staging
 from memberlens.session import output_dir
 from memberlens.sources.exports import export_csv
 from memberlens.sources.tables import Tables
@@ -373,3 +374,94 @@ def inactivity_expiry_events(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     posted = ledger.post_balances(ledger.line_events(t.pos_lines))
     return ledger.inactivity_expiry(t.members, posted)
+
+
+# ---------------------------------------------------------------- staged files
+
+def stage_file_routing(spark: SparkSession, folder: str) -> DataFrame:
+    """The table each staged path loads into."""
+    return staging.file_routing(_t(spark, folder).landing_lines)
+
+
+def members_stage_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed member rows of the staged member files; the table is replaced and rejects quarantined."""
+    return _stage_load(spark, folder, "members", out_dir)
+
+
+def transactions_stage_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed receipt lines of the staged line files; the table is replaced and rejects quarantined."""
+    return _stage_load(spark, folder, "pos_lines", out_dir)
+
+
+def point_history_stage_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed ledger rows of the staged point-history files; the table is replaced and rejects quarantined."""
+    return _stage_load(spark, folder, "point_ledger", out_dir)
+
+
+def _stage_load(spark, folder, table, out_dir):
+    landing = _t(spark, folder).landing_lines
+    out = out_dir or output_dir(spark, f"stage-{table}")
+    parsed = staging.parse_lines(staging.staged_table_lines(landing, table), table)
+    parsed.filter(parsed.reason.isNotNull()).select("file_path", "line_no", "reason", "line") \
+        .write.mode("overwrite").parquet(f"{out}/quarantine")
+    staging.load_table(landing, table).write.mode("overwrite").parquet(f"{out}/{table}")
+    return spark.read.parquet(f"{out}/{table}")
+
+
+def stage_load_rejects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Every rejected staged data line with its first reason; the quarantine keeps the raw line."""
+    rejects = staging.rejected_lines(_t(spark, folder).landing_lines)
+    out = out_dir or output_dir(spark, "quarantine")
+    rejects.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("file_path", "line_no", "table_name", "reason")
+
+
+def loyalty_stage_setup(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Whole setup job: route, load typed with quarantine, replace the three tables, count rows."""
+    out = out_dir or output_dir(spark, "setup")
+    return stage_load.setup_tables(spark, _t(spark, folder).landing_lines, out)
+
+
+def stage_load_restart(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Incremental, restartable load of every staging not loaded yet; returns the load log."""
+    state = state_dir or output_dir(spark, "stage-state")
+    stage_load.process_stagings(spark, _t(spark, folder).landing_lines, state)
+    return stage_load.load_log(spark, state)
+
+
+# ---------------------------------------------------------------- uploaded ID lists
+
+def id_list_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded ID lists with the chosen ID column and raw IDs."""
+    return idlists.read_id_lists(_t(spark, folder).landing_lines)
+
+
+def clean_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned uploaded IDs."""
+    return idlists.clean_ids(idlists.read_id_lists(_t(spark, folder).landing_lines))
+
+
+def id_list_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 100 raw IDs of each upload."""
+    return idlists.preview_ids(idlists.read_id_lists(_t(spark, folder).landing_lines), 100)
+
+
+def match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded, distinct and matched IDs and the match rate per upload."""
+    t = _t(spark, folder)
+    ids = idlists.read_id_lists(t.landing_lines)
+    uploads = idlists.id_columns(idlists.upload_lines(t.landing_lines))
+    return matching.match_rate(idlists.clean_ids(ids), t.members, uploads)
+
+
+def id_list_match_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Whole list-match job: matched members' export profile per upload, written as CSV, plus match rates."""
+    t = _t(spark, folder)
+    out = out_dir or output_dir(spark, "list-match")
+    ids = idlists.read_id_lists(t.landing_lines)
+    cleaned = idlists.clean_ids(ids)
+    matches = matching.match_members(cleaned, t.members)
+    matching.export_matches(matches, f"{out}/profiles")
+    uploads = idlists.id_columns(idlists.upload_lines(t.landing_lines))
+    matching.match_rate(cleaned, t.members, uploads).write.mode("overwrite").parquet(f"{out}/match_rate")
+    return matches

@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 BOM = "\ufeff"
 
 
-def export_csv(df: DataFrame, path: str, bom: bool = True) -> str:
+def export_csv(df: DataFrame, path: str, bom: bool = True, partition_by: str | None = None) -> str:
     """Write ``df`` as UTF-8 CSV with a header, quoting fields where needed.
 
     Spark's writer has no ``utf-8-sig`` encoding, so the byte-order mark is
     written as the first character of the first column's header.  Leading and
-    trailing spaces are kept (the writer trims them by default).
+    trailing spaces are kept (the writer trims them by default).  With
+    ``partition_by`` each value of that column gets its own folder of files.
     """
     out = df
-    if bom and df.columns:
-        first = df.columns[0]
-        out = df.withColumnRenamed(first, BOM + first)
-    (out.select([F.col(f"`{c}`") for c in out.columns]).write.mode("overwrite")
+    data_cols = [c for c in df.columns if c != partition_by]
+    if bom and data_cols:
+        out = out.withColumnRenamed(data_cols[0], BOM + data_cols[0])
+    writer = out.write
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    (writer.mode("overwrite")
      .option("header", True).option("escape", '"').option("quoteAll", False)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
