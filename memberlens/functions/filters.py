@@ -30,6 +30,9 @@ class InList:
     def is_noop(self) -> bool:
         return len(self.values) == 0
 
+    def to_sql(self) -> str:
+        return f"{self.column} IN ({', '.join(_sql_literal(v) for v in self.values)})"
+
 
 @dataclass(frozen=True)
 class Between:
@@ -47,6 +50,9 @@ class Between:
     def is_noop(self) -> bool:
         return False
 
+    def to_sql(self) -> str:
+        return f"{self.column} BETWEEN {self.low} AND {self.high}"
+
 
 @dataclass(frozen=True)
 class DateBetween:
@@ -64,6 +70,9 @@ class DateBetween:
     def is_noop(self) -> bool:
         return self.start is None or self.end is None
 
+    def to_sql(self) -> str:
+        return f"{self.column} BETWEEN DATE '{_as_date(self.start)}' AND DATE '{_as_date(self.end)}'"
+
 
 def _as_date(value) -> _dt.date:
     if isinstance(value, str):
@@ -71,6 +80,19 @@ def _as_date(value) -> _dt.date:
     return value
 
 
+def _sql_literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return str(value)
+
+
+def passes_sql(conditions) -> str:
+    """SQL text of :func:`passes` (for reference queries): null fails."""
+    if not conditions:
+        return "true"
+    return "coalesce(" + " AND ".join(f"({c.to_sql()})" for c in conditions) + ", false)"
+
+
 def in_list(column: str, *values) -> InList:
     return InList(column, tuple(values))
 

@@ -9,9 +9,12 @@ lazy result; callers that want other parameters use the plan functions in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from memberlens.functions import filters as flt
-from memberlens.plans import facets, ledger, matching, metrics, segments, stage_load
+from memberlens.operators import quality, sampling
+from memberlens.plans import cleanlines, facets, ledger, matching, metrics, propensity, segments, semantic, stage_load
+from memberlens.schemas import PRIMARY_KEYS
 from memberlens.sources import idlists, staging
 from memberlens.session import output_dir
 from memberlens.sources.exports import export_csv
@@ -465,3 +468,75 @@ def id_list_match_export(spark: SparkSession, folder: str, out_dir: str | None =
     uploads = idlists.id_columns(idlists.upload_lines(t.landing_lines))
     matching.match_rate(cleaned, t.members, uploads).write.mode("overwrite").parquet(f"{out}/match_rate")
     return matches
+
+
+# ---------------------------------------------------------------- samples, models, metric queries
+
+SAMPLE_SEED = 20260315
+
+# Draw weight per rank (labels exact), scaled by ten so dormant members' 0.4 factor stays whole.
+RANK_WEIGHTS = {"platinum": 80, "gold": 50, "silver": 30}
+OTHER_RANK_WEIGHT = 10
+
+
+def sample_members_exact(spark: SparkSession, folder: str, n: int = 1000, seed: int = SAMPLE_SEED) -> DataFrame:
+    """Exactly min(n, members) distinct members, reproducible by seed."""
+    return sampling.sample_exact(_t(spark, folder).members, "customer_id", n, seed)
+
+
+def sample_members_weighted(spark: SparkSession, folder: str, n: int = 100000,
+                            seed: int = SAMPLE_SEED) -> DataFrame:
+    """n draws with replacement, weighted by rank and status (withdrawn never drawn)."""
+    m = _t(spark, folder).members
+    rank = F.col("membership_rank")
+    base = F.lit(OTHER_RANK_WEIGHT)
+    for label, w in reversed(list(RANK_WEIGHTS.items())):
+        base = F.when(rank == F.lit(label), F.lit(w)).otherwise(base)
+    status = F.col("membership_status")
+    weight = (F.when(status.eqNullSafe("withdrawn"), F.lit(0))
+              .when(status.eqNullSafe("dormant"), base * 4 / 10).otherwise(base))
+    weighted = m.select("customer_id", weight.cast("long").alias("weight"))
+    return sampling.sample_weighted(weighted, "customer_id", "weight", n, seed, scale=1)
+
+
+def dormancy_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Dormancy score of every active or dormant member."""
+    t = _t(spark, folder)
+    return propensity.dormancy_scores(t.members, t.pos_lines)
+
+
+def semantic_metric_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Member count, member points, sales, lines and ledger points per rank and status."""
+    t = _t(spark, folder)
+    tables = semantic.prepared_tables(t.members, t.pos_lines, t.point_ledger)
+    return semantic.metric_query(tables, semantic.DEFAULT_DIMENSIONS, semantic.DEFAULT_MEASURES)
+
+
+# ---------------------------------------------------------------- table checks
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows of the three main tables."""
+    t = _t(spark, folder)
+    return quality.table_row_counts({"members": t.members, "pos_lines": t.pos_lines,
+                                     "point_ledger": t.point_ledger})
+
+
+def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Null or repeated primary keys of the three main tables."""
+    t = _t(spark, folder)
+    parts = [quality.duplicate_keys(t.get(name), key, name) for name, key in PRIMARY_KEYS.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """References without a parent row."""
+    t = _t(spark, folder)
+    parts = [quality.orphan_keys(t.get(child), ck, t.get(parent), pk, rel)
+             for rel, child, ck, parent, pk in metrics.ORPHAN_RELATIONS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def line_dedup_current(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """One current row per line, upserted into the clean line table by ``transaction_id``."""
+    path = table_path or output_dir(spark, "clean-lines")
+    return cleanlines.upsert_current_lines(spark, _t(spark, folder).pos_lines, path)

@@ -140,3 +140,35 @@ FROM pos_lines WHERE coalesce(channel_type IN ('online') AND quantity BETWEEN 1
 
 FACET_DATE_RANGE_SQL = """SELECT min(event_date) AS min_date, max(event_date) AS max_date
 FROM point_ledger WHERE coalesce(event_type IN ('expire'), false)"""
+
+
+def facet_panel_sql(filters: dict, catalogue: dict = CATALOGUE) -> str:
+    """Reference SQL of :func:`facet_panel` (DuckDB dialect)."""
+    parts = []
+    for name, cat in catalogue.items():
+        conds = flt.active(filters.get(name, ()))
+        for c in cat.lists:
+            where = flt.passes_sql(_others(conds, c, ("list", "range", "date")))
+            parts.append(f"SELECT DISTINCT '{name}' AS table_name, '{c}' AS column_name, 'list' AS kind, "
+                         f"CAST({c} AS VARCHAR) AS value, CAST(NULL AS VARCHAR) AS min_value, "
+                         f"CAST(NULL AS VARCHAR) AS max_value FROM {name} WHERE {where} AND {c} IS NOT NULL")
+        for c in cat.ranges:
+            where = flt.passes_sql(_others(conds, c, ("list", "range")))
+            parts.append(f"SELECT '{name}', '{c}', 'range', NULL, "
+                         f"CAST(CAST(coalesce(min({c}), 0) AS BIGINT) AS VARCHAR), "
+                         f"CAST(CAST(coalesce(max({c}), 0) AS BIGINT) AS VARCHAR) FROM {name} WHERE {where}")
+        for c in cat.dates:
+            where = flt.passes_sql(_others(conds, c, ("list",)))
+            parts.append(f"SELECT '{name}', '{c}', 'date', NULL, strftime(min({c}), '%Y-%m-%d'), "
+                         f"strftime(max({c}), '%Y-%m-%d') FROM {name} WHERE {where}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _default_panel_filters() -> dict:
+    from memberlens.plans.segments import DEFAULT_FILTERS
+
+    return {"members": DEFAULT_FILTERS.members, "pos_lines": DEFAULT_FILTERS.lines,
+            "point_ledger": DEFAULT_FILTERS.ledger}
+
+
+FACET_PANEL_SQL = facet_panel_sql(_default_panel_filters())

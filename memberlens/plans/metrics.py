@@ -525,3 +525,34 @@ SELECT coalesce(l.customer_id, g.customer_id) AS customer_id,
        CAST(coalesce(g.ledger_points, 0) AS BIGINT) AS ledger_points
 FROM l FULL JOIN g ON l.customer_id = g.customer_id
 WHERE coalesce(l.line_points, 0) <> coalesce(g.ledger_points, 0)"""
+
+
+# ---------------------------------------------------------------- table checks
+
+def line_dedup_current(lines: DataFrame) -> DataFrame:
+    """One current row per line (all stored columns); applying it twice changes nothing."""
+    return current_lines(lines)
+
+
+LINE_DEDUP_CURRENT_SQL = f"WITH {CURRENT_LINES_CTE} SELECT * FROM current_lines"
+
+TABLE_ROW_COUNTS_SQL = """SELECT 'members' AS table_name, count(*) AS row_count FROM members
+UNION ALL SELECT 'pos_lines', count(*) FROM pos_lines
+UNION ALL SELECT 'point_ledger', count(*) FROM point_ledger"""
+
+DUPLICATE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST(k AS VARCHAR) AS key_value, count(*) AS row_count,
+       count(DISTINCT r) AS distinct_rows
+FROM (SELECT {k} AS k, x AS r FROM {t} x) GROUP BY k HAVING k IS NULL OR count(*) > 1"""
+    for t, k in (("members", "customer_id"), ("pos_lines", "transaction_id"), ("point_ledger", "point_id")))
+
+ORPHAN_RELATIONS = (
+    ("line_member", "pos_lines", "customer_id", "members", "customer_id"),
+    ("ledger_member", "point_ledger", "customer_id", "members", "customer_id"),
+    ("ledger_line", "point_ledger", "transaction_id", "pos_lines", "transaction_id"),
+)
+
+ORPHAN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{rel}' AS relation, {ck} AS key_value, count(*) AS child_rows FROM {child}
+WHERE {ck} IS NOT NULL AND {ck} NOT IN (SELECT {pk} FROM {parent} WHERE {pk} IS NOT NULL) GROUP BY {ck}"""
+    for rel, child, ck, parent, pk in ORPHAN_RELATIONS)

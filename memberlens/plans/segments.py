@@ -391,3 +391,23 @@ def export_ids(segment: DataFrame, path: str) -> str:
     """Write the segment's IDs one per line, without a header."""
     segment.select(F.col(KEY).cast("string")).write.mode("overwrite").text(path)
     return path
+
+
+SEGMENT_OVERLAP_SQL = f"""WITH s AS (
+  SELECT 'region_rank_members' AS segment, customer_id FROM ({REGION_RANK_MEMBERS_SQL})
+  UNION SELECT 'recent_big_spenders', customer_id FROM ({RECENT_BIG_SPENDERS_SQL})
+  UNION SELECT 'contactable_app_users', customer_id FROM ({CONTACTABLE_APP_USERS_SQL})
+  UNION SELECT 'high_balance_members', c.customer_id FROM (WITH {latest_balance_cte('2026-03-15')} SELECT * FROM closing) c
+        WHERE c.balance >= 5000
+  UNION SELECT 'demographic_category_buyers', customer_id FROM ({DEMOGRAPHIC_CATEGORY_BUYERS_SQL})
+  UNION SELECT 'dormant_members', customer_id FROM ({DORMANT_MEMBERS_SQL})),
+sm AS (SELECT DISTINCT * FROM s WHERE customer_id IN (SELECT customer_id FROM members)),
+names(n) AS (VALUES ('region_rank_members'), ('recent_big_spenders'), ('contactable_app_users'),
+                    ('high_balance_members'), ('demographic_category_buyers'), ('dormant_members')),
+grid AS (SELECT a.n AS segment_a, b.n AS segment_b FROM names a JOIN names b ON true),
+sizes AS (SELECT segment, count(*) AS n FROM sm GROUP BY 1),
+both_ AS (SELECT x.segment AS segment_a, y.segment AS segment_b, count(*) AS n
+          FROM sm x JOIN sm y USING (customer_id) GROUP BY 1, 2)
+SELECT g.segment_a, g.segment_b, coalesce(sizes.n, 0) AS members_a, coalesce(both_.n, 0) AS members_both
+FROM grid g LEFT JOIN sizes ON sizes.segment = g.segment_a
+LEFT JOIN both_ ON both_.segment_a = g.segment_a AND both_.segment_b = g.segment_b"""
