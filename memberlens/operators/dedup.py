@@ -18,8 +18,12 @@ from memberlens.schemas import LINE_FIELDS, column_names
 # them) are settled by the business columns, non-null values first, so the
 # choice never depends on partitioning.
 TIE_BREAK_COLUMNS = [c for c in column_names(LINE_FIELDS) if c != "transaction_id"]
-LINE_PRECEDENCE = [F.col("loaded_at").asc_nulls_last(), F.col("source_file").asc_nulls_last()] + [
-    F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS]
+
+
+def line_precedence() -> list:
+    """Sort order of a line's stored copies, the current copy first."""
+    return [F.col("loaded_at").asc_nulls_last(), F.col("source_file").asc_nulls_last()] + [
+        F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS]
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
@@ -33,7 +37,7 @@ def current_lines(lines: DataFrame) -> DataFrame:
     copies are dropped early.  Columns the caller never uses are pruned before
     the shuffle.
     """
-    w = Window.partitionBy("transaction_id").orderBy(*LINE_PRECEDENCE)
+    w = Window.partitionBy("transaction_id").orderBy(*line_precedence())
     return (lines.withColumn("_line_rank", F.row_number().over(w))
             .filter(F.col("_line_rank") == 1)
             .drop("_line_rank"))
