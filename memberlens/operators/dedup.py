@@ -20,25 +20,26 @@ from memberlens.schemas import LINE_FIELDS, column_names
 TIE_BREAK_COLUMNS = [c for c in column_names(LINE_FIELDS) if c != "transaction_id"]
 
 
-def line_precedence() -> list:
-    """Sort order of a line's stored copies, the current copy first."""
-    return [F.col("loaded_at").asc_nulls_last(), F.col("source_file").asc_nulls_last()] + [
-        F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS]
 
-
-def current_lines(lines: DataFrame) -> DataFrame:
+def current_lines(lines: DataFrame, columns=None) -> DataFrame:
     """One row per ``transaction_id``: the earliest ``loaded_at``, ties by smallest ``source_file``.
 
-    Only callers that need a line's full row should rely on the business
-    column tie-break; aggregates over columns equal in all copies are unaffected.
+    ``columns`` names the columns the caller needs; only those (plus the key
+    and the load columns) are read and shuffled, and copies loaded together
+    that still differ are settled by those columns, non-null first.  When such
+    copies differ in a single value -- a value lost in one copy -- every
+    projection picks the same row as the full-row rule.
 
     Planned as one exchange on ``transaction_id`` and a ``row_number`` window;
     Spark inserts a partial per-key limit before the shuffle, so map-side
-    copies are dropped early.  Columns the caller never uses are pruned before
-    the shuffle.
+    copies are dropped early.
     """
-    w = Window.partitionBy("transaction_id").orderBy(*line_precedence())
-    return (lines.withColumn("_line_rank", F.row_number().over(w))
+    wanted = list(lines.columns) if columns is None else list(dict.fromkeys(
+        ["transaction_id", "loaded_at", "source_file", *columns]))
+    order = [F.col("loaded_at").asc_nulls_last(), F.col("source_file").asc_nulls_last()] + [
+        F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS if c in wanted]
+    w = Window.partitionBy("transaction_id").orderBy(*order)
+    return (lines.select(*wanted).withColumn("_line_rank", F.row_number().over(w))
             .filter(F.col("_line_rank") == 1)
             .drop("_line_rank"))
 

@@ -37,7 +37,7 @@ def _share_of_total(counts: DataFrame, count_col: str) -> DataFrame:
 
 def monthly_sales(lines: DataFrame) -> DataFrame:
     """Sales per calendar month (first day of the month); months without lines are absent."""
-    return (current_lines(lines).groupBy(_month("transaction_date").alias("month"))
+    return (current_lines(lines, ["transaction_date", "total_amount"]).groupBy(_month("transaction_date").alias("month"))
             .agg(F.sum("total_amount").cast("long").alias("sales")))
 
 
@@ -49,7 +49,7 @@ FROM current_lines GROUP BY 1"""
 
 def sales_by_rank(members: DataFrame, lines: DataFrame) -> DataFrame:
     """Members and sales per rank, non-buyers included; lines of unknown members left out."""
-    per_member = current_lines(lines).groupBy("customer_id").agg(F.sum("total_amount").alias("_sales"),
+    per_member = current_lines(lines, ["customer_id", "total_amount"]).groupBy("customer_id").agg(F.sum("total_amount").alias("_sales"),
                                                                  F.count(F.lit(1)).alias("_lines"))
     joined = members.select("customer_id", "membership_rank").join(per_member, "customer_id", "left")
     return (joined.groupBy("membership_rank")
@@ -68,7 +68,7 @@ GROUP BY 1"""
 
 def channel_share(lines: DataFrame) -> DataFrame:
     """Lines and percent of all lines per channel (null is its own group)."""
-    counts = current_lines(lines).groupBy("channel_type").agg(F.count(F.lit(1)).alias("lines"))
+    counts = current_lines(lines, ["channel_type"]).groupBy("channel_type").agg(F.count(F.lit(1)).alias("lines"))
     return _share_of_total(counts, "lines")
 
 
@@ -80,7 +80,7 @@ FROM current_lines GROUP BY 1"""
 def top_partners(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` partners with most lines and their percent of all lines (null partners count in the total)."""
     counts = _share_of_total(
-        current_lines(lines).groupBy("partner_name").agg(F.count(F.lit(1)).alias("lines")), "lines")
+        current_lines(lines, ["partner_name"]).groupBy("partner_name").agg(F.count(F.lit(1)).alias("lines")), "lines")
     top = (counts.filter(F.col("partner_name").isNotNull())
            .orderBy(F.desc("lines"), F.asc("partner_name")).limit(int(k)))
     pos = F.row_number().over(Window.orderBy(F.desc("lines"), F.asc("partner_name")))
@@ -114,7 +114,8 @@ DISTINCT_COUNTS_SQL = """SELECT (SELECT count(DISTINCT customer_id) FROM pos_lin
 
 def partner_monthly_sales(lines: DataFrame) -> DataFrame:
     """Lines, sales, points earned and buyers per partner and month."""
-    return (current_lines(lines)
+    cols = ["partner_name", "transaction_date", "total_amount", "points_earned", "customer_id"]
+    return (current_lines(lines, cols)
             .groupBy("partner_name", _month("transaction_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("total_amount").cast("long").alias("sales"),
                  F.sum("points_earned").cast("long").alias("points_earned"),
@@ -130,7 +131,8 @@ FROM current_lines GROUP BY 1, 2"""
 
 def receipt_totals(lines: DataFrame) -> DataFrame:
     """One row per receipt: member, date, line count, amount and points."""
-    return (current_lines(lines).groupBy("receipt_id")
+    cols = ["receipt_id", "customer_id", "transaction_date", "total_amount", "points_earned", "points_used"]
+    return (current_lines(lines, cols).groupBy("receipt_id")
             .agg(F.min("customer_id").alias("customer_id"), F.min("transaction_date").alias("receipt_date"),
                  F.count(F.lit(1)).alias("lines"), F.sum("total_amount").cast("long").alias("total_amount"),
                  F.sum("points_earned").cast("long").alias("points_earned"),
@@ -146,7 +148,8 @@ FROM current_lines GROUP BY 1"""
 
 def member_purchase_summary(lines: DataFrame) -> DataFrame:
     """Per buying member (known or not): receipts, lines, sales, points, first and last purchase."""
-    return (current_lines(lines).groupBy("customer_id")
+    cols = ["customer_id", "receipt_id", "total_amount", "points_earned", "points_used", "transaction_date"]
+    return (current_lines(lines, cols).groupBy("customer_id")
             .agg(F.count_distinct("receipt_id").alias("receipts"), F.count(F.lit(1)).alias("lines"),
                  F.sum("total_amount").cast("long").alias("sales"),
                  F.sum("points_earned").cast("long").alias("points_earned"),
@@ -169,7 +172,8 @@ def rank_channel_sales(members: DataFrame, lines: DataFrame) -> DataFrame:
     Lines are first rolled up per (member, channel), so the join to members
     moves one row per member and channel.
     """
-    per = (current_lines(lines).groupBy("customer_id", "channel_type")
+    per = (current_lines(lines, ["customer_id", "channel_type", "total_amount", "points_earned"])
+           .groupBy("customer_id", "channel_type")
            .agg(F.count(F.lit(1)).alias("_lines"), F.sum("total_amount").alias("_sales"),
                 F.sum("points_earned").alias("_points")))
     joined = per.join(members.select("customer_id", "membership_rank"), "customer_id")
@@ -209,7 +213,8 @@ def line_points_audit(lines: DataFrame, partners: DataFrame) -> DataFrame:
     broadcast.  The expected points use exact integer floor division.
     """
     rates = F.broadcast(partners.select("partner_name", "pricing", "basis_points"))
-    joined = (current_lines(lines).filter(F.col("total_amount").isNotNull())
+    joined = (current_lines(lines, ["partner_name", "total_amount", "points_earned"])
+              .filter(F.col("total_amount").isNotNull())
               .join(rates, "partner_name")
               .filter(F.col("pricing").isin("priced", "metered")))
     product = F.col("total_amount") * F.col("basis_points").cast("long")
@@ -235,7 +240,7 @@ WHERE points_earned IS NULL OR points_earned <> (CASE WHEN pricing = 'priced' TH
 
 def redemption_first_line(lines: DataFrame) -> DataFrame:
     """Each receipt's redeemed points placed on its first line (smallest transaction_id), 0 elsewhere."""
-    cur = current_lines(lines).select("transaction_id", "receipt_id", "points_used")
+    cur = current_lines(lines, ["receipt_id", "points_used"]).select("transaction_id", "receipt_id", "points_used")
     per_receipt = cur.groupBy("receipt_id").agg(
         F.min("transaction_id").alias("_first"), F.coalesce(F.sum("points_used"), F.lit(0)).alias("_redeemed"))
     return (cur.join(per_receipt, "receipt_id")
@@ -257,7 +262,8 @@ FROM current_lines"""
 def transactions_with_member(lines: DataFrame, members: DataFrame) -> DataFrame:
     """Each current line with its member's attributes (nulls for unknown members)."""
     attrs = members.select("customer_id", "gender", "age", "prefecture", "membership_rank", "membership_status")
-    return (current_lines(lines).select("transaction_id", "customer_id", "transaction_date", "total_amount")
+    return (current_lines(lines, ["customer_id", "transaction_date", "total_amount"])
+            .select("transaction_id", "customer_id", "transaction_date", "total_amount")
             .join(attrs, "customer_id", "left")
             .select("transaction_id", "customer_id", "transaction_date", "total_amount", "gender", "age",
                     "prefecture", "membership_rank", "membership_status"))
@@ -292,7 +298,7 @@ def ledger_with_transaction(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     """
     ev = distinct_ledger(ledger).select("point_id", "transaction_id", "event_type", "points")
     line_cols = ["receipt_id", "partner_name", "product_category", "total_amount"]
-    cur = current_lines(lines).select("transaction_id", *line_cols)
+    cur = current_lines(lines, line_cols).select("transaction_id", *line_cols)
     with_key = ev.filter(F.col("transaction_id").isNotNull()).join(cur, "transaction_id", "left")
     without = ev.filter(F.col("transaction_id").isNull()).select(
         "*", *[F.lit(None).cast(t).alias(c) for c, t in
@@ -501,7 +507,8 @@ FROM members m LEFT JOIN summary s USING (customer_id) LEFT JOIN closing c USING
 
 def earn_posting_reconciliation(lines: DataFrame, ledger: DataFrame, cutoff=POSTING_CUTOFF) -> DataFrame:
     """Members whose line points and posted earn points (both up to ``cutoff``) differ."""
-    line_side = (current_lines(lines).filter(F.col("transaction_date") <= F.lit(cutoff))
+    line_side = (current_lines(lines, ["customer_id", "transaction_date", "points_earned"])
+                 .filter(F.col("transaction_date") <= F.lit(cutoff))
                  .groupBy("customer_id")
                  .agg(F.coalesce(F.sum(F.when(F.col("points_earned") > 0, F.col("points_earned"))), F.lit(0))
                       .alias("line_points")))

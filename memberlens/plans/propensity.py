@@ -36,7 +36,7 @@ def is_holdout(col) -> F.Column:
 def member_features(members: DataFrame, lines: DataFrame, as_of=REFERENCE_DATE) -> DataFrame:
     """Label and features of every active or dormant member."""
     ref = F.lit(as_of)
-    history = (current_lines(lines).filter(F.col("transaction_date") < ref)
+    history = (current_lines(lines, ["customer_id", "receipt_id", "total_amount", "transaction_date"]).filter(F.col("transaction_date") < ref)
                .groupBy("customer_id")
                .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("receipt_id").alias("receipts"),
                     F.sum("total_amount").alias("sales"), F.max("transaction_date").alias("_last_line"),

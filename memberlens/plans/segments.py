@@ -232,7 +232,7 @@ def recent_big_spenders(lines: DataFrame, as_of=REFERENCE_DATE, months: int = 3,
                         minimum: int = 100000) -> DataFrame:
     """Members whose spend over (as_of - months, as_of] is at least ``minimum``."""
     start = F.add_months(F.lit(as_of), -int(months))
-    recent = current_lines(lines).filter((F.col("transaction_date") > start)
+    recent = current_lines(lines, ["customer_id", "transaction_date", "total_amount"]).filter((F.col("transaction_date") > start)
                                          & (F.col("transaction_date") <= F.lit(as_of)))
     return (recent.groupBy(KEY).agg(F.sum("total_amount").cast("long").alias("spend"))
             .filter(F.col("spend") >= minimum))
