@@ -16,9 +16,25 @@ from pyspark.sql import functions as F
 from memberlens.operators.balance import latest_balance
 from memberlens.operators.dedup import current_lines, distinct_ledger
 from memberlens.operators.sequence import running_total, with_sequence
-from memberlens.plans.sql_common import CURRENT_LINES_CTE, DISTINCT_LEDGER_CTE, latest_balance_cte
+from memberlens.plans.sql_common import CURRENT_LINES_CTE, DISTINCT_LEDGER_CTE, current_lines_cte, latest_balance_cte
 from memberlens.schemas import EVENT_REPORT_ORDER
 
+
+# Line columns each job reads (and settles same-load copies by).
+MONTHLY_SALES_COLUMNS = ["transaction_date", "total_amount"]
+SALES_BY_RANK_COLUMNS = ["customer_id", "total_amount"]
+CHANNEL_SHARE_COLUMNS = ["channel_type"]
+TOP_PARTNERS_COLUMNS = ["partner_name"]
+PARTNER_MONTHLY_SALES_COLUMNS = ["partner_name", "transaction_date", "total_amount", "points_earned", "customer_id"]
+RECEIPT_TOTALS_COLUMNS = ["receipt_id", "customer_id", "transaction_date", "total_amount", "points_earned", "points_used"]
+MEMBER_PURCHASE_SUMMARY_COLUMNS = ["customer_id", "receipt_id", "total_amount", "points_earned", "points_used", "transaction_date"]
+RANK_CHANNEL_SALES_COLUMNS = ["customer_id", "channel_type", "total_amount", "points_earned"]
+LINE_POINTS_AUDIT_COLUMNS = ["partner_name", "total_amount", "points_earned"]
+REDEMPTION_FIRST_LINE_COLUMNS = ["receipt_id", "points_used"]
+TRANSACTIONS_WITH_MEMBER_COLUMNS = ["customer_id", "transaction_date", "total_amount"]
+LEDGER_WITH_TRANSACTION_COLUMNS = ["receipt_id", "partner_name", "product_category", "total_amount"]
+EARN_POSTING_RECONCILIATION_COLUMNS = ["customer_id", "transaction_date", "points_earned"]
+
 REFERENCE_DATE = _dt.date(2026, 3, 15)
 POSTING_CUTOFF = _dt.date(2025, 12, 31)
 
@@ -37,11 +53,11 @@ def _share_of_total(counts: DataFrame, count_col: str) -> DataFrame:
 
 def monthly_sales(lines: DataFrame) -> DataFrame:
     """Sales per calendar month (first day of the month); months without lines are absent."""
-    return (current_lines(lines, ["transaction_date", "total_amount"]).groupBy(_month("transaction_date").alias("month"))
+    return (current_lines(lines, MONTHLY_SALES_COLUMNS).groupBy(_month("transaction_date").alias("month"))
             .agg(F.sum("total_amount").cast("long").alias("sales")))
 
 
-MONTHLY_SALES_SQL = f"""WITH {CURRENT_LINES_CTE}
+MONTHLY_SALES_SQL = f"""WITH {current_lines_cte(MONTHLY_SALES_COLUMNS)}
 SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month,
        CAST(sum(total_amount) AS BIGINT) AS sales
 FROM current_lines GROUP BY 1"""
@@ -49,7 +65,7 @@ FROM current_lines GROUP BY 1"""
 
 def sales_by_rank(members: DataFrame, lines: DataFrame) -> DataFrame:
     """Members and sales per rank, non-buyers included; lines of unknown members left out."""
-    per_member = current_lines(lines, ["customer_id", "total_amount"]).groupBy("customer_id").agg(F.sum("total_amount").alias("_sales"),
+    per_member = current_lines(lines, SALES_BY_RANK_COLUMNS).groupBy("customer_id").agg(F.sum("total_amount").alias("_sales"),
                                                                  F.count(F.lit(1)).alias("_lines"))
     joined = members.select("customer_id", "membership_rank").join(per_member, "customer_id", "left")
     return (joined.groupBy("membership_rank")
@@ -57,7 +73,7 @@ def sales_by_rank(members: DataFrame, lines: DataFrame) -> DataFrame:
                  F.sum("_sales").cast("long").alias("sales")))
 
 
-SALES_BY_RANK_SQL = f"""WITH {CURRENT_LINES_CTE},
+SALES_BY_RANK_SQL = f"""WITH {current_lines_cte(SALES_BY_RANK_COLUMNS)},
 per_member AS (SELECT customer_id, sum(total_amount) AS sales FROM current_lines GROUP BY 1)
 SELECT m.membership_rank, count(DISTINCT m.customer_id) AS members, CAST(sum(p.sales) AS BIGINT) AS sales
 FROM members m LEFT JOIN per_member p USING (customer_id)
@@ -68,11 +84,11 @@ GROUP BY 1"""
 
 def channel_share(lines: DataFrame) -> DataFrame:
     """Lines and percent of all lines per channel (null is its own group)."""
-    counts = current_lines(lines, ["channel_type"]).groupBy("channel_type").agg(F.count(F.lit(1)).alias("lines"))
+    counts = current_lines(lines, CHANNEL_SHARE_COLUMNS).groupBy("channel_type").agg(F.count(F.lit(1)).alias("lines"))
     return _share_of_total(counts, "lines")
 
 
-CHANNEL_SHARE_SQL = f"""WITH {CURRENT_LINES_CTE}
+CHANNEL_SHARE_SQL = f"""WITH {current_lines_cte(CHANNEL_SHARE_COLUMNS)}
 SELECT channel_type, count(*) AS lines, count(*) * 100.0 / sum(count(*)) OVER () AS percent
 FROM current_lines GROUP BY 1"""
 
@@ -80,14 +96,14 @@ FROM current_lines GROUP BY 1"""
 def top_partners(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` partners with most lines and their percent of all lines (null partners count in the total)."""
     counts = _share_of_total(
-        current_lines(lines, ["partner_name"]).groupBy("partner_name").agg(F.count(F.lit(1)).alias("lines")), "lines")
+        current_lines(lines, TOP_PARTNERS_COLUMNS).groupBy("partner_name").agg(F.count(F.lit(1)).alias("lines")), "lines")
     top = (counts.filter(F.col("partner_name").isNotNull())
            .orderBy(F.desc("lines"), F.asc("partner_name")).limit(int(k)))
     pos = F.row_number().over(Window.orderBy(F.desc("lines"), F.asc("partner_name")))
     return top.select(pos.alias("position"), "partner_name", "lines", "percent")
 
 
-TOP_PARTNERS_SQL = f"""WITH {CURRENT_LINES_CTE},
+TOP_PARTNERS_SQL = f"""WITH {current_lines_cte(TOP_PARTNERS_COLUMNS)},
 counts AS (SELECT partner_name, count(*) AS lines, count(*) * 100.0 / sum(count(*)) OVER () AS percent
            FROM current_lines GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY lines DESC, partner_name) AS INTEGER) AS position,
@@ -114,15 +130,14 @@ DISTINCT_COUNTS_SQL = """SELECT (SELECT count(DISTINCT customer_id) FROM pos_lin
 
 def partner_monthly_sales(lines: DataFrame) -> DataFrame:
     """Lines, sales, points earned and buyers per partner and month."""
-    cols = ["partner_name", "transaction_date", "total_amount", "points_earned", "customer_id"]
-    return (current_lines(lines, cols)
+    return (current_lines(lines, PARTNER_MONTHLY_SALES_COLUMNS)
             .groupBy("partner_name", _month("transaction_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("total_amount").cast("long").alias("sales"),
                  F.sum("points_earned").cast("long").alias("points_earned"),
                  F.count_distinct("customer_id").alias("buyers")))
 
 
-PARTNER_MONTHLY_SALES_SQL = f"""WITH {CURRENT_LINES_CTE}
+PARTNER_MONTHLY_SALES_SQL = f"""WITH {current_lines_cte(PARTNER_MONTHLY_SALES_COLUMNS)}
 SELECT partner_name, CAST(date_trunc('month', transaction_date) AS DATE) AS month, count(*) AS lines,
        CAST(sum(total_amount) AS BIGINT) AS sales, CAST(sum(points_earned) AS BIGINT) AS points_earned,
        count(DISTINCT customer_id) AS buyers
@@ -131,15 +146,14 @@ FROM current_lines GROUP BY 1, 2"""
 
 def receipt_totals(lines: DataFrame) -> DataFrame:
     """One row per receipt: member, date, line count, amount and points."""
-    cols = ["receipt_id", "customer_id", "transaction_date", "total_amount", "points_earned", "points_used"]
-    return (current_lines(lines, cols).groupBy("receipt_id")
+    return (current_lines(lines, RECEIPT_TOTALS_COLUMNS).groupBy("receipt_id")
             .agg(F.min("customer_id").alias("customer_id"), F.min("transaction_date").alias("receipt_date"),
                  F.count(F.lit(1)).alias("lines"), F.sum("total_amount").cast("long").alias("total_amount"),
                  F.sum("points_earned").cast("long").alias("points_earned"),
                  F.coalesce(F.sum("points_used"), F.lit(0)).cast("long").alias("points_used")))
 
 
-RECEIPT_TOTALS_SQL = f"""WITH {CURRENT_LINES_CTE}
+RECEIPT_TOTALS_SQL = f"""WITH {current_lines_cte(RECEIPT_TOTALS_COLUMNS)}
 SELECT receipt_id, min(customer_id) AS customer_id, min(transaction_date) AS receipt_date, count(*) AS lines,
        CAST(sum(total_amount) AS BIGINT) AS total_amount, CAST(sum(points_earned) AS BIGINT) AS points_earned,
        CAST(coalesce(sum(points_used), 0) AS BIGINT) AS points_used
@@ -148,8 +162,7 @@ FROM current_lines GROUP BY 1"""
 
 def member_purchase_summary(lines: DataFrame) -> DataFrame:
     """Per buying member (known or not): receipts, lines, sales, points, first and last purchase."""
-    cols = ["customer_id", "receipt_id", "total_amount", "points_earned", "points_used", "transaction_date"]
-    return (current_lines(lines, cols).groupBy("customer_id")
+    return (current_lines(lines, MEMBER_PURCHASE_SUMMARY_COLUMNS).groupBy("customer_id")
             .agg(F.count_distinct("receipt_id").alias("receipts"), F.count(F.lit(1)).alias("lines"),
                  F.sum("total_amount").cast("long").alias("sales"),
                  F.sum("points_earned").cast("long").alias("points_earned"),
@@ -158,7 +171,7 @@ def member_purchase_summary(lines: DataFrame) -> DataFrame:
                  F.max("transaction_date").alias("last_purchase")))
 
 
-MEMBER_PURCHASE_SUMMARY_SQL = f"""WITH {CURRENT_LINES_CTE}
+MEMBER_PURCHASE_SUMMARY_SQL = f"""WITH {current_lines_cte(MEMBER_PURCHASE_SUMMARY_COLUMNS)}
 SELECT customer_id, count(DISTINCT receipt_id) AS receipts, count(*) AS lines,
        CAST(sum(total_amount) AS BIGINT) AS sales, CAST(sum(points_earned) AS BIGINT) AS points_earned,
        CAST(sum(points_used) AS BIGINT) AS points_used,
@@ -172,7 +185,7 @@ def rank_channel_sales(members: DataFrame, lines: DataFrame) -> DataFrame:
     Lines are first rolled up per (member, channel), so the join to members
     moves one row per member and channel.
     """
-    per = (current_lines(lines, ["customer_id", "channel_type", "total_amount", "points_earned"])
+    per = (current_lines(lines, RANK_CHANNEL_SALES_COLUMNS)
            .groupBy("customer_id", "channel_type")
            .agg(F.count(F.lit(1)).alias("_lines"), F.sum("total_amount").alias("_sales"),
                 F.sum("points_earned").alias("_points")))
@@ -182,7 +195,7 @@ def rank_channel_sales(members: DataFrame, lines: DataFrame) -> DataFrame:
                  F.sum("_sales").cast("long").alias("sales"), F.sum("_points").cast("long").alias("points_earned")))
 
 
-RANK_CHANNEL_SALES_SQL = f"""WITH {CURRENT_LINES_CTE}
+RANK_CHANNEL_SALES_SQL = f"""WITH {current_lines_cte(RANK_CHANNEL_SALES_COLUMNS)}
 SELECT m.membership_rank, l.channel_type, count(DISTINCT l.customer_id) AS buyers, count(*) AS lines,
        CAST(sum(l.total_amount) AS BIGINT) AS sales, CAST(sum(l.points_earned) AS BIGINT) AS points_earned
 FROM current_lines l JOIN members m USING (customer_id)
@@ -213,7 +226,7 @@ def line_points_audit(lines: DataFrame, partners: DataFrame) -> DataFrame:
     broadcast.  The expected points use exact integer floor division.
     """
     rates = F.broadcast(partners.select("partner_name", "pricing", "basis_points"))
-    joined = (current_lines(lines, ["partner_name", "total_amount", "points_earned"])
+    joined = (current_lines(lines, LINE_POINTS_AUDIT_COLUMNS)
               .filter(F.col("total_amount").isNotNull())
               .join(rates, "partner_name")
               .filter(F.col("pricing").isin("priced", "metered")))
@@ -226,7 +239,7 @@ def line_points_audit(lines: DataFrame, partners: DataFrame) -> DataFrame:
                     "expected_points"))
 
 
-LINE_POINTS_AUDIT_SQL = f"""WITH {CURRENT_LINES_CTE},
+LINE_POINTS_AUDIT_SQL = f"""WITH {current_lines_cte(LINE_POINTS_AUDIT_COLUMNS)},
 priced AS (
   SELECT l.transaction_id, l.partner_name, p.pricing, l.total_amount, l.points_earned,
          CAST(floor(CAST(l.total_amount AS HUGEINT) * p.basis_points / 10000.0) AS BIGINT) AS base
@@ -240,7 +253,7 @@ WHERE points_earned IS NULL OR points_earned <> (CASE WHEN pricing = 'priced' TH
 
 def redemption_first_line(lines: DataFrame) -> DataFrame:
     """Each receipt's redeemed points placed on its first line (smallest transaction_id), 0 elsewhere."""
-    cur = current_lines(lines, ["receipt_id", "points_used"]).select("transaction_id", "receipt_id", "points_used")
+    cur = current_lines(lines, REDEMPTION_FIRST_LINE_COLUMNS).select("transaction_id", "receipt_id", "points_used")
     per_receipt = cur.groupBy("receipt_id").agg(
         F.min("transaction_id").alias("_first"), F.coalesce(F.sum("points_used"), F.lit(0)).alias("_redeemed"))
     return (cur.join(per_receipt, "receipt_id")
@@ -249,7 +262,7 @@ def redemption_first_line(lines: DataFrame) -> DataFrame:
                     .otherwise(F.lit(0)).cast("long").alias("points_used_placed")))
 
 
-REDEMPTION_FIRST_LINE_SQL = f"""WITH {CURRENT_LINES_CTE}
+REDEMPTION_FIRST_LINE_SQL = f"""WITH {current_lines_cte(REDEMPTION_FIRST_LINE_COLUMNS)}
 SELECT transaction_id, receipt_id,
        CAST(CASE WHEN transaction_id = min(transaction_id) OVER (PARTITION BY receipt_id)
                  THEN coalesce(sum(points_used) OVER (PARTITION BY receipt_id), 0) ELSE 0 END AS BIGINT)
@@ -262,14 +275,14 @@ FROM current_lines"""
 def transactions_with_member(lines: DataFrame, members: DataFrame) -> DataFrame:
     """Each current line with its member's attributes (nulls for unknown members)."""
     attrs = members.select("customer_id", "gender", "age", "prefecture", "membership_rank", "membership_status")
-    return (current_lines(lines, ["customer_id", "transaction_date", "total_amount"])
+    return (current_lines(lines, TRANSACTIONS_WITH_MEMBER_COLUMNS)
             .select("transaction_id", "customer_id", "transaction_date", "total_amount")
             .join(attrs, "customer_id", "left")
             .select("transaction_id", "customer_id", "transaction_date", "total_amount", "gender", "age",
                     "prefecture", "membership_rank", "membership_status"))
 
 
-TRANSACTIONS_WITH_MEMBER_SQL = f"""WITH {CURRENT_LINES_CTE}
+TRANSACTIONS_WITH_MEMBER_SQL = f"""WITH {current_lines_cte(TRANSACTIONS_WITH_MEMBER_COLUMNS)}
 SELECT l.transaction_id, l.customer_id, l.transaction_date, l.total_amount, m.gender, m.age, m.prefecture,
        m.membership_rank, m.membership_status
 FROM current_lines l LEFT JOIN members m USING (customer_id)"""
@@ -298,7 +311,7 @@ def ledger_with_transaction(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     """
     ev = distinct_ledger(ledger).select("point_id", "transaction_id", "event_type", "points")
     line_cols = ["receipt_id", "partner_name", "product_category", "total_amount"]
-    cur = current_lines(lines, line_cols).select("transaction_id", *line_cols)
+    cur = current_lines(lines, LEDGER_WITH_TRANSACTION_COLUMNS).select("transaction_id", *line_cols)
     with_key = ev.filter(F.col("transaction_id").isNotNull()).join(cur, "transaction_id", "left")
     without = ev.filter(F.col("transaction_id").isNull()).select(
         "*", *[F.lit(None).cast(t).alias(c) for c, t in
@@ -307,7 +320,7 @@ def ledger_with_transaction(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     return with_key.select(*cols).unionByName(without.select(*cols))
 
 
-LEDGER_WITH_TRANSACTION_SQL = f"""WITH {CURRENT_LINES_CTE}, {DISTINCT_LEDGER_CTE}
+LEDGER_WITH_TRANSACTION_SQL = f"""WITH {current_lines_cte(LEDGER_WITH_TRANSACTION_COLUMNS)}, {DISTINCT_LEDGER_CTE}
 SELECT l.point_id, l.transaction_id, l.event_type, l.points, c.receipt_id, c.partner_name, c.product_category,
        c.total_amount
 FROM ledger l LEFT JOIN current_lines c ON l.transaction_id = c.transaction_id"""
@@ -494,7 +507,7 @@ def member_360_profile(members: DataFrame, lines: DataFrame, ledger: DataFrame,
         "last_purchase", F.col("ledger_balance").cast("long"))
 
 
-MEMBER_360_PROFILE_SQL = f"""WITH {CURRENT_LINES_CTE}, {latest_balance_cte('2026-03-15')},
+MEMBER_360_PROFILE_SQL = f"""WITH {current_lines_cte(MEMBER_PURCHASE_SUMMARY_COLUMNS)}, {latest_balance_cte('2026-03-15')},
 summary AS (SELECT customer_id, count(DISTINCT receipt_id) AS receipts, CAST(sum(total_amount) AS BIGINT) AS sales,
                    max(transaction_date) AS last_purchase, true AS buyer
             FROM current_lines GROUP BY 1)
@@ -507,7 +520,7 @@ FROM members m LEFT JOIN summary s USING (customer_id) LEFT JOIN closing c USING
 
 def earn_posting_reconciliation(lines: DataFrame, ledger: DataFrame, cutoff=POSTING_CUTOFF) -> DataFrame:
     """Members whose line points and posted earn points (both up to ``cutoff``) differ."""
-    line_side = (current_lines(lines, ["customer_id", "transaction_date", "points_earned"])
+    line_side = (current_lines(lines, EARN_POSTING_RECONCILIATION_COLUMNS)
                  .filter(F.col("transaction_date") <= F.lit(cutoff))
                  .groupBy("customer_id")
                  .agg(F.coalesce(F.sum(F.when(F.col("points_earned") > 0, F.col("points_earned"))), F.lit(0))
@@ -522,7 +535,7 @@ def earn_posting_reconciliation(lines: DataFrame, ledger: DataFrame, cutoff=POST
         F.col("line_points") != F.col("ledger_points"))
 
 
-EARN_POSTING_RECONCILIATION_SQL = f"""WITH {CURRENT_LINES_CTE}, {DISTINCT_LEDGER_CTE},
+EARN_POSTING_RECONCILIATION_SQL = f"""WITH {current_lines_cte(EARN_POSTING_RECONCILIATION_COLUMNS)}, {DISTINCT_LEDGER_CTE},
 l AS (SELECT customer_id, coalesce(sum(points_earned) FILTER (WHERE points_earned > 0), 0) AS line_points
       FROM current_lines WHERE transaction_date <= DATE '2025-12-31' GROUP BY 1),
 g AS (SELECT customer_id, coalesce(sum(points), 0) AS ledger_points

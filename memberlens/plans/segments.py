@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from memberlens.functions import filters as flt
 from memberlens.operators.dedup import current_lines
-from memberlens.plans.sql_common import CURRENT_LINES_CTE, latest_balance_cte
+from memberlens.plans.sql_common import current_lines_cte, latest_balance_cte
 from memberlens.schemas import EXPORT_PROFILE, SHORT_PROFILE
 from memberlens.operators.balance import latest_balance
 
@@ -228,17 +228,20 @@ REGION_RANK_MEMBERS_SQL = """WITH top AS (SELECT prefecture FROM members WHERE p
 SELECT customer_id FROM members WHERE membership_rank = 'gold' AND prefecture = (SELECT prefecture FROM top)"""
 
 
+SPEND_COLUMNS = ["customer_id", "transaction_date", "total_amount"]
+
+
 def recent_big_spenders(lines: DataFrame, as_of=REFERENCE_DATE, months: int = 3,
                         minimum: int = 100000) -> DataFrame:
     """Members whose spend over (as_of - months, as_of] is at least ``minimum``."""
     start = F.add_months(F.lit(as_of), -int(months))
-    recent = current_lines(lines, ["customer_id", "transaction_date", "total_amount"]).filter((F.col("transaction_date") > start)
+    recent = current_lines(lines, SPEND_COLUMNS).filter((F.col("transaction_date") > start)
                                          & (F.col("transaction_date") <= F.lit(as_of)))
     return (recent.groupBy(KEY).agg(F.sum("total_amount").cast("long").alias("spend"))
             .filter(F.col("spend") >= minimum))
 
 
-RECENT_BIG_SPENDERS_SQL = f"""WITH {CURRENT_LINES_CTE}
+RECENT_BIG_SPENDERS_SQL = f"""WITH {current_lines_cte(SPEND_COLUMNS)}
 SELECT customer_id, CAST(sum(total_amount) AS BIGINT) AS spend FROM current_lines
 WHERE transaction_date > DATE '2025-12-15' AND transaction_date <= DATE '2026-03-15'
 GROUP BY 1 HAVING sum(total_amount) >= 100000"""

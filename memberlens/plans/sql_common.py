@@ -1,17 +1,24 @@
 """Shared fragments of the reference SQL used to test the jobs (DuckDB dialect)."""
 
 # Receipt lines with re-sent and repeated copies removed: the earliest load wins.
-LINE_TIE_BREAK = ", ".join(f"{c} NULLS LAST" for c in (
+TIE_BREAK_ORDER = (
     "receipt_id", "customer_id", "transaction_date", "transaction_time", "channel_type", "partner_name",
     "store_id", "store_name", "product_category", "product_name", "quantity", "unit_price", "total_amount",
-    "points_earned", "points_used", "payment_method"))
+    "points_earned", "points_used", "payment_method")
 
-CURRENT_LINES_CTE = f"""current_lines AS (
+
+def current_lines_cte(columns=None) -> str:
+    """Current lines, copies loaded together settled by ``columns`` (all columns when None)."""
+    ties = "".join(f", {c} NULLS LAST" for c in TIE_BREAK_ORDER if columns is None or c in columns)
+    return f"""current_lines AS (
   SELECT * FROM pos_lines
   QUALIFY row_number() OVER (PARTITION BY transaction_id
-                             ORDER BY loaded_at NULLS LAST, source_file NULLS LAST, {LINE_TIE_BREAK}) = 1
+                             ORDER BY loaded_at NULLS LAST, source_file NULLS LAST{ties}) = 1
 )"""
 
+
+CURRENT_LINES_CTE = current_lines_cte()
+
 # The posted ledger with repeated point_id rows counted once.
 DISTINCT_LEDGER_CTE = """ledger AS (SELECT DISTINCT * FROM point_ledger)"""
 
