@@ -21,6 +21,7 @@ from memberlens.sources.exports import export_csv
 from memberlens.sources.tables import Tables
 
 
+
 def _t(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
