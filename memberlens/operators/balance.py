@@ -19,13 +19,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from memberlens.operators.sequence import running_total, with_sequence
+from memberlens.session import checkpoint_dir
+
 
 def floored_running_balance(events: DataFrame, key: str, day: str, order: list,
-                            points: str = "points", out: str = "balance_after") -> DataFrame:
+                            points: str = "points", out: str = "balance_after",
+                            position: str | None = None) -> DataFrame:
     """Add ``out``: the floored running balance per ``key`` in (``day``, *order*) order.
 
     ``order`` lists the within-day sort columns (or Columns); it should make
     the order total for a deterministic result.  Null points count as 0.
+
+    With ``position``, also add the event's 1-based position in the global
+    order (``key``, ``day``, *order*): the events of all smaller keys, plus
+    the key's events on earlier days, plus the position within the day.  Only
+    the per-key event counts (one row per key) are sequenced globally, so no
+    event-level sort of the whole table is needed.
     """
     pts = F.coalesce(F.col(points), F.lit(0)).cast("long")
     in_day = (Window.partitionBy(key, day).orderBy(*order)
@@ -33,15 +43,35 @@ def floored_running_balance(events: DataFrame, key: str, day: str, order: list,
     scanned = (events.withColumn("_pts", pts)
                .withColumn("_run", F.sum("_pts").over(in_day))
                .withColumn("_run_low", F.min("_run").over(in_day)))
-    days = scanned.groupBy(key, day).agg(F.sum("_pts").alias("_day_total"), F.min("_run").alias("_day_low"))
+    if position:
+        scanned = scanned.withColumn("_in_day", F.row_number().over(Window.partitionBy(key, day).orderBy(*order)))
+        # The scanned events feed the day table, the key offsets and the final join:
+        # write them once to the shared checkpoint folder instead of recomputing the
+        # upstream shuffles for each use.
+        checkpoint_dir(events.sparkSession)
+        scanned = scanned.checkpoint(eager=True)
+    days = scanned.groupBy(key, day).agg(F.sum("_pts").alias("_day_total"), F.min("_run").alias("_day_low"),
+                                          F.count(F.lit(1)).alias("_day_n"))
     before = (Window.partitionBy(key).orderBy(day)
               .rowsBetween(Window.unboundedPreceding, -1))
     days = days.withColumn("_prior", F.coalesce(F.sum("_day_total").over(before), F.lit(0)).cast("long"))
-    days = days.withColumn("_low_before", F.coalesce(F.min(F.col("_prior") + F.col("_day_low")).over(before), F.lit(0)))
-    joined = scanned.join(days.select(key, day, "_prior", "_low_before"), [key, day])
+    days = days.withColumn("_low_before",
+                           F.coalesce(F.min(F.col("_prior") + F.col("_day_low")).over(before), F.lit(0)))
+    carry = ["_prior", "_low_before"]
+    if position:
+        days = days.withColumn("_prior_n", F.coalesce(F.sum("_day_n").over(before), F.lit(0)).cast("long"))
+        per_key = days.groupBy(key).agg(F.sum("_day_n").alias("_key_n"))
+        offsets = running_total(with_sequence(per_key, [F.col(key)], "_key_seq"), "_key_seq", "_key_n")
+        days = (days.join(offsets.select(key, F.col("_lo").alias("_key_start")), key)
+                .withColumn("_start", F.col("_key_start") + F.col("_prior_n")))
+        carry.append("_start")
+    joined = scanned.join(days.select(key, day, *carry), [key, day])
     s_total = F.col("_prior") + F.col("_run")
     low = F.least(F.lit(0).cast("long"), F.col("_low_before"), F.col("_prior") + F.col("_run_low"))
-    return joined.withColumn(out, (s_total - low).cast("long")).drop("_pts", "_run", "_run_low", "_prior", "_low_before")
+    result = joined.withColumn(out, (s_total - low).cast("long"))
+    if position:
+        result = result.withColumn(position, F.col("_start") + F.col("_in_day")).drop("_start", "_in_day")
+    return result.drop("_pts", "_run", "_run_low", "_prior", "_low_before")
 
 
 def plain_floored_balance(points_in_order) -> list:

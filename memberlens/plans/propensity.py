@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.operators.dedup import current_lines
+from memberlens.session import checkpoint_dir
 
 REFERENCE_DATE = _dt.date(2026, 3, 15)
 
@@ -61,14 +62,16 @@ def member_features(members: DataFrame, lines: DataFrame, as_of=REFERENCE_DATE)
 
 def dormancy_scores(members: DataFrame, lines: DataFrame, as_of=REFERENCE_DATE) -> DataFrame:
     """``customer_id, dormant_score`` for every active or dormant member (score in [0, 1])."""
-    data = member_features(members, lines, as_of)
+    # One row per member, read by every fitting pass and by the scoring pass: materialize it once.
+    checkpoint_dir(members.sparkSession)
+    data = member_features(members, lines, as_of).checkpoint(eager=True)
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES], handleInvalid="keep")
     inputs = list(NUMERIC_FEATURES) + [f"{c}_missing" for c in NUMERIC_FEATURES] + [
         f"{c}_vec" for c in CATEGORICAL_FEATURES]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     pipeline = Pipeline(stages=[*indexers, encoder, assembler, model])
     fitted = pipeline.fit(data.filter(~is_holdout(F.col("customer_id"))))
     scored = fitted.transform(data)
