@@ -113,14 +113,21 @@ ORDER BY lines DESC, partner_name LIMIT 10"""
 
 
 def distinct_counts(lines: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Exact distinct buyers and receipts of the stored lines and distinct ledger members."""
-    tagged = (lines.select(F.lit(1).alias("_src"), "customer_id", "receipt_id")
-              .unionByName(ledger.select(F.lit(2).alias("_src"), "customer_id",
-                                         F.lit(None).cast("string").alias("receipt_id"))))
-    return tagged.agg(
-        F.count_distinct(F.when(F.col("_src") == 1, F.col("customer_id"))).alias("buyers"),
-        F.count_distinct(F.when(F.col("_src") == 1, F.col("receipt_id"))).alias("receipts"),
-        F.count_distinct(F.when(F.col("_src") == 2, F.col("customer_id"))).alias("ledger_members"))
+    """Exact distinct buyers and receipts of the stored lines and distinct ledger members.
+
+    Each count is a ``distinct`` (combined on the map side) followed by a
+    count; the three one-row results are folded into one row, so no row is
+    repeated per distinct aggregate.
+    """
+    parts = [(lines, "customer_id", "buyers"), (lines, "receipt_id", "receipts"),
+             (ledger, "customer_id", "ledger_members")]
+    names = [n for _, _, n in parts]
+    rows = [df.select(col).filter(F.col(col).isNotNull()).distinct()
+            .agg(F.count(F.lit(1)).alias(name))
+            .select(*[F.col(name) if n == name else F.lit(None).cast("long").alias(n) for n in names])
+            for df, col, name in parts]
+    both = rows[0].unionByName(rows[1]).unionByName(rows[2])
+    return both.agg(*[F.max(n).cast("long").alias(n) for n in names])
 
 
 DISTINCT_COUNTS_SQL = """SELECT (SELECT count(DISTINCT customer_id) FROM pos_lines) AS buyers,
@@ -219,21 +226,33 @@ FROM pos_lines WHERE CAST(loaded_at AS DATE) - transaction_date > 7
 GROUP BY 1"""
 
 
+def line_points(lines: DataFrame, partners: DataFrame) -> DataFrame:
+    """Add ``expected_points`` and ``pricing`` to lines from their partner's rate.
+
+    Priced lines earn ``floor(amount x rate)`` but at least 1 (a free item earns
+    1), metered bills ``floor(amount x rate)`` with no minimum, and task lines keep
+    the points given directly.  ``partners`` is the fixed partner table (one row
+    per partner), so it is broadcast; lines of unknown partners get nulls.
+    """
+    rates = F.broadcast(partners.select("partner_name", "pricing", "basis_points"))
+    product = F.col("total_amount") * F.col("basis_points").cast("long")
+    floored = ((product - F.pmod(product, F.lit(10000))) / 10000).cast("long")
+    expected = (F.when(F.col("pricing") == "priced", F.greatest(F.lit(1).cast("long"), floored))
+                .when(F.col("pricing") == "metered", floored)
+                .when(F.col("pricing") == "task", F.col("points_earned")))
+    return lines.join(rates, "partner_name", "left").withColumn("expected_points", expected)
+
+
 def line_points_audit(lines: DataFrame, partners: DataFrame) -> DataFrame:
     """Priced and metered lines whose recorded points differ from the partner's rate.
 
     ``partners`` is the fixed partner table (one row per partner), so it is
     broadcast.  The expected points use exact integer floor division.
     """
-    rates = F.broadcast(partners.select("partner_name", "pricing", "basis_points"))
-    joined = (current_lines(lines, LINE_POINTS_AUDIT_COLUMNS)
-              .filter(F.col("total_amount").isNotNull())
-              .join(rates, "partner_name")
-              .filter(F.col("pricing").isin("priced", "metered")))
-    product = F.col("total_amount") * F.col("basis_points").cast("long")
-    floored = ((product - F.pmod(product, F.lit(10000))) / 10000).cast("long")
-    expected = F.when(F.col("pricing") == "priced", F.greatest(F.lit(1).cast("long"), floored)).otherwise(floored)
-    return (joined.withColumn("expected_points", expected)
+    cur = (current_lines(lines, LINE_POINTS_AUDIT_COLUMNS)
+           .filter(F.col("total_amount").isNotNull() & F.col("partner_name").isNotNull()))
+    joined = line_points(cur, partners).filter(F.col("pricing").isin("priced", "metered"))
+    return (joined
             .filter(F.col("points_earned").isNull() | (F.col("points_earned") != F.col("expected_points")))
             .select("transaction_id", "partner_name", "pricing", "total_amount", "points_earned",
                     "expected_points"))

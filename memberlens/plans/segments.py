@@ -258,7 +258,8 @@ CONTACTABLE_APP_USERS_SQL = "SELECT customer_id FROM members WHERE app_usage_fla
 def demographic_category_buyers(members: DataFrame, lines: DataFrame, ages=(30, 39), gender: str = "female",
                                 category: str = "cosmetics") -> DataFrame:
     """Members in an age band and gender with at least one line in ``category``."""
-    buyers = lines.filter(F.col("product_category") == F.lit(category)).select(KEY)
+    # Distinct buyers first: a member with a huge share of the lines reaches the join as one row.
+    buyers = lines.filter(F.col("product_category") == F.lit(category)).select(KEY).distinct()
     return (members.filter(F.col("age").between(ages[0], ages[1]) & (F.col("gender") == F.lit(gender)))
             .select(KEY).join(buyers, KEY, "left_semi"))
 

@@ -94,3 +94,34 @@ def test_restart_after_any_staging_gives_the_same_load(spark, scratch_dir, small
         a = stage_load.loaded_table(spark, one, table)
         b = stage_load.loaded_table(spark, two, table)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_csv_files_round_trip_through_the_loader(spark, scratch_dir):
+    from memberlens.schemas import MEMBER_FIELDS
+    from memberlens.sources.csvfiles import load_csv_files, routed_lines
+
+    folder = os.path.join(scratch_dir, "stage")
+    os.makedirs(os.path.join(folder, "csv"))
+    header = ",".join(f.name for f in MEMBER_FIELDS)
+    good = "M1,Made Up,female,40,1986-01-02,P,C,2020-01-01,10,gold,o,i,e@example.org,0,web,2024-01-01,active,1,0"
+    bad_date = good.replace("M1,", "M2,").replace("1986-01-02", "1986-02-30")
+    short = "M3,Only,two"
+    with open(os.path.join(folder, "csv", "customer_master_1.csv"), "w", encoding="utf-8-sig", newline="") as fh:
+        fh.write(header + "\r\n" + good + "\r\n" + bad_date + "\r\n" + short + "\r\n")
+    with open(os.path.join(folder, "csv", "readme.txt"), "w") as fh:
+        fh.write("not a table\n")
+    routed = routed_lines(spark, folder)
+    assert {r.table_name for r in routed.select("table_name").distinct().collect()} == {"members", None}
+    ok, rejects = load_csv_files(spark, os.path.join(folder, "csv", "customer_master_1.csv"), "members")
+    assert [r.customer_id for r in ok.collect()] == ["M1"]
+    assert sorted(r.reason for r in rejects.collect()) == ["cast", "width"]
+
+
+def test_id_list_file_keeps_ids_as_text(spark, scratch_dir):
+    from memberlens.sources.csvfiles import read_id_list_file
+
+    path = os.path.join(scratch_dir, "ids.csv")
+    with open(path, "w", encoding="utf-8-sig", newline="") as fh:
+        fh.write("memo,ID\r\nx, 007\r\ny,\r\n")
+    rows = read_id_list_file(spark, path).collect()
+    assert [(r.id_column, r.raw_id) for r in rows] == [("ID", " 007"), ("ID", None)]
