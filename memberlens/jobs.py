@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from memberlens.functions import filters as flt
 from memberlens.operators import quality, sampling
-from memberlens.plans import cleanlines, facets, ledger, matching, metrics, propensity, segments, semantic, stage_load
+from memberlens.plans import cleanlines, cohorts, facets, ledger, matching, metrics, propensity, segments, semantic, stage_load
 from memberlens.schemas import PRIMARY_KEYS
 from memberlens.sources import idlists, staging
 from memberlens.session import output_dir
@@ -541,3 +541,16 @@ def line_dedup_current(spark: SparkSession, folder: str, table_path: str | None
     """One current row per line, upserted into the clean line table by ``transaction_id``."""
     path = table_path or output_dir(spark, "clean-lines")
     return cleanlines.upsert_current_lines(spark, _t(spark, folder).pos_lines, path)
+
+
+# ---------------------------------------------------------------- activity over time
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention of each enrolment-month cohort by months since enrolment."""
+    t = _t(spark, folder)
+    return cohorts.cohort_retention(t.members, t.pos_lines)
+
+
+def monthly_active_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Active, new and returning buyers per month."""
+    return cohorts.monthly_active_buyers(_t(spark, folder).pos_lines)
