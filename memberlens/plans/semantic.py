@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.operators.dedup import current_lines, distinct_ledger
-from memberlens.plans.sql_common import CURRENT_LINES_CTE, DISTINCT_LEDGER_CTE
+from memberlens.plans.sql_common import DISTINCT_LEDGER_CTE, current_lines_cte
 
 
 @dataclass(frozen=True)
@@ -99,9 +99,30 @@ def _reachable(model: SemanticModel, start: str) -> dict:
     return paths
 
 
+class Prepared:
+    """A table with a preparation applied to just the columns a query reads."""
+
+    def __init__(self, df: DataFrame, prepare):
+        self.df = df
+        self.prepare = prepare
+
+    @property
+    def columns(self):
+        return self.df.columns
+
+    def select_for(self, columns) -> DataFrame:
+        return self.prepare(self.df, list(columns))
+
+
 def prepared_tables(members: DataFrame, lines: DataFrame, ledger: DataFrame) -> dict:
-    """The model's tables with each line and ledger event counted once."""
-    return {"members": members, "pos_lines": current_lines(lines), "point_ledger": distinct_ledger(ledger)}
+    """The model's tables with each line and ledger event counted once.
+
+    Lines are de-duplicated with only the columns a query reads, so a metric
+    over two line columns never shuffles the other seventeen.
+    """
+    return {"members": members,
+            "pos_lines": Prepared(lines, lambda df, cols: current_lines(df, cols)),
+            "point_ledger": distinct_ledger(ledger)}
 
 
 def metric_query(tables: dict, dimensions, measures, filters=(), model: SemanticModel = LOYALTY_MODEL) -> DataFrame:
@@ -132,11 +153,13 @@ def metric_query(tables: dict, dimensions, measures, filters=(), model: Semantic
             raise ValueError(f"{ref} is not a declared fact")
         by_fact.setdefault(t, []).append((name, c, agg))
     filt: dict = {}
+    filt_cols: dict = {}
     for ref, pred in filters:
         t, c = _split(ref)
         filt.setdefault(t, []).append(pred(F.col(c)))
+        filt_cols.setdefault(t, []).append(c)
     dim_names = [f"{t}__{c}" for t, c in dims]
-    results = [_fact_result(tables, model, fact, wanted, dims, filt) for fact, wanted in by_fact.items()]
+    results = [_fact_result(tables, model, fact, wanted, dims, filt, filt_cols) for fact, wanted in by_fact.items()]
     if not dim_names:
         out = results[0]
         for r in results[1:]:
@@ -157,14 +180,28 @@ def metric_query(tables: dict, dimensions, measures, filters=(), model: Semantic
 DECOMPOSABLE = {"sum", "min", "max", "count", "avg"}
 
 
-def _prefixed(tables: dict, table: str, filt: dict) -> DataFrame:
-    df = tables[table]
+def _prefixed(tables: dict, table: str, filt: dict, columns=None) -> DataFrame:
+    src = tables[table]
+    if isinstance(src, Prepared):
+        df = src.select_for(columns if columns is not None else src.columns)
+    else:
+        df = src if columns is None else src.select(*[c for c in src.columns if c in set(columns)])
     for pred in filt.get(table, []):
         df = df.filter(pred)
     return df.select(*[F.col(c).alias(f"{table}__{c}") for c in df.columns])
 
 
-def _fact_result(tables, model, fact, wanted, dims, filt) -> DataFrame:
+def _needed(model, table: str, wanted, dims, rels, filt_cols) -> list:
+    """Columns of ``table`` a fact query reads: measures, dimensions, join keys, filtered columns."""
+    cols = [c for _, c, _ in wanted] if wanted else []
+    cols += [c for t, c in dims if t == table]
+    cols += [r.column for r in rels if r.child == table]
+    cols += [model.tables[table].key] if any(r.parent == table for r in rels) else []
+    cols += filt_cols.get(table, [])
+    return list(dict.fromkeys(cols))
+
+
+def _fact_result(tables, model, fact, wanted, dims, filt, filt_cols) -> DataFrame:
     paths = _reachable(model, fact)
     for t, c in dims:
         if t not in paths:
@@ -176,7 +213,7 @@ def _fact_result(tables, model, fact, wanted, dims, filt) -> DataFrame:
                 rels.append(rel)
     rels += [Relationship(fact, r.column, r.parent) for r in model.parents(fact)
              if r.parent in filt and all(x.parent != r.parent for x in rels)]
-    df = _prefixed(tables, fact, filt)
+    df = _prefixed(tables, fact, filt, _needed(model, fact, wanted, dims, rels, filt_cols))
     local_dims = [f"{t}__{c}" for t, c in dims if t == fact]
     keys = [f"{r.child}__{r.column}" for r in rels if r.child == fact]
     pre = all(agg in DECOMPOSABLE for _, _, agg in wanted) and rels
@@ -190,7 +227,7 @@ def _fact_result(tables, model, fact, wanted, dims, filt) -> DataFrame:
                 parts.append(AGGREGATES[agg](col).alias(f"_{name}"))
         df = df.groupBy(*dict.fromkeys(local_dims + keys)).agg(*parts)
     for rel in rels:
-        parent = _prefixed(tables, rel.parent, filt)
+        parent = _prefixed(tables, rel.parent, filt, _needed(model, rel.parent, [], dims, rels, filt_cols))
         pkey = f"{rel.parent}__{model.tables[rel.parent].key}"
         df = df.join(parent, df[f"{rel.child}__{rel.column}"] == parent[pkey],
                      "inner" if rel.parent in filt else "left")
@@ -224,7 +261,7 @@ DEFAULT_MEASURES = (
     ("ledger_points", "point_ledger.points", "sum"),
 )
 
-SEMANTIC_METRIC_QUERY_SQL = f"""WITH {CURRENT_LINES_CTE}, {DISTINCT_LEDGER_CTE},
+SEMANTIC_METRIC_QUERY_SQL = f"""WITH {current_lines_cte(["customer_id", "total_amount"])}, {DISTINCT_LEDGER_CTE},
 m AS (SELECT membership_rank, membership_status, count(customer_id) AS members,
              sum(total_points) AS member_points FROM members GROUP BY 1, 2),
 l AS (SELECT m.membership_rank, m.membership_status, sum(c.total_amount) AS sales, count(c.transaction_id) AS lines
