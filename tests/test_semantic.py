@@ -28,7 +28,8 @@ def test_member_facts_are_not_repeated_per_line(spark, small_dir):
     got = semantic.metric_query(tables, ["members.membership_rank"],
                                 [("points", "members.total_points", "sum"), ("sales", "pos_lines.total_amount", "sum")])
     want = t.members.groupBy("membership_rank").agg(F.sum("total_points").alias("points"))
-    assert {r.membership_rank: r.points for r in got.collect()} == \
+    # Lines of members missing from the member table form a null-rank group without member points.
+    assert {r.membership_rank: r.points for r in got.collect() if r.points is not None} == \
         {r.membership_rank: r.points for r in want.collect()}
 
 
