@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from memberlens.operators.dedup import current_lines
 from memberlens.schemas import LINE_COLUMNS
-from memberlens.session import checkpoint_dir
+from memberlens.session import checkpoint_dir, parquet_exists
 
 
 def upsert_current_lines(spark: SparkSession, new_lines: DataFrame, table_path: str) -> DataFrame:
@@ -21,7 +19,7 @@ def upsert_current_lines(spark: SparkSession, new_lines: DataFrame, table_path:
     overwrite never reads the files it replaces.
     """
     incoming = new_lines.select(*LINE_COLUMNS)
-    if os.path.exists(table_path) and any(n.endswith(".parquet") for n in os.listdir(table_path)):
+    if parquet_exists(spark, table_path):
         existing = spark.read.parquet(table_path).select(*LINE_COLUMNS)
         merged = current_lines(existing.unionByName(incoming))
         checkpoint_dir(spark)

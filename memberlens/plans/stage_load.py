@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from memberlens.operators.quality import table_row_counts
 from memberlens.sources.staging import ROUTES, load_table, parse_lines, rejected_lines, route
 from memberlens.schemas import TABLE_FIELDS
+from memberlens.session import parquet_exists
 
 TABLES = tuple(name for name, _ in ROUTES)
 LOG_COLUMNS = ["file_path", "staged_at", "table_name", "status", "rows_loaded", "rows_rejected",
@@ -58,7 +59,7 @@ def staging_fingerprints(lines: DataFrame) -> DataFrame:
 
 def _read_log(spark: SparkSession, state_dir: str) -> DataFrame | None:
     path = os.path.join(state_dir, "log")
-    if not os.path.exists(path) or not any(n.endswith(".parquet") for n in os.listdir(path)):
+    if not parquet_exists(spark, path):
         return None
     return spark.read.parquet(path)
 

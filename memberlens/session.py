@@ -71,3 +71,14 @@ def output_dir(spark: SparkSession, name: str) -> str:
     if not base:
         base = os.path.join(checkpoint_dir(spark), "memberlens-output")
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def parquet_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet table, on any file system Spark can reach."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False

@@ -8,12 +8,10 @@ a member-bucketed balance table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.session import checkpoint_dir
+from memberlens.session import checkpoint_dir, parquet_exists
 from memberlens.streaming.lines import member_bucket
 
 BALANCE_COLUMNS = ["customer_id", "last_event_date", "balance"]
@@ -34,7 +32,7 @@ def balance_sink(table_path: str, buckets: int = 64):
         spark = batch.sparkSession
         updates = batch.withColumn("bucket", member_bucket("customer_id", buckets))
         merged = updates
-        if os.path.exists(table_path) and any(not n.startswith((".", "_")) for n in os.listdir(table_path)):
+        if parquet_exists(spark, table_path):
             touched = updates.select("bucket").distinct()
             existing = (spark.read.parquet(table_path).join(F.broadcast(touched), "bucket", "left_semi")
                         .join(updates.select("customer_id"), "customer_id", "left_anti"))

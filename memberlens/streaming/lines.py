@@ -43,10 +43,6 @@ def _write_batch(df: DataFrame, base: str, batch_id: int, partition_by=None) ->
     writer.parquet(os.path.join(base, f"batch_id={batch_id}"))
 
 
-def _has_data(path: str) -> bool:
-    return os.path.exists(path) and any(not n.startswith((".", "_")) for n in os.listdir(path))
-
-
 def start_line_stream(stream: DataFrame, checkpoint: str, handler, trigger_available_now: bool = True):
     """Run the backbone and ``handler(batch_df, batch_id)`` on each micro-batch of current copies."""
     writer = (current_line_updates(stream).writeStream.outputMode("update")
