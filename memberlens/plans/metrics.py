@@ -470,13 +470,13 @@ def approx_balance_quantiles(ledger: DataFrame, as_of=REFERENCE_DATE,
                     F.col("_r.balance").cast("long").alias("balance")))
 
 
-def approx_monthly_buyers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_buyers(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of distinct buyers per month of the stored rows."""
     return (lines.groupBy(_month("transaction_date").alias("month"))
             .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_buyers")))
 
 
-def approx_partner_buyers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_partner_buyers(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of distinct buyers per partner of the stored rows."""
     return (lines.groupBy("partner_name")
             .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("approx_buyers")))

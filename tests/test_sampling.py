@@ -37,3 +37,17 @@ def test_member_samples_on_tables(spark, small_dir):
     joined = weighted.join(members, "customer_id")
     assert joined.filter(F.col("membership_status") == "withdrawn").count() == 0
     assert weighted.count() == 20000
+
+
+def test_sketches_stay_within_three_percent(spark):
+    import os
+
+    from conftest import data_root
+    from memberlens.plans import metrics
+
+    lines = spark.read.parquet(os.path.join(data_root(), "sf0.01", "pos_lines.parquet"))
+    exact = lines.groupBy(F.trunc("transaction_date", "MM").alias("month")).agg(
+        F.count_distinct("customer_id").alias("n"))
+    est = metrics.approx_monthly_buyers(lines).join(exact, "month")
+    worst = est.select(F.max(F.abs(F.col("approx_buyers") / F.col("n") - 1))).first()[0]
+    assert worst <= 0.03
