@@ -51,3 +51,43 @@ def test_sketches_stay_within_three_percent(spark):
     est = metrics.approx_monthly_buyers(lines).join(exact, "month")
     worst = est.select(F.max(F.abs(F.col("approx_buyers") / F.col("n") - 1))).first()[0]
     assert worst <= 0.03
+
+
+def test_weighted_member_draws_follow_rank_weights(spark):
+    import os
+
+    from conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.01")
+    members = spark.read.parquet(os.path.join(folder, "members.parquet"))
+    draws = jobs.sample_members_weighted(spark, folder)
+    rank = F.col("membership_rank")
+    base = (F.when(rank == "platinum", 8).when(rank == "gold", 5).when(rank == "silver", 3).otherwise(1))
+    status = F.col("membership_status")
+    weight = F.when(status.eqNullSafe("withdrawn"), 0.0).when(status.eqNullSafe("dormant"), base * 0.4) \
+        .otherwise(base.cast("double"))
+    w = members.select("customer_id", "membership_rank", weight.alias("w"))
+    total = w.agg(F.sum("w")).first()[0]
+    want = {r.membership_rank: r.s / total for r in w.groupBy("membership_rank").agg(F.sum("w").alias("s")).collect()}
+    n = draws.count()
+    got = {r.membership_rank: r.c / n for r in draws.join(w, "customer_id").groupBy("membership_rank")
+           .agg(F.count(F.lit(1)).alias("c")).collect()}
+    for label in ("platinum", "gold", "silver", "regular"):
+        assert abs(got.get(label, 0.0) - want.get(label, 0.0)) <= 0.02
+
+
+def test_exact_member_sample_keeps_rank_shares(spark):
+    import os
+
+    from conftest import data_root
+
+    folder = os.path.join(data_root(), "sf0.01")
+    members = spark.read.parquet(os.path.join(folder, "members.parquet"))
+    sample = jobs.sample_members_exact(spark, folder, n=300)
+    assert sample.count() == 300
+    pop = {r.membership_rank: r["count"] / members.count() for r in members.groupBy("membership_rank").count().collect()}
+    got = {r.membership_rank: r["count"] / 300 for r in sample.join(members, "customer_id")
+           .groupBy("membership_rank").count().collect()}
+    for label, share in pop.items():
+        if share >= 0.10:
+            assert abs(got.get(label, 0.0) - share) <= 0.05
