@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from memberlens.functions import filters as flt
 from memberlens.operators import quality, sampling
-from memberlens.plans import cleanlines, cohorts, facets, ledger, matching, metrics, propensity, segments, semantic, stage_load
+from memberlens.plans import (cleanlines, cohorts, facets, ledger, matching, metrics, propensity, rfm, segments,
+                              semantic, stage_load)
 from memberlens.schemas import PRIMARY_KEYS
 from memberlens.sources import idlists, staging
 from memberlens.session import output_dir
@@ -554,3 +555,9 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_active_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Active, new and returning buyers per month."""
     return cohorts.monthly_active_buyers(_t(spark, folder).pos_lines)
+
+
+def member_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary scores of buying members."""
+    t = _t(spark, folder)
+    return rfm.rfm_scores(t.members, t.pos_lines)
