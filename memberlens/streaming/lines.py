@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from memberlens.operators.dedup import TIE_BREAK_COLUMNS, current_lines
 from memberlens.plans.ledger import line_events, post_balances
 from memberlens.schemas import LINE_COLUMNS
+from memberlens.session import checkpoint_dir, parquet_exists
 
 POSTING_COLUMNS = ["transaction_id", "event_type", "customer_id", "event_date", "points", "balance_after"]
 
@@ -111,22 +112,66 @@ def dropped_late_lines(spark: SparkSession, result_path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ledger posting
 
-def posting_sink(lines_path: str, postings_path: str, buckets: int = 64):
-    """Sink re-posting the members a batch touched.
+ORDER_COLUMNS = ["priority", "note", "source_type", "source_detail"]
+
 
-    Current copies are kept in a member-bucketed log; each batch re-reads the
-    buckets it touched, derives earn and redeem events and posts them with
-    the floored balance, so a late line re-bases its member's later balances.
+def posting_sink(lines_path: str, postings_path: str, buckets: int = 64):
+    """Sink posting earn and redeem events incrementally as lines arrive.
+
+    ``balance = max(0, previous + points)`` depends only on the balance before
+    an event, so a batch re-posts each member it touched from the earliest
+    day it changed: that member's last posted balance before the day seeds
+    the scan as an opening event, later events are posted again (a late line
+    re-bases them), and only those members' rows are rewritten, in the member
+    buckets they live in.  Current copies of lines are kept in a
+    member-bucketed log, so re-reading a member touches one bucket.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tagged = batch.withColumn("bucket", member_bucket("customer_id", buckets)).persist()
         _write_batch(tagged, lines_path, batch_id, ["bucket"])
-        touched = tagged.select("bucket").distinct()
-        log = spark.read.parquet(lines_path).join(F.broadcast(touched), "bucket", "left_semi")
-        posted = post_balances(line_events(log))
-        out = posted.select(*POSTING_COLUMNS).withColumn("bucket", member_bucket("customer_id", buckets))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        touched_buckets = F.broadcast(tagged.select("bucket").distinct())
+        has_postings = parquet_exists(spark, postings_path)
+        existing = (spark.read.parquet(postings_path).join(touched_buckets, "bucket", "left_semi")
+                    if has_postings else None)
+        # Earliest changed day per member: the new copies' dates and, for lines already
+        # posted, the dates they were posted under.
+        changed = tagged.select("customer_id", F.col("transaction_date").alias("_d"))
+        if existing is not None:
+            changed = changed.unionByName(
+                existing.join(tagged.select("transaction_id"), "transaction_id", "left_semi")
+                .select("customer_id", F.col("event_date").alias("_d")))
+        start = changed.groupBy("customer_id").agg(F.min("_d").alias("_from"))
+        log = (spark.read.parquet(lines_path).join(touched_buckets, "bucket", "left_semi")
+               .join(start.select("customer_id"), "customer_id", "left_semi"))
+        events = line_events(log).join(start, "customer_id").filter(F.col("event_date") >= F.col("_from"))
+        opening = start.select("customer_id", "_from", F.lit(0).cast("long").alias("_open"))
+        if existing is not None:
+            last = F.max_by("balance_after", F.struct("event_date", *ORDER_COLUMNS[:1], "transaction_id",
+                                                       *ORDER_COLUMNS[1:2], "points", *ORDER_COLUMNS[2:]))
+            before = (existing.join(start, "customer_id").filter(F.col("event_date") < F.col("_from"))
+                      .groupBy("customer_id").agg(last.alias("_open")))
+            opening = start.join(before, "customer_id", "left").select(
+                "customer_id", "_from", F.coalesce("_open", F.lit(0)).cast("long").alias("_open"))
+        seed = opening.select(
+            "customer_id", F.date_sub("_from", 1).alias("event_date"), F.lit(-1).alias("priority"),
+            F.lit("opening").alias("event_type"), F.col("_open").alias("points"),
+            *[F.lit(None).cast("string").alias(c) for c in ("source_type", "source_detail", "transaction_id",
+                                                             "note")])
+        posted = post_balances(events.select(*seed.columns).unionByName(seed))
+        fresh = (posted.filter(F.col("event_type") != "opening")
+                 .withColumn("bucket", member_bucket("customer_id", buckets))
+                 .select(*POSTING_COLUMNS, *ORDER_COLUMNS, "bucket"))
+        merged = fresh
+        if existing is not None:
+            kept = (existing.join(start, "customer_id", "left")
+                    .filter(F.col("_from").isNull() | (F.col("event_date") < F.col("_from")))
+                    .select(*POSTING_COLUMNS, *ORDER_COLUMNS, "bucket"))
+            merged = kept.unionByName(fresh)
+            # The rewrite replaces the partitions it reads: materialize it first.
+            checkpoint_dir(spark)
+            merged = merged.checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(postings_path))
         tagged.unpersist()
     return handle

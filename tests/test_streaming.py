@@ -76,3 +76,35 @@ def test_member_balance_stream_uses_event_order(spark, scratch_dir):
     got = sorted(tuple(r) for r in ledger_stream.member_balances(spark, table).collect())
     want = sorted(tuple(r) for r in latest_balance(df).collect())
     assert got == want == [("m", D("2024-03-01"), 30), ("n", D("2024-01-05"), 4)]
+
+
+def test_posting_rebases_after_a_late_line_across_restarts(spark, scratch_dir):
+    from memberlens.plans import ledger
+
+    t0 = _dt.datetime(2024, 3, 1)
+    first = lines_df(spark, [
+        {"transaction_id": "A", "customer_id": "m", "transaction_date": D("2024-02-01"), "points_earned": 10,
+         "points_used": 0, "loaded_at": t0, "source_file": "f1"},
+        {"transaction_id": "B", "customer_id": "m", "transaction_date": D("2024-02-10"), "points_earned": 5,
+         "points_used": 30, "loaded_at": t0, "source_file": "f1"},
+        {"transaction_id": "C", "customer_id": "n", "transaction_date": D("2024-02-10"), "points_earned": 7,
+         "points_used": 0, "loaded_at": t0, "source_file": "f1"},
+    ])
+    # A line sold before B but loaded later: it must change B's balances.
+    late = lines_df(spark, [
+        {"transaction_id": "L", "customer_id": "m", "transaction_date": D("2024-02-05"), "points_earned": 40,
+         "points_used": 0, "loaded_at": t0 + _dt.timedelta(days=30), "source_file": "f2"},
+    ])
+    src = os.path.join(scratch_dir, "src")
+    out = os.path.join(scratch_dir, "postings")
+    log = os.path.join(scratch_dir, "lines")
+    first.coalesce(1).write.mode("append").parquet(src)
+    _run(spark, src, scratch_dir, lambda: line_stream.posting_sink(log, out, 4))
+    late.coalesce(1).write.mode("append").parquet(src)
+    _run(spark, src, scratch_dir, lambda: line_stream.posting_sink(log, out, 4))
+    got = sorted(tuple(r) for r in line_stream.postings(spark, out).collect())
+    want = sorted(tuple(r) for r in ledger.point_ledger_from_lines(first.unionByName(late))
+                  .select(*line_stream.POSTING_COLUMNS).collect())
+    assert got == want
+    balances = {(r.transaction_id, r.event_type): r.balance_after for r in line_stream.postings(spark, out).collect()}
+    assert balances[("B", "redeem")] == 25
