@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from memberlens.operators.quality import table_row_counts
 from memberlens.sources.staging import ROUTES, load_table, parse_lines, rejected_lines, route
+from memberlens.sources.tables import replace_table
 from memberlens.schemas import TABLE_FIELDS
 from memberlens.session import parquet_exists
 
@@ -34,9 +35,8 @@ def setup_tables(spark: SparkSession, landing: DataFrame, out_dir: str) -> DataF
     """
     written = {}
     for table in TABLES:
-        path = os.path.join(out_dir, table)
-        load_table(landing, table).write.mode("overwrite").parquet(path)
-        written[table] = spark.read.parquet(path)
+        written[table] = replace_table(load_table(landing, table), os.path.join(out_dir, table),
+                                       TABLE_FIELDS[table])
     rejected_lines(landing).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     return table_row_counts(written)
 

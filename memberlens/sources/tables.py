@@ -43,3 +43,28 @@ class Tables:
         """Expose tables as temporary views under their own names."""
         for name in names:
             self.get(name).createOrReplaceTempView(name)
+
+
+# Values of columns a loaded frame may lack (the rest default to null).
+COLUMN_DEFAULTS = {"quantity": 1, "points_earned": 0, "points_used": 0}
+
+
+def conform(df: DataFrame, fields) -> DataFrame:
+    """``df`` in the declared column order and types; absent columns take their default."""
+    from pyspark.sql import functions as F
+
+    from memberlens.schemas import SPARK_TYPES
+
+    cols = []
+    for f in fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(SPARK_TYPES[f.kind]).alias(f.name))
+        else:
+            cols.append(F.lit(COLUMN_DEFAULTS.get(f.name)).cast(SPARK_TYPES[f.kind]).alias(f.name))
+    return df.select(*cols)
+
+
+def replace_table(df: DataFrame, path: str, fields) -> DataFrame:
+    """Replace the typed table at ``path`` with ``df`` (conformed to ``fields``) and return it as stored."""
+    conform(df, fields).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

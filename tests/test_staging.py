@@ -125,3 +125,14 @@ def test_id_list_file_keeps_ids_as_text(spark, scratch_dir):
         fh.write("memo,ID\r\nx, 007\r\ny,\r\n")
     rows = read_id_list_file(spark, path).collect()
     assert [(r.id_column, r.raw_id) for r in rows] == [("ID", " 007"), ("ID", None)]
+
+
+def test_replace_table_fills_defaults(spark, scratch_dir):
+    from memberlens.schemas import LINE_FIELDS
+    from memberlens.sources.tables import replace_table
+
+    df = spark.createDataFrame([("T1", "R1", "C1", "2024-01-01")],
+                               "transaction_id string, receipt_id string, customer_id string, transaction_date string")
+    out = replace_table(df, os.path.join(scratch_dir, "t"), LINE_FIELDS).first()
+    assert (out.quantity, out.points_earned, out.points_used, out.total_amount) == (1, 0, 0, None)
+    assert str(out.transaction_date) == "2024-01-01"
