@@ -17,7 +17,7 @@ from memberlens.plans import (cleanlines, cohorts, facets, ledger, matching, met
                               semantic, stage_load)
 from memberlens.schemas import PRIMARY_KEYS
 from memberlens.sources import idlists, staging
-from memberlens.session import output_dir
+from memberlens.session import output_dir, write_mode
 from memberlens.sources.exports import export_csv
 from memberlens.sources.tables import Tables
 
@@ -233,7 +233,7 @@ def segment_funnel_extract(spark: SparkSession, folder: str, out_dir: str | None
     seg = segments.segment_intersect(m, l, g)
     segments.export_ids(seg, f"{out}/ids")
     export_csv(segments.segment_preview(m, seg, 500), f"{out}/preview")
-    segments.segment_waterfall(m, l, g).write.mode("overwrite").parquet(f"{out}/waterfall")
+    segments.segment_waterfall(m, l, g).write.mode(write_mode(out)).parquet(f"{out}/waterfall")
     return segments.segment_funnel(m, l, g)
 
 
@@ -325,7 +325,7 @@ def point_ledger_build(spark: SparkSession, folder: str, out_path: str | None =
     folder) and returned as read back from there.
     """
     path = out_path or output_dir(spark, "point-ledger")
-    ledger.point_ledger_from_lines(_t(spark, folder).pos_lines).write.mode("overwrite").parquet(path)
+    ledger.point_ledger_from_lines(_t(spark, folder).pos_lines).write.mode(write_mode(path)).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -333,7 +333,7 @@ def point_ledger_full_rebuild(spark: SparkSession, folder: str, out_path: str |
     """Rebuild the whole ledger: lines, reversals, bonuses and inactivity expiry."""
     t = _t(spark, folder)
     path = out_path or output_dir(spark, "point-ledger-full")
-    ledger.full_ledger(t.pos_lines, t.line_returns, t.members, t.campaigns).write.mode("overwrite").parquet(path)
+    ledger.full_ledger(t.pos_lines, t.line_returns, t.members, t.campaigns).write.mode(write_mode(path)).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -408,8 +408,8 @@ def _stage_load(spark, folder, table, out_dir):
     out = out_dir or output_dir(spark, f"stage-{table}")
     parsed = staging.parse_lines(staging.staged_table_lines(landing, table), table)
     parsed.filter(parsed.reason.isNotNull()).select("file_path", "line_no", "reason", "line") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
-    staging.load_table(landing, table).write.mode("overwrite").parquet(f"{out}/{table}")
+        .write.mode(write_mode(out)).parquet(f"{out}/quarantine")
+    staging.load_table(landing, table).write.mode(write_mode(out)).parquet(f"{out}/{table}")
     return spark.read.parquet(f"{out}/{table}")
 
 
@@ -417,7 +417,7 @@ def stage_load_rejects(spark: SparkSession, folder: str, out_dir: str | None = N
     """Every rejected staged data line with its first reason; the quarantine keeps the raw line."""
     rejects = staging.rejected_lines(_t(spark, folder).landing_lines)
     out = out_dir or output_dir(spark, "quarantine")
-    rejects.write.mode("overwrite").parquet(out)
+    rejects.write.mode(write_mode(out)).parquet(out)
     return spark.read.parquet(out).select("file_path", "line_no", "table_name", "reason")
 
 
@@ -468,7 +468,7 @@ def id_list_match_export(spark: SparkSession, folder: str, out_dir: str | None =
     matches = matching.match_members(cleaned, t.members)
     matching.export_matches(matches, f"{out}/profiles")
     uploads = idlists.id_columns(idlists.upload_lines(t.landing_lines))
-    matching.match_rate(cleaned, t.members, uploads).write.mode("overwrite").parquet(f"{out}/match_rate")
+    matching.match_rate(cleaned, t.members, uploads).write.mode(write_mode(out)).parquet(f"{out}/match_rate")
     return matches
 
 

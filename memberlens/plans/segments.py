@@ -19,6 +19,7 @@ from memberlens.operators.dedup import current_lines
 from memberlens.plans.sql_common import current_lines_cte, latest_balance_cte
 from memberlens.schemas import EXPORT_PROFILE, SHORT_PROFILE
 from memberlens.operators.balance import latest_balance
+from memberlens.session import write_mode
 
 REFERENCE_DATE = _dt.date(2026, 3, 15)
 KEY = "customer_id"
@@ -393,7 +394,7 @@ SQL_SEGMENT_SQL = f"SELECT DISTINCT customer_id FROM ({DEFAULT_SEGMENT_SQL}) WHE
 
 def export_ids(segment: DataFrame, path: str) -> str:
     """Write the segment's IDs one per line, without a header."""
-    segment.select(F.col(KEY).cast("string")).write.mode("overwrite").text(path)
+    segment.select(F.col(KEY).cast("string")).write.mode(write_mode(path)).text(path)
     return path
 
 

@@ -1,16 +1,17 @@
 """Loading staged files into the typed tables: the full setup and the restartable incremental load.
 
 The incremental load keeps a small log of processed stagings (one row per
-``(file_path, staged_at)``) in a state folder.  Typed rows and rejects are
-written into partitions named after their staging with dynamic partition
-overwrite, and the log row is appended only after its data, so a load
-stopped at any point and started again rewrites the unfinished stagings
-instead of doubling them.
+``(file_path, staged_at)``) in a state folder.  Everything is appended, never
+replaced: typed rows and rejects go into partitions named after their staging
+and the attempt that wrote them, and the log row -- written only after the
+data -- commits that attempt.  Readers keep committed attempts only, so a load
+stopped at any point and started again neither loses nor doubles a staging.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from memberlens.operators.quality import table_row_counts
 from memberlens.sources.staging import ROUTES, load_table, parse_lines, rejected_lines, route
 from memberlens.sources.tables import replace_table
-from memberlens.schemas import TABLE_FIELDS
-from memberlens.session import parquet_exists
+from memberlens.schemas import TABLE_FIELDS, struct_type
+from memberlens.session import checkpoint_dir, parquet_exists, write_mode
 
 TABLES = tuple(name for name, _ in ROUTES)
 LOG_COLUMNS = ["file_path", "staged_at", "table_name", "status", "rows_loaded", "rows_rejected",
@@ -37,7 +38,8 @@ def setup_tables(spark: SparkSession, landing: DataFrame, out_dir: str) -> DataF
     for table in TABLES:
         written[table] = replace_table(load_table(landing, table), os.path.join(out_dir, table),
                                        TABLE_FIELDS[table])
-    rejected_lines(landing).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    quarantine = os.path.join(out_dir, "quarantine")
+    rejected_lines(landing).write.mode(write_mode(quarantine)).parquet(quarantine)
     return table_row_counts(written)
 
 
@@ -64,7 +66,7 @@ def _read_log(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return spark.read.parquet(path)
 
 
-def _staging_key(df: DataFrame):
+def _staging_key():
     return F.sha2(F.concat_ws("|", F.col("file_path"), F.col("staged_at").cast("string")), 256).substr(1, 24)
 
 
@@ -93,29 +95,24 @@ def process_stagings(spark: SparkSession, lines: DataFrame, state_dir: str, limi
                .select("file_path", "staged_at",
                        F.when(F.col("staged_at") > F.col("_first"), F.lit("skipped"))
                        .otherwise(F.lit("loaded")).alias("status")))
-    batch = fps.join(decided, ["file_path", "staged_at"])
-    batch_path = os.path.join(state_dir, "_batch")
-    batch.write.mode("overwrite").parquet(batch_path)
-    batch = spark.read.parquet(batch_path)
+    checkpoint_dir(spark)
+    attempt = uuid.uuid4().hex[:16]
+    batch = fps.join(decided, ["file_path", "staged_at"]).checkpoint(eager=True)
     to_load = batch.filter(F.col("status") == "loaded").select("file_path", "staged_at", "table_name")
     counts = []
     for table in TABLES:
         mine = lines.join(to_load.filter(F.col("table_name") == table).drop("table_name"),
                           ["file_path", "staged_at"], "left_semi")
-        parsed = parse_lines(mine, table).withColumn("staging", _staging_key(mine))
+        parsed = (parse_lines(mine, table).withColumn("staging", _staging_key())
+                  .withColumn("attempt", F.lit(attempt)).checkpoint(eager=True))
         cols = [f.name for f in TABLE_FIELDS[table]]
         tpath = os.path.join(state_dir, "tables", table)
         qpath = os.path.join(state_dir, "quarantine", table)
-        parsed_path = os.path.join(state_dir, "_parsed", table)
-        parsed.write.mode("overwrite").parquet(parsed_path)
-        parsed = spark.read.parquet(parsed_path)
-        (parsed.filter(F.col("reason").isNull()).select(*cols, "file_path", "staged_at", "staging")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("staging")
-         .parquet(tpath))
-        (parsed.filter(F.col("reason").isNotNull()).select("file_path", "staged_at", "line_no", "reason", "line",
-                                                           "staging")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("staging")
-         .parquet(qpath))
+        (parsed.filter(F.col("reason").isNull()).select(*cols, "file_path", "staged_at", "staging", "attempt")
+         .write.mode("append").partitionBy("staging", "attempt").parquet(tpath))
+        (parsed.filter(F.col("reason").isNotNull())
+         .select("file_path", "staged_at", "line_no", "reason", "line", "staging", "attempt")
+         .write.mode("append").partitionBy("staging", "attempt").parquet(qpath))
         counts.append(parsed.groupBy("file_path", "staged_at")
                       .agg(F.count_if(F.col("reason").isNull()).alias("rows_loaded"),
                            F.count_if(F.col("reason").isNotNull()).alias("rows_rejected")))
@@ -124,7 +121,8 @@ def process_stagings(spark: SparkSession, lines: DataFrame, state_dir: str, limi
                .select("file_path", "staged_at", "table_name", "status",
                        F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
                        F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected"),
-                       "line_count", "fp_a", "fp_b"))
+                       "line_count", "fp_a", "fp_b", _staging_key().alias("staging"),
+                       F.lit(attempt).alias("attempt")))
     entries.write.mode("append").parquet(os.path.join(state_dir, "log"))
     return entries
 
@@ -138,12 +136,30 @@ def load_log(spark: SparkSession, state_dir: str) -> DataFrame:
     return log.select("file_path", "staged_at", "status", "rows_loaded", "rows_rejected")
 
 
+def _committed(spark: SparkSession, state_dir: str, path: str) -> DataFrame:
+    """Rows of ``path`` written by attempts the log committed."""
+    log = _read_log(spark, state_dir).select("staging", "attempt")
+    return spark.read.parquet(path).join(F.broadcast(log), ["staging", "attempt"], "left_semi")
+
+
 def loaded_table(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
-    """The typed rows appended so far for ``table``."""
-    return spark.read.parquet(os.path.join(state_dir, "tables", table)).select(
+    """The typed rows loaded so far for ``table`` (committed attempts only).
+
+    The log has one row per staging, so the broadcast is bounded by the number
+    of stagings.
+    """
+    if _read_log(spark, state_dir) is None:
+        return spark.createDataFrame([], struct_type(TABLE_FIELDS[table]))
+    return _committed(spark, state_dir, os.path.join(state_dir, "tables", table)).select(
         *[f.name for f in TABLE_FIELDS[table]])
 
 
+def quarantined_lines(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
+    """Rejected lines of ``table`` with their reason (committed attempts only)."""
+    return _committed(spark, state_dir, os.path.join(state_dir, "quarantine", table)).select(
+        "file_path", "staged_at", "line_no", "reason", "line")
+
+
 def load_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """Rows loaded and rejected per table over all loaded stagings (all three tables listed)."""
     log = _read_log(spark, state_dir)

@@ -60,6 +60,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or named
 
 
+# Folders this process created for job output; only inside them may a write replace data.
+_OWN_DIRS: set = set()
+
+
+def _norm(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def owns(path: str) -> bool:
+    """True when ``path`` lies inside a folder this process created with :func:`output_dir`."""
+    p = _norm(path).rstrip("/")
+    return any(p == d or p.startswith(d + "/") for d in _OWN_DIRS)
+
+
+def write_mode(path: str) -> str:
+    """``overwrite`` inside folders made in this run, otherwise ``errorifexists``.
+
+    Data at a path handed in by a caller is never removed: writing there fails
+    if something already exists.
+    """
+    return "overwrite" if owns(path) else "errorifexists"
+
+
 def output_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's exported files.
 
@@ -70,7 +93,9 @@ def output_dir(spark: SparkSession, name: str) -> str:
     base = spark.conf.get("spark.memberlens.outputDir", None)
     if not base:
         base = os.path.join(checkpoint_dir(spark), "memberlens-output")
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    _OWN_DIRS.add(_norm(path).rstrip("/"))
+    return path
 
 
 def parquet_exists(spark: SparkSession, path: str) -> bool:

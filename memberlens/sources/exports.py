@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from memberlens.session import write_mode
+
 BOM = "\ufeff"
 
 
@@ -12,7 +14,8 @@ def export_csv(df: DataFrame, path: str, bom: bool = True, partition_by: str | N
 
     Spark's writer has no ``utf-8-sig`` encoding, so the byte-order mark is
     written as the first character of the first column's header.  Leading and
-    trailing spaces are kept (the writer trims them by default).  With
+    trailing spaces are kept (the writer trims them by default).  Existing
+    data at ``path`` is only replaced inside this run's output folders.  With
     ``partition_by`` each value of that column gets its own folder of files.
     """
     out = df
@@ -22,7 +25,7 @@ def export_csv(df: DataFrame, path: str, bom: bool = True, partition_by: str | N
     writer = out.write
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    (writer.mode("overwrite")
+    (writer.mode(write_mode(path))
      .option("header", True).option("escape", '"').option("quoteAll", False)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))

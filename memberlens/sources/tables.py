@@ -65,6 +65,12 @@ def conform(df: DataFrame, fields) -> DataFrame:
 
 
 def replace_table(df: DataFrame, path: str, fields) -> DataFrame:
-    """Replace the typed table at ``path`` with ``df`` (conformed to ``fields``) and return it as stored."""
-    conform(df, fields).write.mode("overwrite").parquet(path)
+    """Write ``df`` (conformed to ``fields``) as the typed table at ``path`` and return it as stored.
+
+    Inside this run's output folders an existing table is replaced; anywhere
+    else the path must be new, so no caller data is ever removed.
+    """
+    from memberlens.session import write_mode
+
+    conform(df, fields).write.mode(write_mode(path)).parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -136,3 +136,20 @@ def test_replace_table_fills_defaults(spark, scratch_dir):
     out = replace_table(df, os.path.join(scratch_dir, "t"), LINE_FIELDS).first()
     assert (out.quantity, out.points_earned, out.points_used, out.total_amount) == (1, 0, 0, None)
     assert str(out.transaction_date) == "2024-01-01"
+
+
+def test_clean_line_upsert_is_idempotent_and_keeps_old_versions(spark, scratch_dir, small_dir):
+    from memberlens.operators.dedup import current_lines
+    from memberlens.plans import cleanlines
+    from memberlens.schemas import LINE_COLUMNS
+
+    lines = spark.read.parquet(os.path.join(small_dir, "pos_lines.parquet"))
+    path = os.path.join(scratch_dir, "clean")
+    first = cleanlines.upsert_current_lines(spark, lines.limit(500), path).count()
+    once = cleanlines.upsert_current_lines(spark, lines, path)
+    twice = cleanlines.upsert_current_lines(spark, lines, path)
+    want = current_lines(lines).select(*LINE_COLUMNS)
+    assert first <= 500
+    assert once.exceptAll(want).count() == 0 and want.exceptAll(once).count() == 0
+    assert twice.exceptAll(once).count() == 0 and once.count() == twice.count()
+    assert sorted(d for d in os.listdir(path) if d.startswith("version=")) == ["version=1", "version=2", "version=3"]
