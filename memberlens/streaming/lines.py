@@ -5,14 +5,14 @@ keeps the line's current copy (earliest load, then smallest source file, then
 non-null values) with ``min_by``.  It is exact whatever the arrival order or
 micro-batch size, and its state holds one row per line in the checkpoint.  In
 update mode every micro-batch hands the current copy of each line it touched
-to ``foreachBatch`` sinks, which write one partition per batch id with
-overwrite, so a batch replayed after a failure replaces its own output.
+to ``foreachBatch`` sinks.  Logs are append-only (a batch replayed after a
+failure appends copies the earliest-load rule collapses); derived summaries
+rewrite only the partitions the batch touched, recomputed from the log, so a
+replay gives the same result.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,10 +38,12 @@ def current_line_updates(stream: DataFrame) -> DataFrame:
 
 
 def _write_batch(df: DataFrame, base: str, batch_id: int, partition_by=None) -> None:
-    writer = df.write.mode("overwrite")
+    """Append a batch's current copies to a log.  A replayed batch appends the same
+    copies again, which the earliest-load rule collapses when the log is read."""
+    writer = df.withColumn("batch_id", F.lit(int(batch_id))).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(os.path.join(base, f"batch_id={batch_id}"))
+    writer.parquet(base)
 
 
 def start_line_stream(stream: DataFrame, checkpoint: str, handler, trigger_available_now: bool = True):
