@@ -15,11 +15,11 @@ from memberlens.functions import filters as flt
 from memberlens.operators import quality, sampling
 from memberlens.plans import (cleanlines, cohorts, facets, ledger, matching, metrics, propensity, rfm, segments,
                               semantic, stage_load)
-from memberlens.schemas import PRIMARY_KEYS
+from memberlens.schemas import PRIMARY_KEYS, TABLE_FIELDS
 from memberlens.sources import idlists, staging
-from memberlens.session import output_dir, write_mode
+from memberlens.session import checkpoint_dir, output_dir, write_mode
 from memberlens.sources.exports import export_csv
-from memberlens.sources.tables import Tables
+from memberlens.sources.tables import Tables, replace_table
 
 
 
@@ -406,11 +406,12 @@ def point_history_stage_load(spark: SparkSession, folder: str, out_dir: str | No
 def _stage_load(spark, folder, table, out_dir):
     landing = _t(spark, folder).landing_lines
     out = out_dir or output_dir(spark, f"stage-{table}")
-    parsed = staging.parse_lines(staging.staged_table_lines(landing, table), table)
+    # Parse once; the table and the quarantine are both cut from the same result.
+    checkpoint_dir(spark)
+    parsed = staging.parse_lines(staging.staged_table_lines(landing, table), table).checkpoint(eager=True)
     parsed.filter(parsed.reason.isNotNull()).select("file_path", "line_no", "reason", "line") \
         .write.mode(write_mode(out)).parquet(f"{out}/quarantine")
-    staging.load_table(landing, table).write.mode(write_mode(out)).parquet(f"{out}/{table}")
-    return spark.read.parquet(f"{out}/{table}")
+    return replace_table(parsed.filter(parsed.reason.isNull()), f"{out}/{table}", TABLE_FIELDS[table])
 
 
 def stage_load_rejects(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

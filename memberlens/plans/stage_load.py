@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from memberlens.operators.quality import table_row_counts
-from memberlens.sources.staging import ROUTES, load_table, parse_lines, rejected_lines, route
+from memberlens.sources.staging import ROUTES, parse_lines, route, staged_table_lines
 from memberlens.sources.tables import replace_table
 from memberlens.schemas import TABLE_FIELDS, struct_type
 from memberlens.session import checkpoint_dir, parquet_exists, write_mode
@@ -34,12 +34,17 @@ def setup_tables(spark: SparkSession, landing: DataFrame, out_dir: str) -> DataF
     Members are written before the tables that refer to them; rejects go to
     ``quarantine`` with their raw line.
     """
-    written = {}
+    written, rejects = {}, []
+    checkpoint_dir(spark)
     for table in TABLES:
-        written[table] = replace_table(load_table(landing, table), os.path.join(out_dir, table),
+        # Parse once; accepted rows and rejects are both cut from the same result.
+        parsed = parse_lines(staged_table_lines(landing, table), table).checkpoint(eager=True)
+        written[table] = replace_table(parsed.filter(F.col("reason").isNull()), os.path.join(out_dir, table),
                                        TABLE_FIELDS[table])
+        rejects.append(parsed.filter(F.col("reason").isNotNull())
+                       .select("file_path", "line_no", F.lit(table).alias("table_name"), "reason", "line"))
     quarantine = os.path.join(out_dir, "quarantine")
-    rejected_lines(landing).write.mode(write_mode(quarantine)).parquet(quarantine)
+    reduce(DataFrame.unionByName, rejects).write.mode(write_mode(quarantine)).parquet(quarantine)
     return table_row_counts(written)
 
 
