@@ -81,3 +81,19 @@ def test_latest_balance_respects_as_of_and_ignores_null_balances(spark):
     ], "point_id string, customer_id string, event_date date, balance_after bigint")
     got = {r.customer_id: (r.last_event_date, r.balance) for r in latest_balance(led, D("2024-02-15")).collect()}
     assert got == {"m": (D("2024-01-01"), 5)}
+
+
+def test_ledger_is_the_same_for_any_partitioning(spark, small_dir):
+    lines = spark.read.parquet(f"{small_dir}/pos_lines.parquet")
+    results = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts, splits in (("3", 1), ("17", 7)):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            out = ledger.point_ledger_from_lines(lines.repartition(splits))
+            results.append(sorted(tuple(r) for r in out.collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
+    ids = [r[0] for r in results[0]]
+    assert sorted(ids) == [f"PT{i:08d}" for i in range(1, len(ids) + 1)]
