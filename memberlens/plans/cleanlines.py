@@ -43,3 +43,16 @@ def upsert_current_lines(spark: SparkSession, new_lines: DataFrame, table_path:
         merged, nxt = current_lines(existing.unionByName(incoming)), version + 1
     merged.write.mode("errorifexists").parquet(os.path.join(table_path, f"version={nxt}"))
     return read_clean_lines(spark, table_path)
+
+
+def save_bucketed(lines: DataFrame, table_name: str, buckets: int) -> DataFrame:
+    """Save the current lines as a catalog table bucketed and sorted by ``transaction_id``.
+
+    Jobs reading this table (``spark.table(table_name)``) de-duplicate without
+    a shuffle: the bucketed scan already satisfies the window's distribution,
+    so the largest table is not exchanged again by every line job.  The table
+    must not exist yet.
+    """
+    (current_lines(lines).select(*LINE_COLUMNS).write.mode("errorifexists")
+     .bucketBy(int(buckets), "transaction_id").sortBy("transaction_id").saveAsTable(table_name))
+    return lines.sparkSession.table(table_name)

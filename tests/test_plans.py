@@ -36,3 +36,14 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_fact_windows_are_partitioned(spark, small_dir):
     plan = _plan(jobs.ledger_balance_audit(spark, small_dir))
     assert "SinglePartition" not in plan
+
+
+def test_bucketed_clean_lines_need_no_dedup_shuffle(spark, small_dir):
+    from memberlens.plans import cleanlines, metrics
+
+    lines = spark.read.parquet(f"{small_dir}/pos_lines.parquet")
+    table = cleanlines.save_bucketed(lines, "clean_lines_bucketed_check", 4)
+    plan = _plan(metrics.monthly_sales(table))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, metrics.monthly_sales(table).collect())) == \
+        sorted(map(tuple, metrics.monthly_sales(lines).collect()))
