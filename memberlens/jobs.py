@@ -377,8 +377,7 @@ def return_adjustment_events(spark: SparkSession, folder: str) -> DataFrame:
 def inactivity_expiry_events(spark: SparkSession, folder: str) -> DataFrame:
     """Inactivity expiry events from the balances of the line ledger."""
     t = _t(spark, folder)
-    posted = ledger.post_balances(ledger.line_events(t.pos_lines))
-    return ledger.inactivity_expiry(t.members, posted)
+    return ledger.inactivity_expiry(t.members, ledger.line_events(t.pos_lines))
 
 
 # ---------------------------------------------------------------- staged files

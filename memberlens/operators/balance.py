@@ -74,6 +74,29 @@ def floored_running_balance(events: DataFrame, key: str, day: str, order: list,
     return result.drop("_pts", "_run", "_run_low", "_prior", "_low_before")
 
 
+def day_end_balances(events: DataFrame, key: str, day: str, order: list, points: str = "points",
+                     out: str = "balance") -> DataFrame:
+    """``key, day, out``: the floored balance after each key's last event of each day.
+
+    Uses only the per-day table of the two-level scan -- the day's total and
+    lowest running sum plus the carry from earlier days -- so no event-level
+    result is joined back:
+    ``close = prior + total - min(0, low_before, prior + day_low)``.
+    """
+    pts = F.coalesce(F.col(points), F.lit(0)).cast("long")
+    in_day = (Window.partitionBy(key, day).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    scanned = events.withColumn("_pts", pts).withColumn("_run", F.sum("_pts").over(in_day))
+    days = scanned.groupBy(key, day).agg(F.sum("_pts").alias("_day_total"), F.min("_run").alias("_day_low"))
+    before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_prior", F.coalesce(F.sum("_day_total").over(before), F.lit(0)).cast("long"))
+    days = days.withColumn("_low_before",
+                           F.coalesce(F.min(F.col("_prior") + F.col("_day_low")).over(before), F.lit(0)))
+    low = F.least(F.lit(0).cast("long"), F.col("_low_before"), F.col("_prior") + F.col("_day_low"))
+    close = F.col("_prior") + F.col("_day_total") - low
+    return days.select(key, day, close.cast("long").alias(out))
+
+
 def plain_floored_balance(points_in_order) -> list:
     """Reference loop of the floored balance rule, for checking the scan."""
     balance, out = 0, []

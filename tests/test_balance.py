@@ -97,3 +97,20 @@ def test_ledger_is_the_same_for_any_partitioning(spark, small_dir):
     assert results[0] == results[1]
     ids = [r[0] for r in results[0]]
     assert sorted(ids) == [f"PT{i:08d}" for i in range(1, len(ids) + 1)]
+
+
+def test_day_end_balances_equal_the_last_event_of_each_day(spark):
+    from memberlens.operators.balance import day_end_balances
+
+    random.seed(7)
+    rows = [(f"m{random.randint(0, 3)}", _dt.date(2024, 1, 1) + _dt.timedelta(days=random.randint(0, 9)), i,
+             random.randint(-50, 50)) for i in range(300)]
+    ev = _events(spark, rows)
+    got = {(r.customer_id, r.event_date): r.balance
+           for r in day_end_balances(ev, "customer_id", "event_date", [F.col("seq")]).collect()}
+    want = {}
+    for member in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == member), key=lambda r: (r[1], r[2]))
+        for r, b in zip(mine, plain_floored_balance([r[3] for r in mine])):
+            want[(member, r[1])] = b
+    assert got == want

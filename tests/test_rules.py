@@ -38,10 +38,10 @@ def test_inactivity_expiry(spark):
     m = members_df(spark, [{"customer_id": "E", "customer_name": "e", "last_purchase_date": D("2023-01-01")}])
     lines = lines_df(spark, [{"customer_id": "E", "transaction_date": D("2023-01-01"), "points_earned": 40,
                               "points_used": 0, "channel_type": "store"}])
-    posted = ledger.post_balances(ledger.line_events(lines))
-    rows = ledger.inactivity_expiry(m, posted, D("2026-03-15"), 365).collect()
+    events = ledger.line_events(lines)
+    rows = ledger.inactivity_expiry(m, events, D("2026-03-15"), 365).collect()
     assert [(r.event_date, r.points) for r in rows] == [(D("2024-01-01"), -40)]
-    assert ledger.inactivity_expiry(m, posted, D("2023-12-31"), 365).count() == 0
+    assert ledger.inactivity_expiry(m, events, D("2023-12-31"), 365).count() == 0
 
 
 def test_return_and_correction_reversals(spark):
