@@ -83,7 +83,8 @@ def _windows(keys: np.ndarray, texts: list[str], wanted: np.ndarray | None) -> p
         slots.append(values)
         patterns.append(" ".join(str(values.index(v)) for v in values))
     return pd.DataFrame({"key": keys[owner[kept]], "place": (first[kept] - bounds[owner[kept]]).astype(np.int32),
-                         "window": window[kept].view(np.int64), "pattern": patterns, "slots": slots})
+                         "window": window[kept].view(np.int64), "pattern": pd.Series(patterns, dtype=object),
+                         "slots": pd.Series(slots, dtype=object)})
 
 
 def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:

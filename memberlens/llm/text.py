@@ -25,10 +25,10 @@ MIX = np.uint64(0xD6E8FEB86659FD93)
 @lru_cache(maxsize=1)
 def character_tables() -> tuple[np.ndarray, np.ndarray]:
     """For every code point: its kind (OTHER, LETTER or DIGIT) and its lower-case form."""
-    chars = [chr(c) for c in range(CODE_POINTS)]
     of_class = {"L": LETTER, "M": LETTER, "N": DIGIT}
-    kinds = np.fromiter((of_class.get(unicodedata.category(c)[0], OTHER) for c in chars), np.uint8, CODE_POINTS)
-    lower = np.fromiter((ord(x) if len(x := c.lower()) == 1 else ord(c) for c in chars), np.uint32, CODE_POINTS)
+    every = range(CODE_POINTS)
+    kinds = np.fromiter((of_class.get(unicodedata.category(chr(c))[0], OTHER) for c in every), np.uint8, CODE_POINTS)
+    lower = np.fromiter((ord(x) if len(x := chr(c).lower()) == 1 else c for c in every), np.uint32, CODE_POINTS)
     return kinds, lower
 
 
@@ -39,7 +39,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def slices(texts: Sequence[str | None], most: int = 1_500_000) -> Iterator[tuple[int, list[str]]]:
+def slices(texts: Sequence[str | None], most: int = 400_000) -> Iterator[tuple[int, list[str]]]:
     """Consecutive runs of texts (null as empty) of about ``most`` characters, each with its first position.
 
     A longer text forms a run of its own, so memory follows the longest text.
