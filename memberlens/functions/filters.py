@@ -120,6 +120,9 @@ def active(conditions, bounds: dict | None = None) -> list:
             low, high = bounds[cond.column]
             if cond.low == low and cond.high == high:
                 continue
+        if bounds and cond.kind == "date" and cond.column in bounds:
+            if (cond.start, cond.end) == tuple(_as_date(x) for x in bounds[cond.column]):
+                continue
         kept.append(cond)
     return kept
 
@@ -135,4 +138,5 @@ def filter_all(df, conditions, bounds: dict | None = None):
     conds = active(conditions, bounds)
     if not conds:
         return df
-    return df.filter(passes(conds))
+    # Plain predicates: a null already fails a filter, and these reach the Parquet scan.
+    return df.filter(reduce(lambda a, b: a & b, [c.predicate() for c in conds]))

@@ -8,6 +8,8 @@ lazy result; callers that want other parameters use the plan functions in
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -409,7 +411,7 @@ def _stage_load(spark, folder, table, out_dir):
     checkpoint_dir(spark)
     parsed = staging.parse_lines(staging.staged_table_lines(landing, table), table).checkpoint(eager=True)
     parsed.filter(parsed.reason.isNotNull()).select("file_path", "line_no", "reason", "line") \
-        .write.mode(write_mode(out)).parquet(f"{out}/quarantine")
+        .write.mode("append").parquet(f"{out}/quarantine")
     return replace_table(parsed.filter(parsed.reason.isNull()), f"{out}/{table}", TABLE_FIELDS[table])
 
 
@@ -561,3 +563,20 @@ def member_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency and monetary scores of buying members."""
     t = _t(spark, folder)
     return rfm.rfm_scores(t.members, t.pos_lines)
+
+
+def partner_point_cost(spark: SparkSession, folder: str, yen_per_point: int = 1) -> DataFrame:
+    """Points granted per partner and month, valued in yen."""
+    t = _t(spark, folder)
+    return metrics.partner_point_cost(t.point_ledger, t.partners, yen_per_point)
+
+
+def rank_migration(spark: SparkSession, folder: str, from_load: str = "2025-04-01", to_load: str = "2026-03-15") -> DataFrame:
+    """Members whose rank changed between two loads of the member master."""
+    return cohorts.rank_migration(_t(spark, folder).get("members_history"), _dt.date.fromisoformat(from_load),
+                                  _dt.date.fromisoformat(to_load))
+
+
+def household_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Household of every member: those sharing an e-mail address or phone number, directly or through others."""
+    return segments.household_groups(_t(spark, folder).members)

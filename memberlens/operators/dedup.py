@@ -10,44 +10,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from memberlens.schemas import LINE_FIELDS, column_names
-
-
-# Which stored copy of a line is current: the earliest load, then the smallest
-# source file; copies loaded together that still differ (a value lost in one of
-# them) are settled by the business columns, non-null values first, so the
-# choice never depends on partitioning.
-TIE_BREAK_COLUMNS = [c for c in column_names(LINE_FIELDS) if c != "transaction_id"]
-
-
 
 def current_lines(lines: DataFrame, columns=None) -> DataFrame:
-    """One row per ``transaction_id``: the earliest ``loaded_at``, ties by smallest ``source_file``.
+    """One row per ``transaction_id``, from its rows with the earliest ``loaded_at``, then smallest ``source_file``.
 
-    ``columns`` names the columns the caller needs; only those (plus the key
-    and the load columns) are read and shuffled, and copies loaded together
-    that still differ are settled by those columns, non-null first.  When such
-    copies differ in a single value -- a value lost in one copy -- every
-    projection picks the same row as the full-row rule.
+    Where these rows differ (a value lost in one copy, say) each column takes its
+    smallest non-null value, so jobs that read different columns still agree on
+    every line.  ``columns`` names the columns the caller needs; only those, the
+    key and the load columns are read and shuffled.
 
-    Planned as one exchange on ``transaction_id`` and a ``row_number`` window;
-    Spark inserts a partial per-key limit before the shuffle, so map-side
-    copies are dropped early.
+    One exchange on ``transaction_id`` serves the rank and the aggregate; Spark
+    puts a partial per-key limit before it, which drops later copies early.
     """
-    wanted = list(lines.columns) if columns is None else list(dict.fromkeys(
-        ["transaction_id", "loaded_at", "source_file", *columns]))
-    order = [F.col("loaded_at").asc_nulls_last(), F.col("source_file").asc_nulls_last()] + [
-        F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS if c in wanted]
-    w = Window.partitionBy("transaction_id").orderBy(*order)
-    return (lines.select(*wanted).withColumn("_line_rank", F.row_number().over(w))
+    load = ["transaction_id", "loaded_at", "source_file"]
+    wanted = list(lines.columns) if columns is None else list(dict.fromkeys([*load, *columns]))
+    first = Window.partitionBy("transaction_id").orderBy(F.col("loaded_at").asc_nulls_last(),
+                                                         F.col("source_file").asc_nulls_last())
+    return (lines.select(*wanted).withColumn("_line_rank", F.rank().over(first))
             .filter(F.col("_line_rank") == 1)
-            .drop("_line_rank"))
+            .groupBy("transaction_id").agg(*[F.min(c).alias(c) for c in wanted if c != "transaction_id"])
+            .select(*wanted))
 
 
-def distinct_ledger(ledger: DataFrame) -> DataFrame:
-    """The posted ledger with repeated ``point_id`` rows counted once.
+def distinct_ledger(ledger: DataFrame, *columns: str) -> DataFrame:
+    """The posted ledger with repeated ``point_id`` rows counted once; with ``columns``, only these and ``point_id``.
 
-    Rows sharing a ``point_id`` are whole copies, so a plain ``distinct`` is
-    exact and aggregates partially on the map side before its shuffle.
+    Rows sharing a ``point_id`` are whole copies, so ``distinct`` over the columns a
+    job needs is exact, and only they are read and shuffled.
     """
-    return ledger.distinct()
+    return (ledger.select(*dict.fromkeys(["point_id", *columns])) if columns else ledger).distinct()

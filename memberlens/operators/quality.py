@@ -18,15 +18,16 @@ def table_row_counts(tables: dict) -> DataFrame:
 def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Keys that are null or stored more than once, with row and distinct-row counts.
 
-    Whole rows are first counted per distinct row (a map-side combined
-    aggregate), then rolled up per key; no step gathers a key's rows in one
-    place, so a hot key costs one counter.
+    Rows are counted per key first, which reads the key column only; whole rows are
+    compared just for the keys that are null or repeated.
     """
-    cols = df.columns
-    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_row.groupBy(key).agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
-    return (per_key.filter(F.col(key).isNull() | (F.col("row_count") > 1))
-            .select(F.lit(table_name).alias("table_name"), F.col(key).cast("string").alias("key_value"),
+    counts = (df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
+              .filter(F.col(key).isNull() | (F.col("row_count") > 1))
+              .withColumnRenamed(key, "_key"))
+    suspect = df.join(counts.select("_key"), F.col(key).eqNullSafe(F.col("_key")), "left_semi").distinct()
+    distinct_rows = suspect.groupBy(F.col(key).alias("_same")).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    return (counts.join(distinct_rows, F.col("_key").eqNullSafe(F.col("_same")))
+            .select(F.lit(table_name).alias("table_name"), F.col("_key").cast("string").alias("key_value"),
                     F.col("row_count").cast("long"), F.col("distinct_rows").cast("long")))
 
 

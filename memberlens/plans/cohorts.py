@@ -73,3 +73,33 @@ f AS (SELECT customer_id, min(month) AS first_month FROM act GROUP BY 1)
 SELECT a.month, count(*) AS active_buyers, count(*) FILTER (WHERE a.month = f.first_month) AS new_buyers,
        count(*) - count(*) FILTER (WHERE a.month = f.first_month) AS returning_buyers
 FROM act a JOIN f USING (customer_id) GROUP BY 1"""
+
+
+RANK_ORDER = ("regular", "silver", "gold", "platinum")
+
+
+def rank_migration(history: DataFrame, from_load, to_load) -> DataFrame:
+    """Members whose rank differs between two loads of the member master, with the direction of the move.
+
+    Ranks are compared in lower case without surrounding spaces; unknown and missing ones give no row.
+    """
+    rank = F.lower(F.trim("membership_rank"))
+
+    def at(load, name: str) -> DataFrame:
+        return (history.filter((F.col("load_date") == F.lit(load)) & rank.isin(*RANK_ORDER))
+                .groupBy("customer_id").agg(F.min(rank).alias(name)))
+
+    place = F.array(*map(F.lit, RANK_ORDER))
+    up = F.array_position(place, F.col("to_rank")) > F.array_position(place, F.col("from_rank"))
+    return (at(from_load, "from_rank").join(at(to_load, "to_rank"), "customer_id").filter("from_rank != to_rank")
+            .select("customer_id", "from_rank", "to_rank", F.when(up, "up").otherwise("down").alias("direction")))
+
+
+RANK_MIGRATION_SQL = """WITH r AS (
+  SELECT customer_id, load_date, min(lower(trim(membership_rank))) AS r FROM members_history
+  WHERE lower(trim(membership_rank)) IN ('regular', 'silver', 'gold', 'platinum') GROUP BY 1, 2)
+SELECT a.customer_id, a.r AS from_rank, b.r AS to_rank,
+       CASE WHEN list_position(['regular', 'silver', 'gold', 'platinum'], b.r)
+                 > list_position(['regular', 'silver', 'gold', 'platinum'], a.r) THEN 'up' ELSE 'down' END AS direction
+FROM r a JOIN r b USING (customer_id)
+WHERE a.load_date = DATE '2025-04-01' AND b.load_date = DATE '2026-03-15' AND a.r <> b.r"""

@@ -310,7 +310,7 @@ FROM current_lines l LEFT JOIN members m USING (customer_id)"""
 def ledger_with_member(ledger: DataFrame, members: DataFrame) -> DataFrame:
     """Each distinct ledger event with its member's rank, status and prefecture."""
     attrs = members.select("customer_id", "membership_rank", "membership_status", "prefecture")
-    return (distinct_ledger(ledger).select("point_id", "customer_id", "event_date", "event_type", "points")
+    return (distinct_ledger(ledger, "customer_id", "event_date", "event_type", "points")
             .join(attrs, "customer_id", "left")
             .select("point_id", "customer_id", "event_date", "event_type", "points", "membership_rank",
                     "membership_status", "prefecture"))
@@ -328,7 +328,7 @@ def ledger_with_transaction(ledger: DataFrame, lines: DataFrame) -> DataFrame:
     Events with a null ``transaction_id`` (bonuses, expiries) skip the join
     entirely instead of piling up on the single partition a null key hashes to.
     """
-    ev = distinct_ledger(ledger).select("point_id", "transaction_id", "event_type", "points")
+    ev = distinct_ledger(ledger, "transaction_id", "event_type", "points")
     line_cols = ["receipt_id", "partner_name", "product_category", "total_amount"]
     cur = current_lines(lines, LEDGER_WITH_TRANSACTION_COLUMNS).select("transaction_id", *line_cols)
     with_key = ev.filter(F.col("transaction_id").isNotNull()).join(cur, "transaction_id", "left")
@@ -349,7 +349,7 @@ FROM ledger l LEFT JOIN current_lines c ON l.transaction_id = c.transaction_id""
 
 def event_type_share(ledger: DataFrame) -> DataFrame:
     """Events and percent per type in the fixed report order; absent types show 0."""
-    led = distinct_ledger(ledger).select("event_type")
+    led = distinct_ledger(ledger, "event_type")
     aggs = [F.count(F.lit(1)).alias("_all")] + [
         F.count_if(F.col("event_type") == t).alias(f"_n{i}") for i, t in enumerate(EVENT_REPORT_ORDER)]
     one = led.agg(*aggs)
@@ -372,7 +372,7 @@ GROUP BY t.position, t.event_type"""
 
 def monthly_point_flow(ledger: DataFrame) -> DataFrame:
     """Events, points and members per (month, event type) of the posted ledger."""
-    return (distinct_ledger(ledger)
+    return (distinct_ledger(ledger, "event_date", "event_type", "points", "customer_id")
             .groupBy(_month("event_date").alias("month"), "event_type")
             .agg(F.count(F.lit(1)).alias("events"), F.sum("points").cast("long").alias("points"),
                  F.count_distinct("customer_id").alias("members")))
@@ -386,7 +386,7 @@ FROM ledger GROUP BY 1, 2"""
 
 def expiring_points_by_month(ledger: DataFrame, from_date=_dt.date(2025, 6, 1)) -> DataFrame:
     """Earn and bonus grants per month of their expiration date, from ``from_date`` on."""
-    return (distinct_ledger(ledger)
+    return (distinct_ledger(ledger, "event_type", "expiration_date", "points")
             .filter(F.col("event_type").isin("earn", "bonus")
                     & (F.col("expiration_date") >= F.lit(from_date)))
             .groupBy(_month("expiration_date").alias("month"))
@@ -544,7 +544,7 @@ def earn_posting_reconciliation(lines: DataFrame, ledger: DataFrame, cutoff=POST
                  .groupBy("customer_id")
                  .agg(F.coalesce(F.sum(F.when(F.col("points_earned") > 0, F.col("points_earned"))), F.lit(0))
                       .alias("line_points")))
-    ledger_side = (distinct_ledger(ledger)
+    ledger_side = (distinct_ledger(ledger, "customer_id", "event_type", "event_date", "points")
                    .filter((F.col("event_type") == "earn") & (F.col("event_date") <= F.lit(cutoff)))
                    .groupBy("customer_id").agg(F.coalesce(F.sum("points"), F.lit(0)).alias("ledger_points")))
     joined = line_side.join(ledger_side, "customer_id", "full")
@@ -595,3 +595,25 @@ ORPHAN_KEYS_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{rel}' AS relation, {ck} AS key_value, count(*) AS child_rows FROM {child}
 WHERE {ck} IS NOT NULL AND {ck} NOT IN (SELECT {pk} FROM {parent} WHERE {pk} IS NOT NULL) GROUP BY {ck}"""
     for rel, child, ck, parent, pk in ORPHAN_RELATIONS)
+
+
+def partner_point_cost(ledger: DataFrame, partners: DataFrame, yen_per_point: int = 1) -> DataFrame:
+    """Points granted per partner and month, and their cost in yen, for partner billing.
+
+    A grant is a posted event with points above 0 whose ``source_detail`` names a
+    partner (surrounding spaces aside); redemptions and reversals lower nothing.
+    """
+    names = partners.select(F.trim("partner_name").alias("partner_name")).where("partner_name is not null").distinct()
+    grants = (distinct_ledger(ledger, "points", "source_detail", "event_date").filter(F.col("points") > 0)
+              .groupBy(F.trim("source_detail").alias("partner_name"), _month("event_date").alias("month"))
+              .agg(F.sum("points").cast("long").alias("points_granted")))
+    return grants.join(names, "partner_name").select(
+        "partner_name", "month", "points_granted", (F.col("points_granted") * yen_per_point).alias("cost_yen"))
+
+
+PARTNER_POINT_COST_SQL = f"""WITH {DISTINCT_LEDGER_CTE}
+SELECT trim(p.partner_name) AS partner_name, CAST(date_trunc('month', event_date) AS DATE) AS month,
+       CAST(sum(points) AS BIGINT) AS points_granted, CAST(sum(points) AS BIGINT) AS cost_yen
+FROM ledger l JOIN (SELECT DISTINCT trim(partner_name) AS partner_name FROM partners) p
+  ON trim(l.source_detail) = p.partner_name
+WHERE points > 0 GROUP BY 1, 2"""

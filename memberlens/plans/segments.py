@@ -11,6 +11,7 @@ import datetime as _dt
 import re
 from dataclasses import dataclass, field
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from memberlens.operators.dedup import current_lines
 from memberlens.plans.sql_common import current_lines_cte, latest_balance_cte
 from memberlens.schemas import EXPORT_PROFILE, SHORT_PROFILE
 from memberlens.operators.balance import latest_balance
+from memberlens.operators.components import components
 from memberlens.session import write_mode
 
 REFERENCE_DATE = _dt.date(2026, 3, 15)
@@ -329,46 +331,62 @@ def named_segments(members: DataFrame, lines: DataFrame, ledger: DataFrame) -> D
 def segment_overlap(members: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """Members in each named segment and in each ordered pair of them (a = b included).
 
-    Each member belongs to at most six segments, so the self join on member
-    emits at most 36 rows per member.
+    Every member becomes one row listing its segments, at most six, so the pairs
+    are counted without joining the segments with each other.
     """
     spark = members.sparkSession
-    seg = named_segments(members, lines, ledger)
-    a = seg.select(F.col("segment").alias("segment_a"), KEY)
-    b = seg.select(F.col("segment").alias("segment_b"), KEY)
-    both = a.join(b, KEY).groupBy("segment_a", "segment_b").agg(F.count(F.lit(1)).alias("members_both"))
-    sizes = seg.groupBy(F.col("segment").alias("segment_a")).agg(F.count(F.lit(1)).alias("members_a"))
+    listed = named_segments(members, lines, ledger).groupBy(KEY).agg(F.collect_set("segment").alias("segments"))
+    both = (listed.select(F.explode("segments").alias("segment_a"), "segments")
+            .select("segment_a", F.explode("segments").alias("segment_b"))
+            .groupBy("segment_a", "segment_b").agg(F.count(F.lit(1)).alias("members_both")))
     grid = spark.createDataFrame([(x, y) for x in NAMED_SEGMENTS for y in NAMED_SEGMENTS],
                                  "segment_a string, segment_b string")
-    return (grid.join(sizes, "segment_a", "left").join(both, ["segment_a", "segment_b"], "left")
-            .select("segment_a", "segment_b", F.coalesce("members_a", F.lit(0)).cast("long").alias("members_a"),
-                    F.coalesce("members_both", F.lit(0)).cast("long").alias("members_both")))
+    counted = (grid.join(both, ["segment_a", "segment_b"], "left")
+               .select("segment_a", "segment_b", F.coalesce("members_both", F.lit(0)).cast("long").alias("members_both")))
+    alone = F.max(F.when(F.col("segment_a") == F.col("segment_b"), F.col("members_both")))
+    # 36 rows: the window over a segment's six pairs finds its own size.
+    return counted.select("segment_a", "segment_b", alone.over(Window.partitionBy("segment_a")).alias("members_a"), "members_both")
 
 
-# ---------------------------------------------------------------- supplied SQL
-
-_QUERY_START = re.compile(r"^\s*\(*\s*(select|with|values|from|table)\b", re.IGNORECASE)
+def household_groups(members: DataFrame) -> DataFrame:
+    """``customer_id, household_id, household_size``: members linked by e-mail address or phone number.
 
+    Addresses are compared ignoring case and surrounding spaces, phone numbers by
+    their digits.  Each shared value links its members to the smallest of them, so a
+    value that many share costs one link a member; chains are followed to their end.
+    """
+    value = F.explode(F.array(F.concat(F.lit("e"), F.lower(F.trim("email"))),
+                              F.concat(F.lit("p"), F.regexp_replace("phone_number", "[^0-9]", ""))))
+    contacts = members.select(KEY, value.alias("value")).filter(F.length("value") > 1)
+    least = contacts.groupBy("value").agg(F.min(KEY).alias("b"))
+    links = contacts.join(least, "value").select(F.col(KEY).alias("a"), "b")
+    grouped = (members.select(KEY).join(components(links).toDF(KEY, "household_id"), KEY, "left")
+               .select(KEY, F.coalesce("household_id", KEY).alias("household_id")))
+    sizes = grouped.groupBy("household_id").agg(F.count(F.lit(1)).alias("household_size"))
+    return grouped.join(sizes, "household_id").select(KEY, "household_id", "household_size")
+
+
+HOUSEHOLD_GROUPS_SQL = """WITH RECURSIVE
+v AS (SELECT customer_id, 'e' || lower(trim(email)) AS value FROM members
+      UNION ALL SELECT customer_id, 'p' || regexp_replace(phone_number, '[^0-9]', '', 'g') FROM members),
+l AS (SELECT DISTINCT x.customer_id AS a, y.customer_id AS b FROM v x JOIN v y USING (value) WHERE length(value) > 1),
+r AS (SELECT customer_id AS a, customer_id AS b FROM members UNION SELECT r.a, l.b FROM r JOIN l ON r.b = l.a),
+h AS (SELECT a AS customer_id, min(b) AS household_id FROM r GROUP BY 1)
+SELECT customer_id, household_id, count(*) OVER (PARTITION BY household_id) AS household_size FROM h"""
 
-def _strip_sql_comments(text: str) -> str:
-    text = re.sub(r"/\*.*?\*/", " ", text, flags=re.DOTALL)
-    return re.sub(r"--[^\n]*", " ", text)
 
+# ---------------------------------------------------------------- supplied SQL
 
-def check_single_query(sql: str) -> str:
-    """Return the statement without a trailing semicolon, or raise ``ValueError``.
+def single_query(spark: SparkSession, sql: str) -> DataFrame:
+    """Run ``sql`` as it is written, but only as one read-only query; anything else raises ``ValueError``.
 
-    Only one read-only query is accepted: text after a semicolon (outside
-    quotes) or a statement that does not start like a query is rejected.
+    The text is parsed as a subquery, where Spark's grammar has no place for a
+    second statement, nor for one that writes or changes anything.
     """
-    body = _strip_sql_comments(sql).strip()
-    body = re.sub(r";\s*$", "", body)
-    unquoted = re.sub(r"'(?:[^']|'')*'|\"(?:[^\"]|\"\")*\"|`[^`]*`", "''", body)
-    if ";" in unquoted:
-        raise ValueError("only a single query is accepted")
-    if not _QUERY_START.match(unquoted):
-        raise ValueError("only a query (SELECT, WITH, VALUES, FROM, TABLE) is accepted")
-    return body
+    try:
+        return spark.sql(f"SELECT * FROM (\n{re.sub(r';\s*$', '', sql)}\n)")
+    except ParseException as problem:
+        raise ValueError("only a single query is accepted") from problem
 
 
 def sql_segment(spark: SparkSession, sql: str) -> DataFrame:
@@ -377,7 +395,7 @@ def sql_segment(spark: SparkSession, sql: str) -> DataFrame:
     The caller registers the tables as views.  A result without such a column
     gives an empty segment.
     """
-    result = spark.sql(check_single_query(sql))
+    result = single_query(spark, sql)
     match = [c for c in result.columns if c.lower() == KEY]
     if not match:
         return spark.createDataFrame([], f"{KEY} string")

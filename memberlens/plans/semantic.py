@@ -51,15 +51,15 @@ class SemanticModel:
 LOYALTY_MODEL = SemanticModel(
     tables={
         "members": TableSpec("customer_id", (
-            "customer_id", "gender", "age", "prefecture", "city", "membership_rank", "occupation", "income_range",
+            "customer_id", "customer_name", "gender", "age", "prefecture", "city", "membership_rank", "occupation", "income_range",
             "enrollment_channel", "membership_status", "enrollment_date", "last_purchase_date", "birth_date"),
             ("total_points", "dm_consent_flag", "app_usage_flag", "age")),
         "pos_lines": TableSpec("transaction_id", (
-            "transaction_id", "receipt_id", "transaction_date", "transaction_time", "channel_type", "partner_name",
+            "transaction_id", "receipt_id", "customer_id", "transaction_date", "transaction_time", "channel_type", "partner_name",
             "store_id", "store_name", "product_category", "product_name", "payment_method"),
             ("quantity", "unit_price", "total_amount", "points_earned", "points_used")),
         "point_ledger": TableSpec("point_id", (
-            "point_id", "event_date", "event_type", "source_type", "source_detail", "expiration_date", "note"),
+            "point_id", "customer_id", "transaction_id", "event_date", "event_type", "source_type", "source_detail", "expiration_date", "note"),
             ("points", "balance_after")),
     },
     relationships=(
@@ -122,17 +122,19 @@ def prepared_tables(members: DataFrame, lines: DataFrame, ledger: DataFrame) ->
     """
     return {"members": members,
             "pos_lines": Prepared(lines, lambda df, cols: current_lines(df, cols)),
-            "point_ledger": distinct_ledger(ledger)}
+            "point_ledger": Prepared(ledger, lambda df, cols: distinct_ledger(df, *cols))}
 
 
 def metric_query(tables: dict, dimensions, measures, filters=(), model: SemanticModel = LOYALTY_MODEL) -> DataFrame:
     """Aggregate declared facts by declared dimensions.
 
-    ``dimensions``: ``"table.column"`` references.  ``measures``: tuples
+    ``dimensions``: ``"table.column"`` references; ``"table.column@month"`` groups a
+    date column by its month (the result column keeps the column's name).  ``measures``: tuples
     ``(name, "table.column", aggregate)`` with an aggregate from
     :data:`AGGREGATES`.  ``filters``: ``("table.column", predicate)`` pairs,
     where ``predicate`` maps the column to a boolean Column; a filtered
-    parent table restricts its facts (inner join).  Returns one row per
+    parent table restricts its facts (inner join), and a filter on a table that one
+    of the facts cannot use is an error.  Returns one row per
     combination of dimension values present in any fact table, with one
     column per measure.
 
@@ -140,7 +142,8 @@ def metric_query(tables: dict, dimensions, measures, filters=(), model: Semantic
     avg), the facts are first rolled up per join key, so a member with a huge
     share of the lines reaches the join as one row.
     """
-    dims = [_split(d) for d in dimensions]
+    dims = [_split(d.removesuffix("@month")) for d in dimensions]
+    months = {_split(d.removesuffix("@month")) for d in dimensions if d.endswith("@month")}
     for t, c in dims:
         if t not in model.tables or c not in model.tables[t].dimensions:
             raise ValueError(f"{t}.{c} is not a declared dimension")
@@ -158,8 +161,12 @@ def metric_query(tables: dict, dimensions, measures, filters=(), model: Semantic
         t, c = _split(ref)
         filt.setdefault(t, []).append(pred(F.col(c)))
         filt_cols.setdefault(t, []).append(c)
+    for t in filt:
+        for fact in by_fact:
+            if t != fact and t not in {r.parent for r in model.parents(fact)}:
+                raise ValueError(f"a filter on {t} cannot apply to the facts of {fact}")
     dim_names = [f"{t}__{c}" for t, c in dims]
-    results = [_fact_result(tables, model, fact, wanted, dims, filt, filt_cols) for fact, wanted in by_fact.items()]
+    results = [_fact_result(tables, model, fact, wanted, dims, filt, filt_cols, months) for fact, wanted in by_fact.items()]
     if not dim_names:
         out = results[0]
         for r in results[1:]:
@@ -180,7 +187,7 @@ def metric_query(tables: dict, dimensions, measures, filters=(), model: Semantic
 DECOMPOSABLE = {"sum", "min", "max", "count", "avg"}
 
 
-def _prefixed(tables: dict, table: str, filt: dict, columns=None) -> DataFrame:
+def _prefixed(tables: dict, table: str, filt: dict, columns=None, months=()) -> DataFrame:
     src = tables[table]
     if isinstance(src, Prepared):
         df = src.select_for(columns if columns is not None else src.columns)
@@ -188,7 +195,7 @@ def _prefixed(tables: dict, table: str, filt: dict, columns=None) -> DataFrame:
         df = src if columns is None else src.select(*[c for c in src.columns if c in set(columns)])
     for pred in filt.get(table, []):
         df = df.filter(pred)
-    return df.select(*[F.col(c).alias(f"{table}__{c}") for c in df.columns])
+    return df.select(*[(month_of(F.col(c)) if (table, c) in months else F.col(c)).alias(f"{table}__{c}") for c in df.columns])
 
 
 def _needed(model, table: str, wanted, dims, rels, filt_cols) -> list:
@@ -201,7 +208,7 @@ def _needed(model, table: str, wanted, dims, rels, filt_cols) -> list:
     return list(dict.fromkeys(cols))
 
 
-def _fact_result(tables, model, fact, wanted, dims, filt, filt_cols) -> DataFrame:
+def _fact_result(tables, model, fact, wanted, dims, filt, filt_cols, months) -> DataFrame:
     paths = _reachable(model, fact)
     for t, c in dims:
         if t not in paths:
@@ -213,7 +220,7 @@ def _fact_result(tables, model, fact, wanted, dims, filt, filt_cols) -> DataFram
                 rels.append(rel)
     rels += [Relationship(fact, r.column, r.parent) for r in model.parents(fact)
              if r.parent in filt and all(x.parent != r.parent for x in rels)]
-    df = _prefixed(tables, fact, filt, _needed(model, fact, wanted, dims, rels, filt_cols))
+    df = _prefixed(tables, fact, filt, _needed(model, fact, wanted, dims, rels, filt_cols), months)
     local_dims = [f"{t}__{c}" for t, c in dims if t == fact]
     keys = [f"{r.child}__{r.column}" for r in rels if r.child == fact]
     pre = all(agg in DECOMPOSABLE for _, _, agg in wanted) and rels
@@ -227,7 +234,7 @@ def _fact_result(tables, model, fact, wanted, dims, filt, filt_cols) -> DataFram
                 parts.append(AGGREGATES[agg](col).alias(f"_{name}"))
         df = df.groupBy(*dict.fromkeys(local_dims + keys)).agg(*parts)
     for rel in rels:
-        parent = _prefixed(tables, rel.parent, filt, _needed(model, rel.parent, [], dims, rels, filt_cols))
+        parent = _prefixed(tables, rel.parent, filt, _needed(model, rel.parent, [], dims, rels, filt_cols), months)
         pkey = f"{rel.parent}__{model.tables[rel.parent].key}"
         df = df.join(parent, df[f"{rel.child}__{rel.column}"] == parent[pkey],
                      "inner" if rel.parent in filt else "left")

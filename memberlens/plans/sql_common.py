@@ -1,19 +1,20 @@
 """Shared fragments of the reference SQL used to test the jobs (DuckDB dialect)."""
 
-# Receipt lines with re-sent and repeated copies removed: the earliest load wins.
-TIE_BREAK_ORDER = (
+LINE_VALUES = (
     "receipt_id", "customer_id", "transaction_date", "transaction_time", "channel_type", "partner_name",
     "store_id", "store_name", "product_category", "product_name", "quantity", "unit_price", "total_amount",
     "points_earned", "points_used", "payment_method")
 
 
 def current_lines_cte(columns=None) -> str:
-    """Current lines, copies loaded together settled by ``columns`` (all columns when None)."""
-    ties = "".join(f", {c} NULLS LAST" for c in TIE_BREAK_ORDER if columns is None or c in columns)
+    """Receipt lines with re-sent and repeated copies removed: the earliest load wins, column by column."""
+    values = ", ".join(f"min({c}) AS {c}" for c in LINE_VALUES if columns is None or c in columns)
     return f"""current_lines AS (
-  SELECT * FROM pos_lines
-  QUALIFY row_number() OVER (PARTITION BY transaction_id
-                             ORDER BY loaded_at NULLS LAST, source_file NULLS LAST{ties}) = 1
+  SELECT transaction_id{", " + values if values else ""}, source_file, loaded_at
+  FROM (SELECT * FROM pos_lines
+        QUALIFY rank() OVER (PARTITION BY transaction_id
+                             ORDER BY loaded_at NULLS LAST, source_file NULLS LAST) = 1)
+  GROUP BY transaction_id, loaded_at, source_file
 )"""
 
 

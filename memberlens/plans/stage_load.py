@@ -2,9 +2,9 @@
 
 The incremental load keeps a small log of processed stagings (one row per
 ``(file_path, staged_at)``) in a state folder.  Everything is appended, never
-replaced: typed rows and rejects go into partitions named after their staging
-and the attempt that wrote them, and the log row -- written only after the
-data -- commits that attempt.  Readers keep committed attempts only, so a load
+replaced: typed rows and rejects go into a partition named after the attempt
+that wrote them, and the log rows -- written only after the data -- commit that
+attempt.  Readers keep committed attempts only, so a load
 stopped at any point and started again neither loses nor doubles a staging.
 """
 
@@ -21,11 +21,9 @@ from memberlens.operators.quality import table_row_counts
 from memberlens.sources.staging import ROUTES, parse_lines, route, staged_table_lines
 from memberlens.sources.tables import replace_table
 from memberlens.schemas import TABLE_FIELDS, struct_type
-from memberlens.session import checkpoint_dir, parquet_exists, write_mode
+from memberlens.session import checkpoint_dir, parquet_exists
 
 TABLES = tuple(name for name, _ in ROUTES)
-LOG_COLUMNS = ["file_path", "staged_at", "table_name", "status", "rows_loaded", "rows_rejected",
-               "line_count", "fp_a", "fp_b"]
 
 
 def setup_tables(spark: SparkSession, landing: DataFrame, out_dir: str) -> DataFrame:
@@ -43,8 +41,7 @@ def setup_tables(spark: SparkSession, landing: DataFrame, out_dir: str) -> DataF
                                        TABLE_FIELDS[table])
         rejects.append(parsed.filter(F.col("reason").isNotNull())
                        .select("file_path", "line_no", F.lit(table).alias("table_name"), "reason", "line"))
-    quarantine = os.path.join(out_dir, "quarantine")
-    reduce(DataFrame.unionByName, rejects).write.mode(write_mode(quarantine)).parquet(quarantine)
+    reduce(DataFrame.unionByName, rejects).write.mode("append").parquet(os.path.join(out_dir, "quarantine"))
     return table_row_counts(written)
 
 
@@ -72,108 +69,95 @@ def _read_log(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 
 def _staging_key():
-    return F.sha2(F.concat_ws("|", F.col("file_path"), F.col("staged_at").cast("string")), 256).substr(1, 24)
+    return F.sha2(F.concat_ws("|", F.col("file_path"), F.col("staged_at").cast("string")), 256)
 
 
-def process_stagings(spark: SparkSession, lines: DataFrame, state_dir: str, limit: int | None = None) -> DataFrame:
-    """Load the stagings found in ``lines`` that the log has not seen, in ``staged_at`` order.
+def process_stagings(spark: SparkSession, lines: DataFrame, state_dir: str, part: str | None = None) -> None:
+    """Load the lines of ``lines`` that were not loaded before.
 
-    A staging is skipped when an earlier staging of the same path (already
-    logged or in this batch) had exactly the same lines.  ``limit`` processes
-    only the first stagings, as a stop after that many would.  Returns the
-    log rows written by this call.
+    Without ``part``, ``lines`` holds whole stagings, and those in the log are passed
+    over.  A stream gives each of its batches a name of its own as ``part``: a batch
+    may hold any lines of any staging, and is passed over if its name is in the log.
+    Whether a staging repeats an earlier one is decided when the tables are read
+    (:func:`stagings`), as only then all its lines are known.
     """
     log = _read_log(spark, state_dir)
-    fps = staging_fingerprints(lines)
-    if log is not None:
-        fps = fps.join(log.select("file_path", "staged_at"), ["file_path", "staged_at"], "left_anti")
-    if limit is not None:
-        fps = fps.orderBy("staged_at", "file_path").limit(int(limit))
-    known = fps.select("file_path", "staged_at", "line_count", "fp_a", "fp_b", F.lit(False).alias("_logged"))
-    if log is not None:
-        known = known.unionByName(log.filter(F.col("status") == "loaded")
-                                  .select("file_path", "staged_at", "line_count", "fp_a", "fp_b",
-                                          F.lit(True).alias("_logged")))
-    same = Window.partitionBy("file_path", "line_count", "fp_a", "fp_b")
-    decided = (known.withColumn("_first", F.min("staged_at").over(same))
-               .filter(~F.col("_logged"))
-               .select("file_path", "staged_at",
-                       F.when(F.col("staged_at") > F.col("_first"), F.lit("skipped"))
-                       .otherwise(F.lit("loaded")).alias("status")))
+    found = staging_fingerprints(lines)
+    if log is not None and part is None:
+        found = found.join(log.select("file_path", "staged_at"), ["file_path", "staged_at"], "left_anti")
+    elif log is not None and not log.where(F.col("part") == part).isEmpty():
+        return
     checkpoint_dir(spark)
-    attempt = uuid.uuid4().hex[:16]
-    batch = fps.join(decided, ["file_path", "staged_at"]).checkpoint(eager=True)
-    to_load = batch.filter(F.col("status") == "loaded").select("file_path", "staged_at", "table_name")
+    attempt = uuid.uuid4().hex
+    batch = found.checkpoint(eager=True)
+    if batch.isEmpty():
+        return
     counts = []
     for table in TABLES:
-        mine = lines.join(to_load.filter(F.col("table_name") == table).drop("table_name"),
-                          ["file_path", "staged_at"], "left_semi")
+        mine = lines.join(batch.filter(F.col("table_name") == table), ["file_path", "staged_at"], "left_semi")
         parsed = (parse_lines(mine, table).withColumn("staging", _staging_key())
                   .withColumn("attempt", F.lit(attempt)).checkpoint(eager=True))
         cols = [f.name for f in TABLE_FIELDS[table]]
-        tpath = os.path.join(state_dir, "tables", table)
-        qpath = os.path.join(state_dir, "quarantine", table)
-        (parsed.filter(F.col("reason").isNull()).select(*cols, "file_path", "staged_at", "staging", "attempt")
-         .write.mode("append").partitionBy("staging", "attempt").parquet(tpath))
+        (parsed.filter(F.col("reason").isNull()).select(*cols, "staging", "attempt")
+         .write.mode("append").partitionBy("attempt").parquet(os.path.join(state_dir, "tables", table)))
         (parsed.filter(F.col("reason").isNotNull())
          .select("file_path", "staged_at", "line_no", "reason", "line", "staging", "attempt")
-         .write.mode("append").partitionBy("staging", "attempt").parquet(qpath))
+         .write.mode("append").partitionBy("attempt").parquet(os.path.join(state_dir, "quarantine", table)))
         counts.append(parsed.groupBy("file_path", "staged_at")
                       .agg(F.count_if(F.col("reason").isNull()).alias("rows_loaded"),
                            F.count_if(F.col("reason").isNotNull()).alias("rows_rejected")))
     per = reduce(DataFrame.unionByName, counts)
-    entries = (batch.join(per, ["file_path", "staged_at"], "left")
-               .select("file_path", "staged_at", "table_name", "status",
-                       F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
-                       F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected"),
-                       "line_count", "fp_a", "fp_b", _staging_key().alias("staging"),
-                       F.lit(attempt).alias("attempt")))
-    entries.write.mode("append").parquet(os.path.join(state_dir, "log"))
-    return entries
+    (batch.join(per, ["file_path", "staged_at"], "left")
+     .select("file_path", "staged_at", "table_name", F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
+             F.coalesce("rows_rejected", F.lit(0)).alias("rows_rejected"), "line_count", "fp_a", "fp_b",
+             _staging_key().alias("staging"), F.lit(attempt).alias("attempt"), F.lit(part).cast("string").alias("part"))
+     .write.mode("append").parquet(os.path.join(state_dir, "log")))
 
 
-def load_log(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Every processed staging: path, time, status and row counts."""
+LOG_SCHEMA = ("file_path string, staged_at timestamp, table_name string, rows_loaded bigint, rows_rejected bigint, "
+              "line_count bigint, fp_a bigint, fp_b bigint, staging string, attempt string, part string")
+
+
+def stagings(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every staging seen so far with its status and row counts.
+
+    The lines of a staging may have come in several parts, whose counts and content
+    sums add up.  It is skipped if an earlier staging of its path had the same lines.
+    """
     log = _read_log(spark, state_dir)
     if log is None:
-        return spark.createDataFrame([], "file_path string, staged_at timestamp, status string, "
-                                         "rows_loaded bigint, rows_rejected bigint")
-    return log.select("file_path", "staged_at", "status", "rows_loaded", "rows_rejected")
+        log = spark.createDataFrame([], LOG_SCHEMA)
+    whole = (log.groupBy("file_path", "staged_at", "table_name", "staging")
+             .agg(*[F.sum(c).cast("long").alias(c) for c in ("rows_loaded", "rows_rejected", "line_count", "fp_a", "fp_b")]))
+    same = Window.partitionBy("file_path", "line_count", "fp_a", "fp_b")
+    repeated = F.col("staged_at") > F.min("staged_at").over(same)
+    marked = whole.withColumn("status", F.when(repeated, "skipped").otherwise("loaded"))
+    return marked.select("file_path", "staged_at", "table_name", "staging", "status", *[
+        F.when(F.col("status") == "loaded", F.col(c)).otherwise(0).cast("long").alias(c) for c in ("rows_loaded", "rows_rejected")])
 
 
-def _committed(spark: SparkSession, state_dir: str, path: str) -> DataFrame:
-    """Rows of ``path`` written by attempts the log committed."""
-    log = _read_log(spark, state_dir).select("staging", "attempt")
-    return spark.read.parquet(path).join(F.broadcast(log), ["staging", "attempt"], "left_semi")
+def load_log(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Every processed staging: path, time, status and row counts."""
+    return stagings(spark, state_dir).select("file_path", "staged_at", "status", "rows_loaded", "rows_rejected")
 
 
 def loaded_table(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
-    """The typed rows loaded so far for ``table`` (committed attempts only).
-
-    The log has one row per staging, so the broadcast is bounded by the number
-    of stagings.
-    """
-    if _read_log(spark, state_dir) is None:
+    """The typed rows loaded so far for ``table``: those of logged attempts and of stagings that repeat no earlier one."""
+    log = _read_log(spark, state_dir)
+    if log is None:
         return spark.createDataFrame([], struct_type(TABLE_FIELDS[table]))
-    return _committed(spark, state_dir, os.path.join(state_dir, "tables", table)).select(
-        *[f.name for f in TABLE_FIELDS[table]])
-
-
-def quarantined_lines(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
-    """Rejected lines of ``table`` with their reason (committed attempts only)."""
-    return _committed(spark, state_dir, os.path.join(state_dir, "quarantine", table)).select(
-        "file_path", "staged_at", "line_no", "reason", "line")
+    loaded = stagings(spark, state_dir).where("status = 'loaded'").select("staging")
+    return (spark.read.parquet(os.path.join(state_dir, "tables", table))
+            .join(log.select("attempt").distinct(), "attempt", "left_semi")
+            .join(loaded, "staging", "left_semi")
+            .select(*[f.name for f in TABLE_FIELDS[table]]))
 
 
 def load_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     """Rows loaded and rejected per table over all loaded stagings (all three tables listed)."""
-    log = _read_log(spark, state_dir)
     names = spark.createDataFrame([(t,) for t in TABLES], "table_name string")
-    if log is None:
-        return names.select("table_name", F.lit(0).cast("long").alias("rows_loaded"),
-                            F.lit(0).cast("long").alias("rows_rejected"))
-    sums = log.groupBy("table_name").agg(F.sum("rows_loaded").alias("rows_loaded"),
-                                         F.sum("rows_rejected").alias("rows_rejected"))
+    sums = stagings(spark, state_dir).groupBy("table_name").agg(
+        F.sum("rows_loaded").alias("rows_loaded"), F.sum("rows_rejected").alias("rows_rejected"))
     return names.join(sums, "table_name", "left").select(
         "table_name", F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"),
         F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected"))

@@ -6,7 +6,6 @@ Cluster settings always win: these helpers only fill in values that are unset.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,9 +40,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     The setting is read from the session; when only the SQL conf carries it the
-    SparkContext is pointed at it.  A cluster session without one raises a
-    ``RuntimeError`` (lineage cannot be cut safely); a ``local`` session gets a
-    fresh folder of its own.
+    SparkContext is pointed at it.  Where it is unset, a folder in the warehouse is used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,11 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not named:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-        # A single-machine session has no shared storage to name: use a fresh private folder.
-        named = tempfile.mkdtemp(prefix="memberlens-checkpoints-")
+        # Unset: use the warehouse, which is shared wherever tables are.
+        named = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
     sc.setCheckpointDir(named)
     return sc.getCheckpointDir() or named
 

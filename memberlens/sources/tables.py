@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 LOYALTY_TABLES = (
     "members", "pos_lines", "point_ledger", "line_returns", "partners", "campaigns",
-    "landing_lines",
+    "landing_lines", "members_history",
 )
 
 
@@ -64,13 +64,26 @@ def conform(df: DataFrame, fields) -> DataFrame:
     return df.select(*cols)
 
 
+def newest_version(spark: SparkSession, path: str) -> int:
+    """The number of the newest version of the table at ``path``; 0 if there is none."""
+    from memberlens.session import parquet_exists
+
+    if not parquet_exists(spark, path):
+        return 0
+    return spark.read.parquet(path).select("version").agg({"version": "max"}).first()[0] or 0
+
+
+def read_newest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table written by :func:`replace_table`."""
+    return spark.read.parquet(os.path.join(path, f"version={newest_version(spark, path)}"))
+
+
 def replace_table(df: DataFrame, path: str, fields) -> DataFrame:
-    """Write ``df`` (conformed to ``fields``) as the typed table at ``path`` and return it as stored.
+    """Write ``df`` (conformed to ``fields``) as the new version of the typed table at ``path`` and return it as stored.
 
-    Inside this run's output folders an existing table is replaced; anywhere
-    else the path must be new, so no caller data is ever removed.
+    Readers take the newest version (:func:`read_newest`); older ones stay as they are, so nothing is deleted.
     """
-    from memberlens.session import write_mode
-
-    conform(df, fields).write.mode(write_mode(path)).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    target = os.path.join(path, f"version={newest_version(spark, path) + 1}")
+    conform(df, fields).write.parquet(target)
+    return spark.read.parquet(target)

@@ -1,8 +1,8 @@
 """Streaming receipt lines: first arrival per line, daily channel sales and ledger posting.
 
 The backbone is one stateful aggregation keyed by ``transaction_id`` that
-keeps the line's current copy (earliest load, then smallest source file, then
-non-null values) with ``min_by``.  It is exact whatever the arrival order or
+keeps the line's current copy (earliest load, then smallest source file; where
+such rows differ, each column's smallest non-null value).  It is exact whatever the arrival order or
 micro-batch size, and its state holds one row per line in the checkpoint.  In
 update mode every micro-batch hands the current copy of each line it touched
 to ``foreachBatch`` sinks.  Logs are append-only (a batch replayed after a
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.operators.dedup import TIE_BREAK_COLUMNS, current_lines
+from memberlens.operators.dedup import current_lines
 from memberlens.plans.ledger import line_events, post_balances
 from memberlens.schemas import LINE_COLUMNS
 from memberlens.session import checkpoint_dir, parquet_exists
@@ -30,11 +30,14 @@ def member_bucket(col: str = "customer_id", buckets: int = 64):
 
 def current_line_updates(stream: DataFrame) -> DataFrame:
     """Per line touched by a micro-batch, its current copy over everything seen so far."""
-    precedence = F.struct(F.col("loaded_at"), F.col("source_file"),
-                          *[F.struct(F.col(c).isNull(), F.col(c)).alias(c) for c in TIE_BREAK_COLUMNS])
+    def settled(column: str):
+        # Of the earliest rows, the smallest non-null value, as in current_lines().
+        first = F.min(F.struct("loaded_at", "source_file", F.col(column).isNull(), F.col(column).alias("value")))
+        return first["value"].alias(column)
+
     return (stream.groupBy("transaction_id")
-            .agg(F.min_by(F.struct(*LINE_COLUMNS), precedence).alias("_row"))
-            .select("_row.*"))
+            .agg(*[settled(c) for c in LINE_COLUMNS if c != "transaction_id"])
+            .select(*LINE_COLUMNS))
 
 
 def _write_batch(df: DataFrame, base: str, batch_id: int, partition_by=None) -> None:

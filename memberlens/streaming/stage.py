@@ -1,4 +1,4 @@
-"""Loading staged files continuously: each micro-batch holds whole stagings and is loaded like a batch run."""
+"""Loading staged files continuously: a micro-batch may hold any lines of any staging."""
 
 from __future__ import annotations
 
@@ -10,12 +10,12 @@ from memberlens.plans.stage_load import process_stagings
 def stage_sink(state_dir: str):
     """Load the stagings of each micro-batch into the typed tables, skipping identical re-stagings.
 
-    The load log in ``state_dir`` makes a replayed batch a no-op for the
-    stagings it already logged.
+    Each batch is logged under its number, so a replayed one is a no-op, and lines of
+    a staging that arrive in several batches add up.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.persist()
-        process_stagings(batch.sparkSession, lines, state_dir)
+        process_stagings(batch.sparkSession, lines, state_dir, part=f"batch-{batch_id}")
         lines.unpersist()
     return handle
 

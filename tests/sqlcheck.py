@@ -6,7 +6,7 @@ import datetime as _dt
 import math
 import os
 
-TABLES = ("members", "pos_lines", "point_ledger", "line_returns", "partners", "campaigns", "landing_lines")
+TABLES = ("members", "pos_lines", "point_ledger", "line_returns", "partners", "campaigns", "landing_lines", "members_history")
 
 
 def duckdb_rows(folder: str, sql: str):

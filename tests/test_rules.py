@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from helpers import D, lines_df, members_df
 from memberlens.plans import ledger, metrics
 
@@ -65,3 +66,34 @@ def test_return_and_correction_reversals(spark):
     assert got == {"T9": (-9, D("2024-01-04"), "point reversal for return"),
                    "T8": (-4, D("2024-01-10"), "point adjustment for amount correction"),
                    "T1": (-1, D("2024-01-02"), "point adjustment for amount correction")}
+
+
+def test_a_differing_copy_settles_column_by_column(spark):
+    from memberlens.operators.dedup import current_lines
+
+    # Two copies of one line loaded together, each lacking a value; and a later one.
+    lines = lines_df(spark, [
+        {"transaction_id": "T1", "loaded_at": _day(1), "total_amount": None, "partner_name": "B"},
+        {"transaction_id": "T1", "loaded_at": _day(1), "total_amount": 300, "partner_name": None},
+        {"transaction_id": "T1", "loaded_at": _day(2), "total_amount": 100, "partner_name": "A"}])
+    for columns in (["total_amount"], ["partner_name", "total_amount"], None):
+        assert current_lines(lines, columns).first()["total_amount"] == 300
+
+
+def _day(number):
+    import datetime
+    return datetime.datetime(2024, 1, number)
+
+
+@pytest.mark.parametrize(("reports", "points"), [
+    ([("return", None, None, 1), ("return", 3, None, 2)], None),
+    ([("correction", 3, None, 1), ("correction", 3, 4, 1)], -4),
+    ([("Return", 1, None, 2), ("correction", 1, 4, 1)], -4)])
+def test_the_earliest_report_decides(spark, reports, points):
+    from memberlens.plans.ledger import return_adjustments
+
+    lines = lines_df(spark, [{"transaction_id": "T1", "customer_id": "C", "channel_type": "store", "points_earned": 9,
+                              "transaction_date": _day(1).date()}])
+    returns = spark.createDataFrame([("T1", k, lag, c, _day(d)) for k, lag, c, d in reports],
+                                    "transaction_id string, kind string, lag_days int, correction_points bigint, reported_at timestamp")
+    assert [r.points for r in return_adjustments(returns, lines).collect()] == ([] if points is None else [points])

@@ -152,9 +152,28 @@ def test_funnel_never_rises_and_ends_at_the_segment(spark, small_dir):
     assert left[-1] == segments.segment_intersect(t.members, t.pos_lines, t.point_ledger).count()
 
 
-def test_supplied_sql_must_be_one_query(spark):
+@pytest.mark.parametrize("sql", [
+    "SELECT 1; DROP TABLE members", "DROP TABLE members",
+    "WITH q AS (SELECT 1 AS a) INSERT OVERWRITE DIRECTORY '{}' USING parquet SELECT * FROM q",
+    "FROM (SELECT 1 AS a) INSERT OVERWRITE DIRECTORY '{}' USING parquet SELECT a"])
+def test_supplied_sql_must_be_one_query(spark, scratch_dir, sql):
+    import os
+
+    target = os.path.join(scratch_dir, "written")
     with pytest.raises(ValueError):
-        segments.check_single_query("SELECT 1; DROP TABLE members")
-    with pytest.raises(ValueError):
-        segments.check_single_query("DROP TABLE members")
-    assert segments.check_single_query("SELECT ';' AS x;") == "SELECT ';' AS x"
+        segments.single_query(spark, sql.format(target))
+    assert not os.path.exists(target)
+
+
+def test_supplied_sql_runs_as_written(spark):
+    assert segments.single_query(spark, "SELECT 'a--b;' AS x -- a remark").first()[0] == "a--b;"
+    assert segments.single_query(spark, "SELECT 1 AS x;").first()[0] == 1
+
+
+def test_filters_reach_the_scan(spark, small_dir):
+    from memberlens import jobs
+
+    for job in (jobs.segment_keys, jobs.segment_intersect):
+        plan = job(spark, small_dir)._jdf.queryExecution().toString()
+        assert any("PushedFilters: [" in line and "PushedFilters: []" not in line and ("In(" in line or "GreaterThan" in line or "EqualTo" in line)
+                   for line in plan.splitlines()), job.__name__

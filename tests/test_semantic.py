@@ -16,11 +16,17 @@ def _tables(spark, folder):
 
 def test_monthly_sales_from_the_model(spark, small_dir):
     t, tables = _tables(spark, small_dir)
-    # Month is derived by the caller from the declared date dimension.
-    got = semantic.metric_query(tables, ["pos_lines.transaction_date"], [("sales", "pos_lines.total_amount", "sum")])
-    by_month = (got.groupBy(F.trunc("transaction_date", "MM").alias("month")).agg(F.sum("sales").alias("sales")))
+    got = semantic.metric_query(tables, ["pos_lines.transaction_date@month"], [("sales", "pos_lines.total_amount", "sum")])
     want = metrics.monthly_sales(t.pos_lines)
-    assert {r.month: r.sales for r in by_month.collect()} == {r.month: r.sales for r in want.collect()}
+    assert {r.transaction_date: r.sales for r in got.collect()} == {r.month: r.sales for r in want.collect()}
+
+
+def test_a_filter_that_cannot_apply_is_an_error(spark, small_dir):
+    _, tables = _tables(spark, small_dir)
+    for column in ("pos_lines.channel_type", "nowhere.channel_type"):
+        with pytest.raises(ValueError):
+            semantic.metric_query(tables, ["members.membership_rank"], [("points", "members.total_points", "sum")],
+                                  [(column, lambda c: c == "store")])
 
 
 def test_member_facts_are_not_repeated_per_line(spark, small_dir):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from memberlens.plans import stage_load
@@ -80,11 +82,14 @@ def test_restart_after_any_staging_gives_the_same_load(spark, scratch_dir, small
     one = os.path.join(scratch_dir, "one")
     stage_load.process_stagings(spark, landing, one)
     two = os.path.join(scratch_dir, "two")
-    stage_load.process_stagings(spark, landing, two, limit=2)
-    stage_load.process_stagings(spark, landing, two, limit=3)
+    # Stopped after two stagings, then after three more.
+    order = [r[0] for r in landing.select("staged_at").distinct().orderBy("staged_at").collect()]
+    for last in (order[1], order[4]):
+        stage_load.process_stagings(spark, landing.where(landing.staged_at <= last), two)
+    stage_load.process_stagings(spark, landing, two)
+    before = stage_load.load_log(spark, two).count()
     stage_load.process_stagings(spark, landing, two)
-    again = stage_load.process_stagings(spark, landing, two)
-    assert again.count() == 0
+    assert stage_load.load_log(spark, two).count() == before
 
     def log(d):
         return sorted(tuple(r) for r in stage_load.load_log(spark, d).collect())
@@ -153,3 +158,38 @@ def test_clean_line_upsert_is_idempotent_and_keeps_old_versions(spark, scratch_d
     assert once.exceptAll(want).count() == 0 and want.exceptAll(once).count() == 0
     assert twice.exceptAll(once).count() == 0 and once.count() == twice.count()
     assert sorted(d for d in os.listdir(path) if d.startswith("version=")) == ["version=1", "version=2", "version=3"]
+
+
+def test_a_table_is_replaced_by_its_next_version(spark, scratch_dir):
+    from memberlens.schemas import LINE_FIELDS
+    from memberlens.sources.tables import read_newest, replace_table
+
+    path = os.path.join(scratch_dir, "t")
+    for key in ("T1", "T2"):
+        replace_table(spark.createDataFrame([(key,)], "transaction_id string"), path, LINE_FIELDS)
+    assert [r.transaction_id for r in read_newest(spark, path).collect()] == ["T2"]
+
+
+@pytest.mark.parametrize("files", [1, 3, 8])
+def test_streamed_stagings_add_up_however_they_are_cut(spark, scratch_dir, small_dir, files):
+    from memberlens.sources.tables import read_table
+    from memberlens.streaming.stage import start_stage_stream
+
+    landing = read_table(spark, small_dir, "landing_lines")
+    source, state = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "state")
+    landing.repartition(files).write.parquet(source)
+    stream = spark.readStream.schema(landing.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    start_stage_stream(stream, os.path.join(scratch_dir, "checkpoint"), state).awaitTermination()
+    whole = os.path.join(scratch_dir, "whole")
+    stage_load.process_stagings(spark, landing, whole)
+    assert sorted(stage_load.load_totals(spark, state).collect()) == sorted(stage_load.load_totals(spark, whole).collect())
+    assert sorted(map(tuple, stage_load.load_log(spark, state).collect())) == sorted(map(tuple, stage_load.load_log(spark, whole).collect()))
+
+
+def test_a_very_long_quoted_field_is_rejected_by_length(spark):
+    from memberlens.schemas import MEMBER_FIELDS
+
+    row = 'M1,"{}",female,40,1986-01-02,P,C,2020-01-01,10,gold,o,i,e@example.org,0,web,2024-01-01,active,1,0'
+    lines = spark.createDataFrame([("f", 2, None, row.format("x" * 100_000)), ("f", 3, None, row.format("Made Up"))],
+                                  "file_path string, line_no bigint, staged_at timestamp, line string")
+    assert [r.reason for r in staging.parse_data_lines(lines, MEMBER_FIELDS).orderBy("line_no").collect()] == ["length", None]
