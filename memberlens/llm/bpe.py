@@ -13,15 +13,15 @@ from __future__ import annotations
 import base64
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
 
 from memberlens.llm.workers import share
 
@@ -30,8 +30,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A blank before a visible character, and any other blank.
 BLANK_BEFORE_VISIBLE = re.compile(r" (?=\S)")
 LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
-REMEMBERED_PARTS = 500_000
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_PARTS = 200_000
+ROWS_AT_ONCE = 500
+REMEMBERED_PAIRS = 200_000
 NEVER = 1 << 60
 
 
@@ -184,27 +185,53 @@ def _tokens(data: bytes) -> list[bytes]:
     return table
 
 
-def encode(documents: DataFrame, rank_file: bytes) -> DataFrame:
-    """``documents`` with a column token_ids (array of int) for the whole text; null counts as empty."""
-    shared = share(documents, rank_file)
+def _with_columns(frame: DataFrame, rank_file: bytes, source: str, added: StructType,
+                  work: Callable[[bytes, list], list[pa.Array]]) -> DataFrame:
+    """``frame`` with the columns ``added``, which ``work`` makes from those of ``source``, a few hundred rows at a time."""
+    shared = share(frame, rank_file)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                made = work(shared.value, part.column(source).to_pylist())
+                yield pa.RecordBatch.from_arrays([*part.columns, *made], [*part.schema.names, *added.names])
+
+    return frame.mapInArrow(run, StructType([*frame.schema.fields, *added.fields]))
+
+
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.empty(0, np.int32)])))
+
 
-    @F.pandas_udf("array<int>")
-    def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(shared.value)
-        for texts in batches:
-            yield pd.Series([encoder.encode(t) for t in texts], dtype=object)
+def _encode(ranks: bytes, texts: list[str | None]) -> list[np.ndarray]:
+    encoder = _encoder(ranks)
+    return [encoder.encode(text or "") for text in texts]
 
-    return documents.withColumn("token_ids", token_ids(F.coalesce("text", F.lit(""))))
+
+def _decode(ranks: bytes, rows: Iterable[Iterable[int] | None]) -> pa.Array:
+    token = _tokens(ranks).__getitem__
+    return pa.array([b"".join(map(token, ids)) if ids is not None else b"" for ids in rows], pa.binary())
+
+
+def encode(documents: DataFrame, rank_file: bytes) -> DataFrame:
+    """``documents`` with a column token_ids (array of int) for the whole text; null counts as empty."""
+    return _with_columns(documents, rank_file, "text", StructType().add("token_ids", ArrayType(IntegerType())),
+                         lambda ranks, texts: [_lists(_encode(ranks, texts))])
 
 
 def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """``encoded`` with a column decoded (binary): the bytes that its token_ids stand for; null IDs give no bytes."""
-    shared = share(encoded, rank_file)
+    return _with_columns(encoded, rank_file, "token_ids", StructType().add("decoded", BinaryType()),
+                         lambda ranks, rows: [_decode(ranks, rows)])
+
 
-    @F.pandas_udf("binary")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = _tokens(shared.value).__getitem__
-        for rows in batches:
-            yield pd.Series([b"".join(map(token, ids.tolist())) if ids is not None else b"" for ids in rows], dtype=object)
+def round_trip(documents: DataFrame, rank_file: bytes) -> DataFrame:
+    """``documents`` with token_ids and, decoded from these in the same pass, decoded."""
+    def both(ranks: bytes, texts: list[str | None]) -> list[pa.Array]:
+        ids = _encode(ranks, texts)
+        return [_lists(ids), _decode(ranks, (row.tolist() for row in ids))]
 
-    return encoded.withColumn("decoded", decoded("token_ids"))
+    return _with_columns(documents, rank_file, "text",
+                         StructType().add("token_ids", ArrayType(IntegerType())).add("decoded", BinaryType()), both)

@@ -69,7 +69,7 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
 def tokenize(documents: DataFrame) -> DataFrame:
     """doc_id, token_ids and decoded, by the rank file in the folder that TOKENIZER_DIR names."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return bpe.decode(bpe.encode(documents, ranks).select("doc_id", "token_ids"), ranks)
+    return bpe.round_trip(documents.select("doc_id", "text"), ranks).drop("text")
 
 
 def token_digests(tokenized: DataFrame) -> DataFrame:

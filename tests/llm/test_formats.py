@@ -31,6 +31,7 @@ def test_tokens_equal_the_merges(spark, rank_file):
     texts += ["".join(rng.choice("aab  \n\té漢🙂'st=-1x.") for _ in range(rng.randrange(150))) for _ in range(300)]
     docs = spark.createDataFrame(list(enumerate(texts)) + [(None, None)], "doc_id long, text string")
     rows = bpe.decode(bpe.encode(docs, rank_file), rank_file).collect()
+    assert sorted(map(str, rows)) == sorted(map(str, bpe.round_trip(docs, rank_file).collect()))
     assert len(rows) == len(texts) + 1
     for row in rows:
         assert row["token_ids"] == reference.encode_ordinary(row["text"] or "")
