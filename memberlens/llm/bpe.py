@@ -30,9 +30,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A blank before a visible character, and any other blank.
 BLANK_BEFORE_VISIBLE = re.compile(r" (?=\S)")
 LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
-REMEMBERED_PARTS = 200_000
+REMEMBERED_PARTS = 400_000
 ROWS_AT_ONCE = 500
-REMEMBERED_PAIRS = 200_000
+REMEMBERED_PAIRS = 400_000
 NEVER = 1 << 60
 
 
