@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberlens.operators.components import components
@@ -117,10 +117,12 @@ def classes(documents: DataFrame) -> DataFrame:
     words have one shingle of all their words.  Texts without words are
     compared as they are, so all empty and null texts form one class.
 
-    In buckets of more than SMALL_BUCKET texts, the text that shares most bands
-    with others is compared with all members first.  What it leaves unlinked is
-    then compared too, but for pairs that its similarities rule out: distances
-    obey the triangle inequality.
+    Each text is first compared with one other, the one of its buckets that shares
+    most bands with others; that settles large groups of copies at one pair a
+    text.  Only buckets that still hold several classes are then searched further:
+    small ones pair by pair across the classes, others by way of their leading text
+    and all pairs that the similarities to it don't rule out, as distances obey the
+    triangle inequality.
     """
     spark = documents.sparkSession
     folder = output_dir(spark, "near-duplicates")
@@ -135,33 +137,36 @@ def classes(documents: DataFrame) -> DataFrame:
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(banded.join(shared, "band"), "members")
 
-    small = members.where(F.col("size") <= SMALL_BUCKET)
-    pairs = (small.select("band", F.col("digest").alias("a")).join(small.select("band", F.col("digest").alias("b")), "band")
-             .where("a < b").select("a", "b"))
-    large = members.where(F.col("size") > SMALL_BUCKET)
-    drawn = members.groupBy("digest").agg(F.sum("size").alias("popularity"))
-    leaders = (large.join(drawn, "digest").groupBy("band")
-               .agg(F.max(F.struct("popularity", "digest"))["digest"].alias("leader")))
-    led = large.join(leaders, "band").where("digest != leader")
-    pairs = pairs.union(led.select(F.least("leader", "digest").alias("a"), F.greatest("leader", "digest").alias("b"))).distinct()
-
     involved = in_bit_set(bit_set(members.select(F.xxhash64("digest").alias("hash")), "hash"))
     sets = stored(all_texts.where(involved(F.xxhash64("digest"))).groupBy("digest").agg(F.min("shingles").alias("shingles")), "sets")
-    compared = stored(_similar(pairs, sets), "compared")
-    links = compared.where(F.col("similarity") >= SIMILARITY)
+
+    def pair(x: str, y: str) -> list[Column]:
+        return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+
+    drawn = members.groupBy("digest").agg(F.sum("size").alias("popularity"))
+    leaders = stored(members.join(drawn, "digest").groupBy("band")
+                     .agg(F.max(F.struct("popularity", "digest")).alias("leader")), "leaders")
+    nearest = (members.join(leaders, "band").groupBy("digest").agg(F.max("leader")["digest"].alias("leader"))
+               .where("digest != leader").select(*pair("digest", "leader")).distinct())
+    links = stored(_similar(nearest, sets).where(F.col("similarity") >= SIMILARITY), "nearest")
     of_text = stored(components(links), "first")
 
-    # Large buckets that still hold several classes: compare across the classes.
+    classed = (members.join(of_text.withColumnRenamed("node", "digest"), "digest", "left")
+               .select("band", "size", "digest", F.coalesce("component", "digest").alias("class")))
+    split = classed.groupBy("band").agg(F.min("class").alias("l"), F.max("class").alias("r")).where("l != r").select("band")
+    undecided = stored(classed.join(split, "band"), "undecided")
+    small, large = undecided.where(F.col("size") <= SMALL_BUCKET), undecided.where(F.col("size") > SMALL_BUCKET)
+    left, right = (small.select("band", F.col("digest").alias(x), F.col("class").alias(f"c{x}")) for x in "ab")
+    led = large.join(leaders.select("band", F.col("leader.digest").alias("leader")), "band").where("digest != leader")
+    pairs = left.join(right, "band").where("ca < cb").select(*pair("a", "b")).union(led.select(*pair("digest", "leader"))).distinct()
+    compared = stored(_similar(pairs, sets), "compared")
+
     to_leader = compared.union(compared.select("b", "a", "similarity")).toDF("leader", "digest", "similarity")
-    placed = (led.join(to_leader, ["leader", "digest"]).join(of_text.withColumnRenamed("node", "digest"), "digest", "left")
-              .select("band", "digest", "similarity", F.coalesce("component", "digest").alias("class")))
-    split = placed.groupBy("band").agg(F.min("class").alias("l"), F.max("class").alias("r")).where("l != r").select("band")
-    open_ = placed.join(split, "band")
-    left, right = (open_.select("band", F.col("digest").alias(x), F.col("similarity").alias(f"s{x}"), F.col("class").alias(f"c{x}"))
+    placed = led.join(to_leader, ["leader", "digest"])
+    left, right = (placed.select("band", F.col("digest").alias(x), F.col("similarity").alias(f"s{x}"), F.col("class").alias(f"c{x}"))
                    for x in "ab")
-    across = (left.join(right, "band").where(f"ca < cb and abs(sa - sb) <= {1 - SIMILARITY + 1e-9}")
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = stored(_similar(across, sets).where(F.col("similarity") >= SIMILARITY), "across")
+    across = left.join(right, "band").where(f"ca < cb and abs(sa - sb) <= {1 - SIMILARITY + 1e-9}").select(*pair("a", "b")).distinct()
+    more = stored(compared.union(_similar(across, sets)).where(F.col("similarity") >= SIMILARITY), "more")
     if not more.isEmpty():
         of_text = stored(components(links.union(more)), "second")
 
