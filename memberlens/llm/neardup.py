@@ -13,7 +13,7 @@ linked if the Jaccard similarity of its shingle sets is high enough.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,8 +31,8 @@ SIMILARITY = 0.8
 # With 24 bands of 6 components a pair of similarity 0.8 shares a band with probability 0.999.
 BANDS, ROWS = 24, 6
 COMPONENTS = BANDS * ROWS
-# In a band's bucket of up to this many texts all pairs are candidates.
-SMALL_BUCKET = 16
+# A shingle of up to this many texts is rare: it names the pairs of its texts one by one.
+RARE = 16
 
 
 def probminhash(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
@@ -109,6 +109,52 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", (common / (F.size("of_a") + F.size("of_b") - common)).alias("similarity")))
 
 
+def _could_link(shared: str, sizes: str) -> str:
+    """Whether texts with ``shared`` common shingles and ``sizes`` in total can be similar enough."""
+    return f"({shared}) * {(1 + SIMILARITY) / SIMILARITY} + 1e-6 >= {sizes}"
+
+
+def _candidates(undecided: DataFrame, sets: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Pairs (a, b) of different classes in ``undecided`` (band, digest, class) that may be similar enough.
+
+    No similar pair of a bucket is missing.  What two texts share is at most their
+    common shingles and the rare ones that both hold.  Pairs with rare shingles in
+    common are found by these; for other pairs the common ones must suffice,
+    which few texts outside a bucket's largest class can meet.
+    """
+    texts = undecided.select("digest", "class").distinct().join(sets, "digest")
+    held = texts.select("digest", F.explode("shingles").alias("shingle"))
+    few = held.groupBy("shingle").agg(F.count("*").alias("texts")).where(F.col("texts") <= RARE)
+    rare = stored(held.join(few, "shingle"), "rare")
+    counts = rare.groupBy("digest").agg(F.count("*").alias("rare"), F.count_if(F.col("texts") == 1).alias("single"))
+    sized = stored(
+        texts.select("digest", "class", F.size("shingles").alias("size")).join(counts, "digest", "left").na.fill(0)
+        .where(f"size - single >= {SIMILARITY} * size - 1e-6")  # the others hold too much that no other text has
+        .select("digest", "class", "size", (F.col("size") - F.col("rare")).alias("common")), "sized")
+
+    text = F.struct("digest", "class", "size", "common")
+    holders = (rare.where("texts > 1").join(sized, "digest").groupBy("shingle").agg(F.sort_array(F.collect_list(text)).alias("texts"))
+               .where(F.size("texts") > 1).groupBy("texts").agg(F.count("*").alias("shingles")))
+    by_rare = (holders.select("texts", "shingles", F.explode("texts").alias("x")).select("x", "shingles", F.explode("texts").alias("y"))
+               .where("x.digest < y.digest and x.class != y.class").groupBy("x", "y").agg(F.sum("shingles").alias("both"))
+               .where(_could_link("both + least(x.common, y.common)", "x.size + y.size"))
+               .select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b")))
+
+    able = undecided.select("band", "digest").join(sized.where(_could_link("common", f"{1 + SIMILARITY} * size")), "digest")
+    buckets = (able.groupBy("band", "class").agg(F.count("*").alias("texts"), F.min("size").alias("least"))
+               .groupBy("band").agg(F.max(F.struct("texts", "class"))["class"].alias("largest"), F.min("least").alias("least")))
+    outside = (able.join(buckets, "band").where("class != largest").where(_could_link("common", "size + least"))
+               .select("band", F.struct("digest", "class", "size", "common").alias("x")))
+    by_common = (outside.join(able.select("band", text.alias("y")), "band")
+                 .where("x.class != y.class").where(_could_link("least(x.common, y.common)", "x.size + y.size"))
+                 .select(*_pair("x.digest", "y.digest")))
+    return by_rare.union(by_common).distinct()
+
+
+def _pair(x: str, y: str) -> list[Column]:
+    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+
+
 def classes(documents: DataFrame) -> DataFrame:
     """Class of near-duplicates of every document: doc_id, key, class_id (smallest doc_id of the class).
 
@@ -119,10 +165,8 @@ def classes(documents: DataFrame) -> DataFrame:
 
     Each text is first compared with one other, the one of its buckets that shares
     most bands with others; that settles large groups of copies at one pair a
-    text.  Only buckets that still hold several classes are then searched further:
-    small ones pair by pair across the classes, others by way of their leading text
-    and all pairs that the similarities to it don't rule out, as distances obey the
-    triangle inequality.
+    text.  Only buckets that still hold several classes are then searched for links
+    between these, by the shingles that their texts share.
     """
     spark = documents.sparkSession
     folder = output_dir(spark, "near-duplicates")
@@ -140,33 +184,18 @@ def classes(documents: DataFrame) -> DataFrame:
     involved = in_bit_set(bit_set(members.select(F.xxhash64("digest").alias("hash")), "hash"))
     sets = stored(all_texts.where(involved(F.xxhash64("digest"))).groupBy("digest").agg(F.min("shingles").alias("shingles")), "sets")
 
-    def pair(x: str, y: str) -> list[Column]:
-        return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-
     drawn = members.groupBy("digest").agg(F.sum("size").alias("popularity"))
-    leaders = stored(members.join(drawn, "digest").groupBy("band")
-                     .agg(F.max(F.struct("popularity", "digest")).alias("leader")), "leaders")
+    leaders = members.join(drawn, "digest").groupBy("band").agg(F.max(F.struct("popularity", "digest")).alias("leader"))
     nearest = (members.join(leaders, "band").groupBy("digest").agg(F.max("leader")["digest"].alias("leader"))
-               .where("digest != leader").select(*pair("digest", "leader")).distinct())
+               .where("digest != leader").select(*_pair("digest", "leader")).distinct())
     links = stored(_similar(nearest, sets).where(F.col("similarity") >= SIMILARITY), "nearest")
     of_text = stored(components(links), "first")
 
     classed = (members.join(of_text.withColumnRenamed("node", "digest"), "digest", "left")
-               .select("band", "size", "digest", F.coalesce("component", "digest").alias("class")))
+               .select("band", "digest", F.coalesce("component", "digest").alias("class")))
     split = classed.groupBy("band").agg(F.min("class").alias("l"), F.max("class").alias("r")).where("l != r").select("band")
     undecided = stored(classed.join(split, "band"), "undecided")
-    small, large = undecided.where(F.col("size") <= SMALL_BUCKET), undecided.where(F.col("size") > SMALL_BUCKET)
-    left, right = (small.select("band", F.col("digest").alias(x), F.col("class").alias(f"c{x}")) for x in "ab")
-    led = large.join(leaders.select("band", F.col("leader.digest").alias("leader")), "band").where("digest != leader")
-    pairs = left.join(right, "band").where("ca < cb").select(*pair("a", "b")).union(led.select(*pair("digest", "leader"))).distinct()
-    compared = stored(_similar(pairs, sets), "compared")
-
-    to_leader = compared.union(compared.select("b", "a", "similarity")).toDF("leader", "digest", "similarity")
-    placed = led.join(to_leader, ["leader", "digest"])
-    left, right = (placed.select("band", F.col("digest").alias(x), F.col("similarity").alias(f"s{x}"), F.col("class").alias(f"c{x}"))
-                   for x in "ab")
-    across = left.join(right, "band").where(f"ca < cb and abs(sa - sb) <= {1 - SIMILARITY + 1e-9}").select(*pair("a", "b")).distinct()
-    more = stored(compared.union(_similar(across, sets)).where(F.col("similarity") >= SIMILARITY), "more")
+    more = stored(_similar(_candidates(undecided, sets, stored), sets).where(F.col("similarity") >= SIMILARITY), "more")
     if not more.isEmpty():
         of_text = stored(components(links.union(more)), "second")
 

@@ -48,7 +48,7 @@ def test_classes_equal_brute_force(spark):
     for base in texts[:20]:
         texts += [edited(rng, base, rng.randrange(1, 9)) for _ in range(3)]
     hot = prose(rng, 120)
-    texts += [edited(rng, hot, 1) for _ in range(60)] + [hot] * 30  # more than a small bucket holds
+    texts += [edited(rng, hot, 1) for _ in range(60)] + [hot] * 30
     texts += ["one two three", "One, two... THREE!", "one two four"]
     rows = list(enumerate(texts))
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
@@ -57,6 +57,21 @@ def test_classes_equal_brute_force(spark):
     assert found == brute_classes(plain)
 
 
+def test_links_between_outer_members_of_a_family_are_found(spark):
+    rng = random.Random(5)
+    centre = prose(rng, 150)
+    texts = [edited(rng, centre, 1) for _ in range(40)]
+    for _ in range(12):  # too far from the centre, but near each other
+        far = edited(rng, centre, 7)
+        texts += [far, edited(rng, far, 1), edited(rng, far, 2)]
+    texts += [" ".join(centre.split()[:length]) for length in (100, 118, 122, 135)]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    expected = brute_classes(rows)
+    assert len(set(expected.values())) > 5
+    assert {r["doc_id"]: r["class_id"] for r in neardup.classes(docs).collect()} == expected
+
+
 def test_one_row_of_each_class_is_kept(spark):
     text = "a b c d e f g h"
     rows = [(3, text, "x"), (2, text, "y"), (2, text, "y"), (None, None, "z"), (5, "", "z"), (6, "!?", "z"), (7, "other words here", None)]
