@@ -94,7 +94,8 @@ def sketches(documents: DataFrame) -> DataFrame:
     @F.pandas_udf("digest binary, bands array<long>, shingles array<int>")
     def of_text(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.concat([sketch(run) for _, run in slices(batch)] or [sketch([])], ignore_index=True)
+            for _, run in slices(batch):  # handed on at once, so that a worker holds one slice's result
+                yield sketch(run)
 
     share(documents, None)
     return documents.select("doc_id", document_key().alias("key"), of_text("text").alias("s")).select("doc_id", "key", "s.*")
