@@ -2,9 +2,10 @@
 
 Numbers, names and units are replaced by typed placeholders ("slots"), so that
 "Anna has 3 kg" and "Omar has 8 kg" become the same template.  Windows of the
-templates are joined by hash.  A match counts only if its slots are filled
-consistently: wherever the benchmark repeats a value, the document must repeat
-one too, and different values must stay different.
+templates are joined by hash.  A window with changed slots counts only if the slots
+are filled consistently: wherever the benchmark repeats a value, the document must
+repeat one too, and different values must stay different.  Windows that are equal
+word for word always count.
 """
 
 from __future__ import annotations
@@ -123,15 +124,17 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     runs = (found.join(items, ["window", "pattern"])
             .groupBy("key", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
             .agg(F.collect_set("item_place").alias("places"),
+                 F.collect_set(F.when(F.col("item_slots") == F.col("slots"), F.col("item_place"))).alias("unchanged"),
                  F.array_distinct(F.flatten(F.collect_set(pairs))).alias("filled")))
     values = F.size(F.array_distinct(F.transform("filled", lambda p: p["item_slots"])))
     fillings = F.size(F.array_distinct(F.transform("filled", lambda p: p["slots"])))
     consistent = (F.size("filled") == values) & (F.size("filled") == fillings)
     enough = F.least(F.lit(ENOUGH_WINDOWS), F.ceil(F.col("item_windows") * ENOUGH_SHARE))
-    return (runs.where(consistent)
+    return (runs.select("key", "item_id", "unchanged", F.when(consistent, F.col("places")).otherwise(F.col("unchanged")).alias("places"))
             .groupBy("key", "item_id")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("matched_windows"),
-                 F.bool_and(F.forall("filled", lambda p: p["item_slots"] == p["slots"])).alias("exact"))
+                 F.size(F.array_distinct(F.flatten(F.collect_list("unchanged")))).alias("unchanged"))
+            .withColumn("exact", F.col("matched_windows") == F.col("unchanged"))
             .join(totals, "item_id").where(F.col("matched_windows") >= enough)
             .groupBy("key")
             .agg(F.max_by(F.struct("item_id", "matched_windows", "item_windows", "exact"),

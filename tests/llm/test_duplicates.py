@@ -128,3 +128,10 @@ def test_inconsistent_slots_are_no_leak(spark):
     row = templates.contaminated(docs, bench).first()
     assert row is None or row["matched_windows"] < row["item_windows"]
     assert templates.contaminated(docs, bench.limit(0)).count() == 0
+
+
+def test_verbatim_windows_count_beside_inconsistent_slots(spark):
+    changed = QUESTION.replace("12 red", "45 red")  # 14 words at the end and more hold no changed number
+    docs = spark.createDataFrame([(1, changed)], "doc_id long, text string")
+    row = templates.contaminated(docs, spark.createDataFrame([(7, QUESTION)], "item_id long, text string")).first()
+    assert row["item_id"] == 7 and row["exact"] and templates.ENOUGH_WINDOWS <= row["matched_windows"] < row["item_windows"]
