@@ -65,27 +65,36 @@ def _unit_hashes() -> np.ndarray:
 
 
 def _windows(keys: np.ndarray, texts: list[str], wanted: np.ndarray | None) -> pd.DataFrame:
-    """Template windows of ``texts`` with their slot values; of these, those whose bit is set in ``wanted``.
+    """Windows of ``texts``; of these, those whose bit is set in ``wanted``.
 
-    A window that is placeholders for more than half says little, so it keeps its own words.
+    Every window is given as written, without slots, and a window with slots as a
+    template with their values too: names are known by their capitals only, so text in
+    other letter case matches as written.  A window that is placeholders for more than
+    half says little, so it is no template.
     """
     own, template, bounds = _template(texts)
     as_template, owner, first = shingles(template, bounds, WINDOW)
     as_written, _, _ = shingles(own, bounds, WINDOW)
     slot = np.concatenate([[0], np.cumsum(own != template)])
     last = np.minimum(first + WINDOW, bounds[1:][owner])
-    vague = 2 * (slot[last] - slot[first]) > last - first
-    window = np.where(vague, as_written, as_template)
-    kept = np.arange(len(window)) if wanted is None else np.flatnonzero(wanted[window >> np.uint64(64 - FILTER_BITS)])
-    slots, patterns = [], []
-    for at in kept:
+    filled = slot[last] - slot[first]
+    written = _wanted(as_written, wanted)
+    changeable = _wanted(as_template, wanted)
+    changeable = changeable[(filled[changeable] > 0) & (2 * filled[changeable] <= (last - first)[changeable])]
+    slots, patterns = [[] for _ in written], [""] * len(written)
+    for at in changeable:
         run = slice(first[at], last[at])
-        values = [] if vague[at] else own[run][own[run] != template[run]].view(np.int64).tolist()
+        values = own[run][own[run] != template[run]].view(np.int64).tolist()
         slots.append(values)
         patterns.append(" ".join(str(values.index(v)) for v in values))
+    kept = np.concatenate([written, changeable])
     return pd.DataFrame({"key": keys[owner[kept]], "place": (first[kept] - bounds[owner[kept]]).astype(np.int32),
-                         "window": window[kept].view(np.int64), "pattern": pd.Series(patterns, dtype=object),
-                         "slots": pd.Series(slots, dtype=object)})
+                         "window": np.concatenate([as_written[written], as_template[changeable]]).view(np.int64),
+                         "pattern": pd.Series(patterns, dtype=object), "slots": pd.Series(slots, dtype=object)})
+
+
+def _wanted(windows: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
+    return np.arange(len(windows)) if wanted is None else np.flatnonzero(wanted[windows >> np.uint64(64 - FILTER_BITS)])
 
 
 def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
@@ -114,7 +123,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
              .agg(F.min(F.struct("key", "place", "slots")).alias("item"))
              .select("window", "pattern", F.col("item.key").alias("item_id"), F.col("item.place").alias("item_place"),
                      F.col("item.slots").alias("item_slots")))
-    totals = items.groupBy("item_id").agg(F.count("*").alias("item_windows"))
+    totals = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("item_windows"))
     wanted = np.zeros(1 << FILTER_BITS, bool)
     prefix = F.shiftrightunsigned("window", 64 - FILTER_BITS).cast("int").alias("bit")
     for row in items.select(prefix).distinct().toLocalIterator():  # no more rows than the table has bits

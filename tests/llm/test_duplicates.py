@@ -135,3 +135,11 @@ def test_verbatim_windows_count_beside_inconsistent_slots(spark):
     docs = spark.createDataFrame([(1, changed)], "doc_id long, text string")
     row = templates.contaminated(docs, spark.createDataFrame([(7, QUESTION)], "item_id long, text string")).first()
     assert row["item_id"] == 7 and row["exact"] and templates.ENOUGH_WINDOWS <= row["matched_windows"] < row["item_windows"]
+
+
+def test_lower_cased_names_are_found(spark):
+    # Made up for the test: a name in every run of eight words.
+    item = "we saw Anna and then met Omar near the old Bridge where little Mia sold warm bread to Tom and his friend Lena"
+    docs = spark.createDataFrame([(1, "so " + item.lower())], "doc_id long, text string")
+    row = templates.contaminated(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).first()
+    assert row["exact"] and row["matched_windows"] == row["item_windows"]
