@@ -10,7 +10,7 @@ word for word always count.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -34,7 +34,7 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb lbs ml cl l gal ms s sec min h
          "kilogram kilograms liter liters litre litres kmh mph percent pct").split()
 # The windows of the benchmark set bits in a table of this size; only document windows that hit one reach the join.
 FILTER_BITS = 22
-WINDOW_SCHEMA = "key long, place int, window long, pattern string, slots array<long>"
+WINDOW_SCHEMA = "key long, place int, window long, length int, pattern string, slots array<long>"
 
 
 def _template(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,13 +64,15 @@ def _unit_hashes() -> np.ndarray:
     return words([" ".join(UNITS)]).hashes
 
 
-def _windows(keys: np.ndarray, texts: list[str], wanted: np.ndarray | None) -> pd.DataFrame:
+def _windows(keys: np.ndarray, texts: list[str], wanted: np.ndarray | None, sizes: Sequence[int]) -> pd.DataFrame:
     """Windows of ``texts``; of these, those whose bit is set in ``wanted``.
 
     Every window is given as written, without slots, and a window with slots as a
     template with their values too: names are known by their capitals only, so text in
     other letter case matches as written.  A window that is placeholders for more than
-    half says little, so it is no template.
+    half says little, so it is no template.  Of a text that is looked up (``wanted`` given)
+    all runs of ``sizes`` words are windows as written too, of other texts only a run
+    that is the whole text.
     """
     own, template, bounds = _template(texts)
     as_template, owner, first = shingles(template, bounds, WINDOW)
@@ -88,24 +90,34 @@ def _windows(keys: np.ndarray, texts: list[str], wanted: np.ndarray | None) -> p
         slots.append(values)
         patterns.append(" ".join(str(values.index(v)) for v in values))
     kept = np.concatenate([written, changeable])
-    return pd.DataFrame({"key": keys[owner[kept]], "place": (first[kept] - bounds[owner[kept]]).astype(np.int32),
-                         "window": np.concatenate([as_written[written], as_template[changeable]]).view(np.int64),
-                         "pattern": pd.Series(patterns, dtype=object), "slots": pd.Series(slots, dtype=object)})
+    found = [(owner[kept], first[kept], np.concatenate([as_written[written], as_template[changeable]]), (last - first)[kept])]
+    for size in sizes:
+        runs, owner, first = shingles(own, bounds, size)
+        length = np.diff(bounds)[owner]
+        short = _wanted(runs, wanted)
+        short = short[length[short] == size if wanted is None else length[short] >= size]
+        found.append((owner[short], first[short], runs[short], np.full(len(short), size)))
+        slots += [[] for _ in short]
+        patterns += [""] * len(short)
+    owner, first, window, length = (np.concatenate(part) for part in zip(*found, strict=True))
+    return pd.DataFrame({"key": keys[owner], "place": (first - bounds[owner]).astype(np.int32), "window": window.view(np.int64),
+                         "length": length.astype(np.int32), "pattern": pd.Series(patterns, dtype=object),
+                         "slots": pd.Series(slots, dtype=object)})
 
 
 def _wanted(windows: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
     return np.arange(len(windows)) if wanted is None else np.flatnonzero(wanted[windows >> np.uint64(64 - FILTER_BITS)])
 
 
-def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """Windows of ``texts`` (key, text): key, place, window hash, pattern of repeated slots, and slot values."""
+def template_windows(texts: DataFrame, wanted: np.ndarray | None = None, sizes: Sequence[int] = range(1, WINDOW)) -> DataFrame:
+    """Windows of ``texts`` (key, text): key, place, window hash, length, pattern of repeated slots, and slot values."""
     shared = share(texts, wanted)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keys = batch["key"].to_numpy()
             for first, run in slices(list(batch["text"])):
-                yield _windows(keys[first:first + len(run)], run, shared.value)
+                yield _windows(keys[first:first + len(run)], run, shared.value, sizes)
 
     return texts.select("key", "text").where("text is not null").mapInPandas(cut, WINDOW_SCHEMA)
 
@@ -116,19 +128,22 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``exact`` is false if the slots were filled anew.  Of several items the one with
     the most matched windows is named, of equal ones the smallest item_id.  A
     window that several items share counts for the one with the smallest ID.
-    Items shorter than a window are found where they are the whole document.
+    Items shorter than a window are found wherever their exact words stand in a row,
+    and with changed slots where they are the whole document.
     """
     items = (template_windows(benchmark.select(F.col("item_id").alias("key"), "text").where("item_id is not null"))
              .groupBy("window", "pattern")
-             .agg(F.min(F.struct("key", "place", "slots")).alias("item"))
-             .select("window", "pattern", F.col("item.key").alias("item_id"), F.col("item.place").alias("item_place"),
+             .agg(F.min(F.struct("key", "place", "slots", "length")).alias("item"))
+             .select("window", "pattern", "item.length", F.col("item.key").alias("item_id"), F.col("item.place").alias("item_place"),
                      F.col("item.slots").alias("item_slots")))
     totals = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("item_windows"))
     wanted = np.zeros(1 << FILTER_BITS, bool)
     prefix = F.shiftrightunsigned("window", 64 - FILTER_BITS).cast("int").alias("bit")
-    for row in items.select(prefix).distinct().toLocalIterator():  # no more rows than the table has bits
+    sizes = set()
+    for row in items.groupBy(prefix).agg(F.collect_set("length").alias("lengths")).toLocalIterator():  # at most a row per bit
         wanted[row["bit"]] = True
-    found = template_windows(documents.select(document_key().alias("key"), "text"), wanted)
+        sizes.update(row["lengths"])
+    found = template_windows(documents.select(document_key().alias("key"), "text"), wanted, sorted(sizes - {WINDOW}))
     pairs = F.arrays_zip("item_slots", "slots")
     runs = (found.join(items, ["window", "pattern"])
             .groupBy("key", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))

@@ -143,3 +143,13 @@ def test_lower_cased_names_are_found(spark):
     docs = spark.createDataFrame([(1, "so " + item.lower())], "doc_id long, text string")
     row = templates.contaminated(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).first()
     assert row["exact"] and row["matched_windows"] == row["item_windows"]
+
+
+@pytest.mark.parametrize(("text", "found"), [
+    ("They asked: what is the capital of France? Nobody in the room knew the answer.", True),
+    ("what is the capital of France", True), ("what is the capital", False),
+    ("They asked what is the capital of Spain and nobody in the room knew.", False)])
+def test_items_shorter_than_a_window(spark, text, found):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, "What is the capital of France?"), (8, QUESTION)], "item_id long, text string")
+    assert [r["item_id"] for r in templates.contaminated(docs, bench).collect()] == [7] * found
