@@ -126,16 +126,14 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: key, item_id, matched_windows, item_windows, and exact.
 
     ``exact`` is false if the slots were filled anew.  Of several items the one with
-    the most matched windows is named, of equal ones the smallest item_id.  A
-    window that several items share counts for the one with the smallest ID.
+    the most matched windows is named, of equal ones an exact one, then the smallest
+    item_id.  A window that several items share counts for each of them.
     Items shorter than a window are found wherever their exact words stand in a row,
     and with changed slots where they are the whole document.
     """
     items = (template_windows(benchmark.select(F.col("item_id").alias("key"), "text").where("item_id is not null"))
-             .groupBy("window", "pattern")
-             .agg(F.min(F.struct("key", "place", "slots", "length")).alias("item"))
-             .select("window", "pattern", "item.length", F.col("item.key").alias("item_id"), F.col("item.place").alias("item_place"),
-                     F.col("item.slots").alias("item_slots")))
+             .select("window", "pattern", "length", F.col("key").alias("item_id"), F.col("place").alias("item_place"),
+                     F.col("slots").alias("item_slots")))
     totals = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("item_windows"))
     wanted = np.zeros(1 << FILTER_BITS, bool)
     prefix = F.shiftrightunsigned("window", 64 - FILTER_BITS).cast("int").alias("bit")
@@ -162,5 +160,5 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             .join(totals, "item_id").where(F.col("matched_windows") >= enough)
             .groupBy("key")
             .agg(F.max_by(F.struct("item_id", "matched_windows", "item_windows", "exact"),
-                          F.struct("matched_windows", -F.col("item_id"))).alias("best"))
+                          F.struct("matched_windows", "exact", -F.col("item_id"))).alias("best"))
             .select("key", "best.*"))

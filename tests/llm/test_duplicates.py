@@ -153,3 +153,14 @@ def test_items_shorter_than_a_window(spark, text, found):
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     bench = spark.createDataFrame([(7, "What is the capital of France?"), (8, QUESTION)], "item_id long, text string")
     assert [r["item_id"] for r in templates.contaminated(docs, bench).collect()] == [7] * found
+
+
+def test_shared_windows_count_for_every_item(spark):
+    rng = random.Random(8)
+    start, end_a, end_b = prose(rng, 20), prose(rng, 20), prose(rng, 20)
+    across = " ".join((start + " " + end_b).split()[10:25])  # 15 words in a row of the second item
+    other = QUESTION.replace("12", "45")
+    bench = spark.createDataFrame([(1, f"{start} {end_a}"), (2, f"{start} {end_b}"), (3, QUESTION), (4, other)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, across), (2, other)], "doc_id long, text string")
+    found = {(r["item_id"], r["matched_windows"], r["exact"]) for r in templates.contaminated(docs, bench).collect()}
+    assert found == {(2, 8, True), (4, len(QUESTION.split()) - 7, True)}
