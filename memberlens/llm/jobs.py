@@ -86,12 +86,12 @@ def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds a benchmark item, which one, how much of it, and whether word for word."""
+    """Whether each document holds a benchmark item, the best match (which, how much, whether word for word), and all items."""
     documents, benchmark = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     found = templates.contaminated(documents, benchmark)
     return (documents.select("doc_id", document_key().alias("key")).join(found, "key", "left")
             .select("doc_id", F.col("item_id").isNotNull().alias("contaminated"), "item_id", "matched_windows",
-                    "item_windows", "exact"))
+                    "item_windows", "exact", "item_ids"))
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

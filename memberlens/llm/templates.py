@@ -122,14 +122,12 @@ def template_windows(texts: DataFrame, wanted: np.ndarray | None = None, sizes:
     return texts.select("key", "text").where("text is not null").mapInPandas(cut, WINDOW_SCHEMA)
 
 
-def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents that hold a benchmark item: key, item_id, matched_windows, item_windows, and exact.
+def matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Every benchmark item that a document holds: key, item_id, matched_windows, item_windows, and exact.
 
-    ``exact`` is false if the slots were filled anew.  Of several items the one with
-    the most matched windows is named, of equal ones an exact one, then the smallest
-    item_id.  A window that several items share counts for each of them.
-    Items shorter than a window are found wherever their exact words stand in a row,
-    and with changed slots where they are the whole document.
+    ``exact`` is false if slots were filled anew.  A window that several items share
+    counts for each of them.  Items shorter than a window are found wherever their
+    exact words stand in a row, and with changed slots where they are the whole document.
     """
     items = (template_windows(benchmark.select(F.col("item_id").alias("key"), "text").where("item_id is not null"))
              .select("window", "pattern", "length", F.col("key").alias("item_id"), F.col("place").alias("item_place"),
@@ -158,7 +156,17 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                  F.size(F.array_distinct(F.flatten(F.collect_list("unchanged")))).alias("unchanged"))
             .withColumn("exact", F.col("matched_windows") == F.col("unchanged"))
             .join(totals, "item_id").where(F.col("matched_windows") >= enough)
-            .groupBy("key")
-            .agg(F.max_by(F.struct("item_id", "matched_windows", "item_windows", "exact"),
-                          F.struct("matched_windows", "exact", -F.col("item_id"))).alias("best"))
-            .select("key", "best.*"))
+            .select("key", "item_id", "matched_windows", "item_windows", "exact"))
+
+
+def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Documents that hold benchmark items: key, the best match as in ``matches``, and item_ids (all items, sorted).
+
+    The best match has the most matched windows; of equal ones an exact one is named,
+    then the smallest item_id.
+    """
+    best = F.max_by(F.struct("item_id", "matched_windows", "item_windows", "exact"),
+                    F.struct("matched_windows", "exact", -F.col("item_id")))
+    return (matches(documents, benchmark).groupBy("key")
+            .agg(best.alias("best"), F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+            .select("key", "best.*", "item_ids"))

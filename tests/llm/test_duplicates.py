@@ -164,3 +164,12 @@ def test_shared_windows_count_for_every_item(spark):
     docs = spark.createDataFrame([(1, across), (2, other)], "doc_id long, text string")
     found = {(r["item_id"], r["matched_windows"], r["exact"]) for r in templates.contaminated(docs, bench).collect()}
     assert found == {(2, 8, True), (4, len(QUESTION.split()) - 7, True)}
+
+
+def test_all_items_of_a_document_are_named(spark):
+    rng = random.Random(9)
+    items = [prose(rng, size) for size in (30, 20, 25)]
+    docs = spark.createDataFrame([(1, " ".join(items[:2])), (2, items[2])], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, t) for i, t in enumerate(items)], "item_id long, text string")
+    assert sorted((r["item_id"], r["item_ids"]) for r in templates.contaminated(docs, bench).collect()) == [(0, [0, 1]), (2, [2])]
+    assert templates.matches(docs, bench).count() == 3
