@@ -12,18 +12,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberlens.llm.keys import document_key
+from memberlens.llm.license_digests import TEXT_DIGESTS
 
-# Applied in this order, to known and to examined texts alike.
+# Applied in this order, to known and to examined texts alike.  Patterns begin with what is rare, as they try every position.
 CANONICAL_FORM = (
-    # Copyright lines name a holder, not a licence.
-    (r"(?m)^[ \t*#/;-]*(copyright|\(c\)|©)[^\n]*$", " "),
+    # Copyright lines name a holder, not a licence; a licence's own sentences may have a line break before "copyright" or "(c)".
+    (r"(?m)^[ \t*#/;-]*(copyright(?!,|[ \t]*$|[ \t]+(holders?|owners?|notices?|laws?|licen[cs]es?|statements?|interests?|disclaimers?"
+     r"|treaty|rights?|permission|and|or|in|on|to|for|is|as)\b)|\(c\)(?![ \t]+(you|if|in|to|for|any|each|all)\b)|©)[^\n]*$", " "),
+    (r"all rights reserved", " "),
+    (r"neither the names? of [^.;]{1,200}? nor the names? of [^.;]{0,60}?contributors", "neither the name of the holder nor of contributors"),
     (r"\(c\)|©", " copyright "),
     (r"https?://", " "),
     # Equivalent spellings: licence/license, authorise/authorize, favour/favor, fulfil/fulfill, sub-license, non-infringement.
     (r"licenc", "licens"),
-    (r"\b(sub|non|re|co)[- ](?=[a-z])", "$1"),
-    (r"([a-z]{3})is(e[sd]?|ing|ations?)\b", "$1iz$2"),
-    (r"([a-z]{2})our(s|ed|able)?\b", "$1or$2"),
+    (r"[- ](?<=\b(sub|non|re|co)[- ])(?=[a-z])", ""),
+    (r"is(?<=[a-z]{3}is)(e[sd]?|ing|ations?)\b", "iz$1"),
+    (r"our(?<=[a-z]{2}our)(s|ed|able)?\b", "or$1"),
     (r"fulfil(?!l)", "fulfill"),
     (r"\bcentre", "center"),
     (r"&", " and "),
@@ -47,23 +51,35 @@ WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABL
 CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
 CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
 SOFTWARE."""
-# Licence identifier and text: full licences and the usual one-line notices.
+# Names in notices by licence identifier.
+NAMES = {
+    "MIT": ("MIT License", "MIT"),
+    "ISC": ("ISC License",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0"),
+    "GPL-2.0": ("GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPLv2", "GPLv2"),
+    "GPL-3.0": ("GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPLv3", "GPLv3"),
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "LGPLv2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0", "LGPLv3"),
+    "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal"),
+    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
+}
+WORDINGS = tuple(f"{who}{how} under {article}{{}}" for who in ("", "This work is ", "This project is ", "This software is ", "This file is ")
+                 for how in ("licensed", "released", "distributed") for article in ("", "the ", "a ", "the terms of the "))
+# Licence identifier and text: short full licences and one-line notices.
 KNOWN = (
     ("MIT", MIT),
-    ("MIT", "MIT License\n" + MIT),
+    *(("MIT", f"{heading}\n{MIT}") for heading in ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)")),
     ("ISC", ISC),
     ("ISC", "ISC License\n" + ISC),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    *((license_id, wording.format(name)) for license_id, names in NAMES.items() for name in names for wording in WORDINGS),
+    *((license_id, f"SPDX-License-Identifier: {license_id}{suffix}") for license_id in NAMES
+      for suffix in (("", "-only", "-or-later", "+") if "GPL" in license_id else ("",))),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
 )
 
 
@@ -76,28 +92,33 @@ def canonical(text: Column) -> Column:
 
 
 def digest(text: Column) -> Column:
-    """SHA-256 of the canonical text."""
-    return F.sha2(canonical(text), 256)
+    """SHA-256 of the canonical text.
+
+    It is never null, and says so: a join on it would otherwise compute it twice, once to leave out nulls.
+    """
+    return F.coalesce(F.sha2(canonical(text), 256), F.lit(""))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in table: license_id and text."""
-    return spark.createDataFrame(list(KNOWN), "license_id string, text string")
+    """The built-in table: license_id, and text or (for long licences) the digest of the text."""
+    rows = [(license_id, text, None) for license_id, text in KNOWN]
+    rows += [(license_id, None, known) for license_id, digests in TEXT_DIGESTS.items() for known in digests]
+    return spark.createDataFrame(rows, "license_id string, text string, digest string")
 
 
 def scan(documents: DataFrame, known: DataFrame) -> DataFrame:
     """doc_id, text_digest, license_id (of the whole text) and notices (licences named by single lines, sorted).
 
-    ``known`` has license_id and text; if two licences share a canonical text the
-    smaller identifier is used.  A text that is empty in canonical form matches nothing.
+    ``known`` has license_id and text, and may have the digest of texts that it does
+    not hold; if two licences share a canonical text the smaller identifier is used.
+    A text that is empty in canonical form matches nothing.
     """
-    table = (known.select(digest(F.col("text")).alias("digest"), "license_id", canonical(F.col("text")).alias("form"))
-             .where("form != '' and license_id is not null").groupBy("digest").agg(F.min("license_id").alias("license_id")))
+    stated = F.col("digest") if "digest" in known.columns else F.lit(None).cast("string")
+    table = (known.select(F.coalesce(stated, digest(F.col("text"))).alias("digest"), "license_id")
+             .where((F.col("digest") != F.sha2(F.lit(""), 256)) & F.col("license_id").isNotNull())
+             .groupBy("digest").agg(F.min("license_id").alias("license_id")))
     whole = documents.select("doc_id", document_key().alias("key"), digest(F.col("text")).alias("digest"))
-    # One-line notices are short: a line longer than every known text cannot be one.
-    longest = known.agg(F.coalesce(2 * F.max(F.length("text")), F.lit(0)).alias("longest"))
-    lines = (documents.select(document_key().alias("key"), F.explode(F.array_distinct(F.split("text", r"[\r\n]+"))).alias("line"))
-             .where(F.length("line") <= longest.scalar()))
+    lines = documents.select(document_key().alias("key"), F.explode(F.array_distinct(F.split("text", r"[\r\n]+"))).alias("line"))
     notices = (lines.select("key", digest(F.col("line")).alias("digest")).join(table, "digest")
                .groupBy("key").agg(F.array_sort(F.collect_set("license_id")).alias("notices")))
     return (whole.join(table, "digest", "left").join(notices, "key", "left")

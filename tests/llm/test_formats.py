@@ -115,3 +115,20 @@ def test_licenses_whatever_their_dress(spark):
     found = licenses.scan(spark.createDataFrame(rows, "doc_id long, text string"), licenses.known_licenses(spark)).collect()
     assert sorted((r["doc_id"] or 0, r["license_id"] or "", *r["notices"]) for r in found) == [
         (0, "ISC"), (1, "MIT"), (1, "MIT"), (2, "", "MIT"), (3, ""), (4, ""), (5, "")]
+
+
+def test_long_licenses_and_notices(spark):
+    folder = "/usr/share/common-licenses"
+    if not os.path.isdir(folder):
+        pytest.skip("no licence texts on this machine")
+    names = {"Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1",
+             "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0"}
+    rows = []
+    for name in names:
+        with open(f"{folder}/{name}", encoding="utf-8") as file:
+            rows.append((name, file.read()))
+    rows += [("padded", "-" * 9000 + " Licensed under the Apache License, Version 2.0 " + "-" * 9000 + "\nText."),
+             ("wrapped", " ".join(licenses.MIT.split())), ("rewrapped", "\n".join(licenses.MIT.split()))]
+    found = licenses.scan(spark.createDataFrame(rows, "doc_id string, text string"), licenses.known_licenses(spark)).collect()
+    assert {r["doc_id"]: r["license_id"] for r in found} == {**names, "padded": None, "wrapped": "MIT", "rewrapped": "MIT"}
+    assert [r["notices"] for r in found if r["doc_id"] == "padded"] == [["Apache-2.0"]]
