@@ -1,10 +1,10 @@
 """Near-duplicate texts by ProbMinHash.
 
-Texts are compared by their runs of five words ("shingles"), weighted by how
-often they occur.  In a ProbMinHash signature every shingle arrives at random
-times, the sooner the heavier it is, and each component keeps the shingle that
-arrives first; two texts agree in a component with the probability Jaccard
-similarity of their shingles.  Shingles stop arriving once they are later than
+Texts are compared by their sets of runs of five words ("shingles").  In a
+ProbMinHash signature every shingle arrives at random times, and each component
+keeps the shingle that arrives first; two texts agree in a component with the
+probability of their shingles' Jaccard similarity.  All shingles weigh the same,
+however often a text repeats them, since links are decided by the sets too.  Shingles stop arriving once they are later than
 all components, so long texts cost little more than short ones.  Texts that
 agree in all components of a band become candidates, and a candidate pair is
 linked if the Jaccard similarity of its shingle sets is high enough.
@@ -73,9 +73,9 @@ def sketch(texts: list[str]) -> pd.DataFrame:
     found = words(texts)
     values, owner, _ = shingles(found.hashes, found.bounds, SHINGLE_WORDS)
     # One sort groups by text and shingle: 20 bits say which text of the batch, 44 which shingle.
-    packed, counts = np.unique((owner.astype(np.uint64) << np.uint64(44)) | (values >> np.uint64(20)), return_counts=True)
+    packed = np.unique((owner.astype(np.uint64) << np.uint64(44)) | (values >> np.uint64(20)))
     owner, element = (packed >> np.uint64(44)).astype(np.int64), packed & np.uint64((1 << 44) - 1)
-    winners = probminhash(owner, element, 1 + np.log(counts), len(texts)).reshape(len(texts), BANDS, ROWS)
+    winners = probminhash(owner, element, np.ones(len(owner)), len(texts)).reshape(len(texts), BANDS, ROWS)
     keys = np.zeros((len(texts), BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
     for row in range(ROWS):
         keys = mix(keys * RADIX + winners[:, :, row])

@@ -173,3 +173,14 @@ def test_all_items_of_a_document_are_named(spark):
     bench = spark.createDataFrame([(i, t) for i, t in enumerate(items)], "item_id long, text string")
     assert sorted((r["item_id"], r["item_ids"]) for r in templates.contaminated(docs, bench).collect()) == [(0, [0, 1]), (2, [2])]
     assert templates.matches(docs, bench).count() == 3
+
+
+def test_texts_that_repeat_their_lines_unequally_are_linked(spark):
+    rng, rows = random.Random(11), []
+    for pair in range(0, 60, 2):
+        line, rest = prose(rng, 40), prose(rng, 160)
+        rows += [(pair, f"{line} {rest}"), (pair + 1, f"{line} " * 100 + edited(rng, rest, 2))]
+    expected = brute_classes(rows)
+    assert sum(expected[i] == i - 1 for i, _ in rows) > 20
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"]: r["class_id"] for r in neardup.classes(docs).collect()} == expected
