@@ -194,6 +194,24 @@ def _headers(block: bytes) -> tuple[dict[str, str], bytes]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}, body
 
 
+def _records(data: bytes) -> Iterator[bytes]:
+    """The records of an unpacked member one by one; what follows them and is no record comes last, as it is."""
+    start = 0
+    while start < len(data):
+        if not data.startswith(b"WARC/", start):
+            yield data[start:]
+            return
+        body = data.find(b"\r\n\r\n", start) + 4
+        if body < 4:
+            body = len(data)
+        header, _ = _headers(data[start:body])
+        end = body + int(header.get("content-length") or 0)
+        yield data[start:end]
+        start = end
+        while data[start:start + 1] in (b"\r", b"\n"):
+            start += 1
+
+
 def _parse(data: bytes, with_payload: bool) -> dict:
     header, rest = _headers(data)
     block = rest[:int(header.get("content-length") or 0)]
@@ -213,7 +231,7 @@ def read_range(archive: str, start: int, end: int, with_payload: bool = True) ->
     """The records of ``archive`` that start at ``start`` or later and before ``end``.
 
     A damaged record gives a row with ``error`` and no content; reading goes on
-    at the next sound one.
+    at the next sound one.  A gzip member may hold several records, which then share its offset.
     """
     system, path = _file(archive)
     with system.open_input_file(path) as stream:
@@ -221,11 +239,14 @@ def read_range(archive: str, start: int, end: int, with_payload: bool = True) ->
         while _next_record(window, end):
             offset = window.start
             try:
-                found = _parse(_unpack(window), with_payload)
+                data = _unpack(window)
             except (zlib.error, EOFError) as problem:
-                found = {"error": str(problem)}
+                yield {"archive": archive, "offset": offset, "error": str(problem)}
                 window = _Window(stream, window.size, offset + 1)
-            yield {"archive": archive, "offset": offset, **found}
+                continue
+            for part in _records(data):
+                found = _parse(part, with_payload) if part.startswith(b"WARC/") else {"error": "bytes after a record are no record"}
+                yield {"archive": archive, "offset": offset, **found}
 
 
 def read(spark: SparkSession, archives: DataFrame, range_bytes: int = 64 << 20, with_payload: bool = True) -> DataFrame:

@@ -132,3 +132,13 @@ def test_long_licenses_and_notices(spark):
     found = licenses.scan(spark.createDataFrame(rows, "doc_id string, text string"), licenses.known_licenses(spark)).collect()
     assert {r["doc_id"]: r["license_id"] for r in found} == {**names, "padded": None, "wrapped": "MIT", "rewrapped": "MIT"}
     assert [r["notices"] for r in found if r["doc_id"] == "padded"] == [["Apache-2.0"]]
+
+
+def test_all_records_of_one_member_are_read(scratch_dir):
+    records = [warc.record("response", f"urn:page:{i}", "http://example.org", "2026-01-01T00:00:00Z", b"page %d" % i, None) for i in range(4)]
+    path = f"{scratch_dir}/one-member.warc.gz"
+    with open(path, "wb") as file:  # the last bytes are made up for the test and are no record
+        file.write(gzip.compress(b"".join(map(gzip.decompress, records)) + b"stray bytes"))
+    found = list(warc.read_range(path, 0, os.path.getsize(path)))
+    assert [r.get("payload") for r in found] == [b"page 0", b"page 1", b"page 2", b"page 3", None]
+    assert [bool(r["error"]) for r in found] == [False] * 4 + [True]
