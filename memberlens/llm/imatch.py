@@ -10,11 +10,10 @@ is known, each fingerprint needs its own row only.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from memberlens.llm.columns import let
 from memberlens.llm.keys import bit_set, in_bit_set
 
 # The lexicon is halved twice over and over: into quarters, each quarter into quarters, and from
@@ -24,11 +23,6 @@ GRAINS = {1: 1, 4: 4, 16: 16, 64: 16, 256: 16, 1024: 16}
 NO_TERMS = "-"
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def terms(text: Column) -> Column:
     """Hashes of the distinct lower-case words (runs of letters, marks and digits); null counts as empty."""
     found = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")
@@ -71,10 +65,10 @@ def fingerprint(text: Column, lexicon_bits: list[int], least_terms: int = 10) ->
         digest = F.right(F.lpad(F.hex(F.xxhash64(chosen)), 16, "0"), F.lit(5))
         own = F.when(F.size(chosen) > 0, digest).otherwise(F.lit(NO_TERMS))
         numbers = range(4) if level < 2 else range(1) if level < len(GRAINS) - 1 else ()
-        parts = [_let(quarter(chosen, level, n), lambda part: hashes(part, level + 1)) for n in numbers]
+        parts = [let(quarter(chosen, level, n), lambda part: hashes(part, level + 1)) for n in numbers]
         return F.concat_ws(" ", own, *parts)
 
-    return _let(kept(terms(text)), lambda chosen: hashes(chosen))
+    return let(kept(terms(text)), lambda chosen: hashes(chosen))
 
 
 def _places() -> list[list[int]]:
@@ -103,14 +97,14 @@ def likeness(left: Column, right: Column) -> Column:
         own = F.filter(F.transform(F.array(*map(F.lit, places)), lambda i: F.element_at(pairs, i)),
                        lambda p: (p["l"] != NO_TERMS) | (p["r"] != NO_TERMS))
         most = len(places) if places is finest else int(len(places) * 0.9)
-        return _let(own, lambda o: F.struct(
+        return let(own, lambda o: F.struct(
             F.when(F.size(o) <= most, F.size(o)).otherwise(0).alias("used"),
             F.when(F.size(o) <= most, F.size(F.filter(o, lambda p: p["l"] == p["r"]))).otherwise(0).alias("equal")))
 
     grains = _places()
     finest = grains[-1]
     pairs = F.arrays_zip(F.split(left, " ").alias("l"), F.split(right, " ").alias("r"))
-    counted = _let(pairs, lambda p: F.array(*[of_grain(p, places) for places in grains]))
-    share = _let(counted, lambda c: F.aggregate(c, F.lit(0), lambda n, g: n + g["equal"])
+    counted = let(pairs, lambda p: F.array(*[of_grain(p, places) for places in grains]))
+    share = let(counted, lambda c: F.aggregate(c, F.lit(0), lambda n, g: n + g["equal"])
                  / F.greatest(F.aggregate(c, F.lit(0), lambda n, g: n + g["used"]), F.lit(1)))
     return F.when(left == right, 1.0).otherwise(share)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.llm import bpe, langid, licenses, neardup, quality, templates, toxicity, warc
+from memberlens.llm import bpe, interactions, langid, licenses, neardup, quality, templates, toxicity, warc
 from memberlens.llm.keys import document_key
 from memberlens.session import output_dir
 from memberlens.sources.tables import read_table
@@ -97,3 +97,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near-duplicates of every document, named by its smallest doc_id."""
     return neardup.classes(read_table(spark, folder, "documents")).select("doc_id", "class_id")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes in each of their 120 orders, by language."""
+    masks = interactions.count_masks(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return interactions.audit(masks, "ABCDE")
