@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.llm import bpe, interactions, langid, licenses, neardup, quality, templates, toxicity, warc
+from memberlens.llm import bpe, interactions, langid, licenses, neardup, partenum, quality, templates, toxicity, warc
 from memberlens.llm.keys import document_key
 from memberlens.session import output_dir
 from memberlens.sources.tables import read_table
@@ -99,6 +99,12 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return neardup.classes(read_table(spark, folder, "documents")).select("doc_id", "class_id")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by nine tenths of their three-word runs: set size and smallest linked doc_id of every document."""
+    return partenum.join_similar(read_table(spark, folder, "documents")).select(
+        "doc_id", F.col("size").alias("n_shingles"), "component_id")
+
+
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What each of five filters removes in each of their 120 orders, by language."""
     masks = interactions.count_masks(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

@@ -1,27 +1,28 @@
 """Near-duplicate texts by ProbMinHash.
 
 Texts are compared by their sets of runs of five words ("shingles").  In a
-ProbMinHash signature every shingle arrives at random times, and each component
-keeps the shingle that arrives first; two texts agree in a component with the
-probability of their shingles' Jaccard similarity.  All shingles weigh the same,
-however often a text repeats them, since links are decided by the sets too.  Shingles stop arriving once they are later than
-all components, so long texts cost little more than short ones.  Texts that
-agree in all components of a band become candidates, and a candidate pair is
-linked if the Jaccard similarity of its shingle sets is high enough.
+ProbMinHash signature every shingle arrives at random times, the sooner the more it
+weighs, and each component keeps the shingle that arrives first; two texts agree in
+a component with their probability Jaccard similarity.  A shingle weighs as much as
+it has characters: runs of long words say more about a text than runs of short ones.
+How often a text repeats a shingle does not matter.  Shingles stop arriving once they
+are later than all components, so long texts cost little more than short ones.
+Texts that agree in all components of a band become candidates, and a candidate pair
+is linked if the exact Jaccard similarity of its shingle sets is high enough.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberlens.operators.components import components
-from memberlens.llm.keys import bit_set, document_key, in_bit_set
+from memberlens.llm import linking
+from memberlens.llm.keys import document_key
 from memberlens.llm.text import RADIX, mix, shingles, slices, words
 from memberlens.llm.workers import share
 from memberlens.session import output_dir
@@ -31,8 +32,6 @@ SIMILARITY = 0.8
 # With 24 bands of 6 components a pair of similarity 0.8 shares a band with probability 0.999.
 BANDS, ROWS = 24, 6
 COMPONENTS = BANDS * ROWS
-# A shingle of up to this many texts is rare: it names the pairs of its texts one by one.
-RARE = 16
 
 
 def probminhash(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
@@ -59,23 +58,26 @@ def probminhash(owner: np.ndarray, element: np.ndarray, weight: np.ndarray, text
     return winner.reshape(texts, COMPONENTS)
 
 
-def _digests(hashes: np.ndarray, bounds: np.ndarray, texts: list[str]) -> list[bytes]:
-    """128 bits for each text's sequence of words, or for the text itself if it has none."""
+def _digests(hashes: np.ndarray, bounds: np.ndarray, texts: list[str]) -> np.ndarray:
+    """64 bits for each text's sequence of words, or for the text itself if it has none."""
     found = []
     for text, start, end in zip(texts, bounds, bounds[1:], strict=False):
         content = hashes[start:end].tobytes() if end > start else text.encode("utf-8", "surrogatepass")
-        found.append(hashlib.blake2b(content, digest_size=16).digest())
-    return found
+        found.append(hashlib.blake2b(content, digest_size=8).digest())
+    return np.frombuffer(b"".join(found), np.int64)
 
 
 def sketch(texts: list[str]) -> pd.DataFrame:
     """For each text its digest, the keys of its bands, and its distinct shingles as 32-bit hashes."""
     found = words(texts)
-    values, owner, _ = shingles(found.hashes, found.bounds, SHINGLE_WORDS)
+    values, owner, first = shingles(found.hashes, found.bounds, SHINGLE_WORDS)
     # One sort groups by text and shingle: 20 bits say which text of the batch, 44 which shingle.
-    packed = np.unique((owner.astype(np.uint64) << np.uint64(44)) | (values >> np.uint64(20)))
+    packed, at = np.unique((owner.astype(np.uint64) << np.uint64(44)) | (values >> np.uint64(20)), return_index=True)
+    length = np.concatenate([[0], np.cumsum(found.ends - found.starts)])
+    last = np.minimum(first[at] + SHINGLE_WORDS, found.bounds[1:][owner[at]])
+    weight = (length[last] - length[first[at]]).astype(np.float64)
     owner, element = (packed >> np.uint64(44)).astype(np.int64), packed & np.uint64((1 << 44) - 1)
-    winners = probminhash(owner, element, np.ones(len(owner)), len(texts)).reshape(len(texts), BANDS, ROWS)
+    winners = probminhash(owner, element, weight, len(texts)).reshape(len(texts), BANDS, ROWS)
     keys = np.zeros((len(texts), BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
     for row in range(ROWS):
         keys = mix(keys * RADIX + winners[:, :, row])
@@ -85,77 +87,26 @@ def sketch(texts: list[str]) -> pd.DataFrame:
     return pd.DataFrame({
         "digest": _digests(found.hashes, found.bounds, texts),
         "bands": [k if a < b else empty for k, a, b in zip(keys.view(np.int64), edges, edges[1:], strict=False)],
-        "shingles": [short[a:b] for a, b in zip(edges, edges[1:], strict=False)]})
+        "elements": [short[a:b] for a, b in zip(edges, edges[1:], strict=False)]})
 
 
 def sketches(documents: DataFrame) -> DataFrame:
-    """doc_id, key, digest, bands and shingles of every document; null text counts as empty."""
+    """doc_id, key, digest, bands and elements of every document; null text counts as empty.
 
-    @F.pandas_udf("digest binary, bands array<long>, shingles array<int>")
+    Of equal texts in one task only the first has bands, so that a text repeated very often does not crowd them.
+    """
+
+    @F.pandas_udf("digest long, bands array<long>, elements array<int>")
     def of_text(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()
         for batch in batches:
             for _, run in slices(batch):  # handed on at once, so that a worker holds one slice's result
-                yield sketch(run)
+                yield linking.once(sketch(run), seen)
 
     share(documents, None)
     return documents.select("doc_id", document_key().alias("key"), of_text("text").alias("s")).select("doc_id", "key", "s.*")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the Jaccard similarity of their shingle sets (digest, shingles)."""
-    left = sets.select(F.col("digest").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("digest").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .select("a", "b", (common / (F.size("of_a") + F.size("of_b") - common)).alias("similarity")))
-
-
-def _could_link(shared: str, sizes: str) -> str:
-    """Whether texts with ``shared`` common shingles and ``sizes`` in total can be similar enough."""
-    return f"({shared}) * {(1 + SIMILARITY) / SIMILARITY} + 1e-6 >= {sizes}"
-
-
-def _candidates(undecided: DataFrame, sets: DataFrame, stored: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """Pairs (a, b) of different classes in ``undecided`` (band, digest, class) that may be similar enough.
-
-    No similar pair of a bucket is missing.  What two texts share is at most their
-    common shingles and the rare ones that both hold.  Pairs with rare shingles in
-    common are found by these; for other pairs the common ones must suffice,
-    which few texts outside a bucket's largest class can meet.
-    """
-    texts = undecided.select("digest", "class").distinct().join(sets, "digest")
-    held = texts.select("digest", F.explode("shingles").alias("shingle"))
-    few = held.groupBy("shingle").agg(F.count("*").alias("texts")).where(F.col("texts") <= RARE)
-    rare = stored(held.join(few, "shingle"), "rare")
-    counts = rare.groupBy("digest").agg(F.count("*").alias("rare"), F.count_if(F.col("texts") == 1).alias("single"))
-    sized = stored(
-        texts.select("digest", "class", F.size("shingles").alias("size")).join(counts, "digest", "left").na.fill(0)
-        .where(f"size - single >= {SIMILARITY} * size - 1e-6")  # the others hold too much that no other text has
-        .select("digest", "class", "size", (F.col("size") - F.col("rare")).alias("common")), "sized")
-
-    text = F.struct("digest", "class", "size", "common")
-    holders = (rare.where("texts > 1").join(sized, "digest").groupBy("shingle").agg(F.sort_array(F.collect_list(text)).alias("texts"))
-               .where(F.size("texts") > 1).groupBy("texts").agg(F.count("*").alias("shingles")))
-    by_rare = (holders.select("texts", "shingles", F.explode("texts").alias("x")).select("x", "shingles", F.explode("texts").alias("y"))
-               .where("x.digest < y.digest and x.class != y.class").groupBy("x", "y").agg(F.sum("shingles").alias("both"))
-               .where(_could_link("both + least(x.common, y.common)", "x.size + y.size"))
-               .select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b")))
-
-    able = undecided.select("band", "digest").join(sized.where(_could_link("common", f"{1 + SIMILARITY} * size")), "digest")
-    buckets = (able.groupBy("band", "class").agg(F.count("*").alias("texts"), F.min("size").alias("least"))
-               .groupBy("band").agg(F.max(F.struct("texts", "class"))["class"].alias("largest"), F.min("least").alias("least")))
-    outside = (able.join(buckets, "band").where("class != largest").where(_could_link("common", "size + least"))
-               .select("band", F.struct("digest", "class", "size", "common").alias("x")))
-    by_common = (outside.join(able.select("band", text.alias("y")), "band")
-                 .where("x.class != y.class").where(_could_link("least(x.common, y.common)", "x.size + y.size"))
-                 .select(*_pair("x.digest", "y.digest")))
-    return by_rare.union(by_common).distinct()
-
-
-def _pair(x: str, y: str) -> list[Column]:
-    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-
-
 def classes(documents: DataFrame) -> DataFrame:
     """Class of near-duplicates of every document: doc_id, key, class_id (smallest doc_id of the class).
 
@@ -163,43 +114,12 @@ def classes(documents: DataFrame) -> DataFrame:
     SIMILARITY or more, directly or through others, are too.  Texts of fewer than five
     words have one shingle of all their words.  Texts without words are
     compared as they are, so all empty and null texts form one class.
-
-    Each text is first compared with one other, the one of its buckets that shares
-    most bands with others; that settles large groups of copies at one pair a
-    text.  Only buckets that still hold several classes are then searched for links
-    between these, by the shingles that their texts share.
     """
-    spark = documents.sparkSession
-    folder = output_dir(spark, "near-duplicates")
-
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
+    stored = linking.store_in(output_dir(documents.sparkSession, "near-duplicates"))
     all_texts = stored(sketches(documents), "sketches")
-    distinct = all_texts.groupBy("digest").agg(F.min("bands").alias("bands"))
-    banded = distinct.select("digest", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(banded.join(shared, "band"), "members")
-
-    involved = in_bit_set(bit_set(members.select(F.xxhash64("digest").alias("hash")), "hash"))
-    sets = stored(all_texts.where(involved(F.xxhash64("digest"))).groupBy("digest").agg(F.min("shingles").alias("shingles")), "sets")
-
-    drawn = members.groupBy("digest").agg(F.sum("size").alias("popularity"))
-    leaders = members.join(drawn, "digest").groupBy("band").agg(F.max(F.struct("popularity", "digest")).alias("leader"))
-    nearest = (members.join(leaders, "band").groupBy("digest").agg(F.max("leader")["digest"].alias("leader"))
-               .where("digest != leader").select(*_pair("digest", "leader")).distinct())
-    links = stored(_similar(nearest, sets).where(F.col("similarity") >= SIMILARITY), "nearest")
-    of_text = stored(components(links), "first")
-
-    classed = (members.join(of_text.withColumnRenamed("node", "digest"), "digest", "left")
-               .select("band", "digest", F.coalesce("component", "digest").alias("class")))
-    split = classed.groupBy("band").agg(F.min("class").alias("l"), F.max("class").alias("r")).where("l != r").select("band")
-    undecided = stored(classed.join(split, "band"), "undecided")
-    more = stored(_similar(_candidates(undecided, sets, stored), sets).where(F.col("similarity") >= SIMILARITY), "more")
-    if not more.isEmpty():
-        of_text = stored(components(links.union(more)), "second")
-
+    members = linking.shared_bands(all_texts, stored)
+    sets = linking.involved(all_texts.select("digest", "elements"), members, stored)
+    of_text = linking.classes(members, sets, SIMILARITY, stored)
     smallest = (all_texts.groupBy("digest").agg(F.min("doc_id").alias("least"))
                 .join(of_text.withColumnRenamed("node", "digest"), "digest", "left")
                 .withColumn("component", F.coalesce("component", "digest")))

@@ -86,9 +86,12 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def words(texts: list[str]) -> Words:
-    """Find and hash the words of ``texts``."""
-    kinds, lower = character_tables()
+def words(texts: list[str], tables: tuple[np.ndarray, np.ndarray] | None = None) -> Words:
+    """Find and hash the words of ``texts``; ``tables`` can say anew what a word is, as in ``character_tables``.
+
+    A line feed, which stands between texts, must be of kind OTHER.
+    """
+    kinds, lower = tables or character_tables()
     points, begins = code_points(texts)
     inside = kinds[points] != OTHER
     edges = np.flatnonzero(np.diff(inside, prepend=False))  # every text ends outside a word
