@@ -61,9 +61,25 @@ def visit(parts: Column, text: Callable[[Column], Column], attachment: Callable[
 
 
 def content(parts: Column) -> Column:
-    """The parts as one text: escaped texts and placeholders."""
-    return F.array_join(visit(parts, lambda p: escape(F.coalesce(p["text"], F.lit(""))),
-                              lambda p, kind: F.lit(ATTACHMENTS[kind][0])), "")
+    """The parts as one text: escaped texts and placeholders.
+
+    Neighbouring texts are joined before they are escaped, as a control string may begin in one and end in the next.
+    """
+    nothing = F.lit(None).cast("string")
+
+    def piece(text: Column, placeholder: Column) -> Column:
+        return F.struct(text.alias("text"), placeholder.alias("placeholder"))
+
+    pieces = visit(parts, lambda p: piece(F.coalesce(p["text"], F.lit("")), nothing),
+                   lambda p, kind: piece(F.lit(""), F.lit(ATTACHMENTS[kind][0])))
+
+    def add(found: Column, p: Column) -> Column:
+        closed = F.struct(F.concat(found["done"], escape(found["open"]), p["placeholder"]).alias("done"), F.lit("").alias("open"))
+        return F.when(p["placeholder"].isNotNull(), closed).otherwise(
+            F.struct(found["done"].alias("done"), F.concat(found["open"], p["text"]).alias("open")))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    return F.aggregate(pieces, start, add, lambda found: F.concat(found["done"], escape(found["open"])))
 
 
 def attachments(parts: Column) -> Column:

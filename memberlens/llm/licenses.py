@@ -20,7 +20,7 @@ CANONICAL_FORM = (
     (r"(?m)^[ \t*#/;-]*(copyright(?!,|[ \t]*$|[ \t]+(holders?|owners?|notices?|laws?|licen[cs]es?|statements?|interests?|disclaimers?"
      r"|treaty|rights?|permission|and|or|in|on|to|for|is|as)\b)|\(c\)(?![ \t]+(you|if|in|to|for|any|each|all)\b)|©)[^\n]*$", " "),
     (r"all rights reserved", " "),
-    (r"neither the names? of [^.;]{1,200}? nor the names? of [^.;]{0,60}?contributors", "neither the name of the holder nor of contributors"),
+    (r"neither the names? of [^;]{1,1000}? nor the names? of [^;]{0,200}?contributors", "neither the name of the holder nor of contributors"),
     (r"\(c\)|©", " copyright "),
     (r"https?://", " "),
     # Equivalent spellings: licence/license, authorise/authorize, favour/favor, fulfil/fulfill, sub-license, non-infringement.

@@ -4,7 +4,7 @@ Numbers, names and units are replaced by typed placeholders ("slots"), so that
 "Anna has 3 kg" and "Omar has 8 kg" become the same template.  Windows of the
 templates are joined by hash.  A window with changed slots counts only if the slots
 are filled consistently: wherever the benchmark repeats a value, the document must
-repeat one too, and different values must stay different.  Windows that are equal
+repeat one too.  Different values may become equal.  Windows that are equal
 word for word always count.
 """
 
@@ -34,7 +34,7 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb lbs ml cl l gal ms s sec min h
          "kilogram kilograms liter liters litre litres kmh mph percent pct").split()
 # The windows of the benchmark set bits in a table of this size; only document windows that hit one reach the join.
 FILTER_BITS = 22
-WINDOW_SCHEMA = "key long, place int, window long, length int, pattern string, slots array<long>"
+WINDOW_SCHEMA = "key long, place int, window long, length int, slots array<long>"
 
 
 def _template(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,12 +83,10 @@ def _windows(keys: np.ndarray, texts: list[str], wanted: np.ndarray | None, size
     written = _wanted(as_written, wanted)
     changeable = _wanted(as_template, wanted)
     changeable = changeable[(filled[changeable] > 0) & (2 * filled[changeable] <= (last - first)[changeable])]
-    slots, patterns = [[] for _ in written], [""] * len(written)
+    slots = [[] for _ in written]
     for at in changeable:
         run = slice(first[at], last[at])
-        values = own[run][own[run] != template[run]].view(np.int64).tolist()
-        slots.append(values)
-        patterns.append(" ".join(str(values.index(v)) for v in values))
+        slots.append(own[run][own[run] != template[run]].view(np.int64).tolist())
     kept = np.concatenate([written, changeable])
     found = [(owner[kept], first[kept], np.concatenate([as_written[written], as_template[changeable]]), (last - first)[kept])]
     for size in sizes:
@@ -98,11 +96,9 @@ def _windows(keys: np.ndarray, texts: list[str], wanted: np.ndarray | None, size
         short = short[length[short] == size if wanted is None else length[short] >= size]
         found.append((owner[short], first[short], runs[short], np.full(len(short), size)))
         slots += [[] for _ in short]
-        patterns += [""] * len(short)
     owner, first, window, length = (np.concatenate(part) for part in zip(*found, strict=True))
     return pd.DataFrame({"key": keys[owner], "place": (first - bounds[owner]).astype(np.int32), "window": window.view(np.int64),
-                         "length": length.astype(np.int32), "pattern": pd.Series(patterns, dtype=object),
-                         "slots": pd.Series(slots, dtype=object)})
+                         "length": length.astype(np.int32), "slots": pd.Series(slots, dtype=object)})
 
 
 def _wanted(windows: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
@@ -110,7 +106,7 @@ def _wanted(windows: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
 
 
 def template_windows(texts: DataFrame, wanted: np.ndarray | None = None, sizes: Sequence[int] = range(1, WINDOW)) -> DataFrame:
-    """Windows of ``texts`` (key, text): key, place, window hash, length, pattern of repeated slots, and slot values."""
+    """Windows of ``texts`` (key, text): key, place, window hash, length and slot values."""
     shared = share(texts, wanted)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -130,7 +126,7 @@ def matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     exact words stand in a row, and with changed slots where they are the whole document.
     """
     items = (template_windows(benchmark.select(F.col("item_id").alias("key"), "text").where("item_id is not null"))
-             .select("window", "pattern", "length", F.col("key").alias("item_id"), F.col("place").alias("item_place"),
+             .select("window", "length", F.col("key").alias("item_id"), F.col("place").alias("item_place"),
                      F.col("slots").alias("item_slots")))
     totals = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("item_windows"))
     wanted = np.zeros(1 << FILTER_BITS, bool)
@@ -141,14 +137,13 @@ def matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         sizes.update(row["lengths"])
     found = template_windows(documents.select(document_key().alias("key"), "text"), wanted, sorted(sizes - {WINDOW}))
     pairs = F.arrays_zip("item_slots", "slots")
-    runs = (found.join(items, ["window", "pattern"])
+    runs = (found.join(items, "window")
             .groupBy("key", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
             .agg(F.collect_set("item_place").alias("places"),
                  F.collect_set(F.when(F.col("item_slots") == F.col("slots"), F.col("item_place"))).alias("unchanged"),
                  F.array_distinct(F.flatten(F.collect_set(pairs))).alias("filled")))
     values = F.size(F.array_distinct(F.transform("filled", lambda p: p["item_slots"])))
-    fillings = F.size(F.array_distinct(F.transform("filled", lambda p: p["slots"])))
-    consistent = (F.size("filled") == values) & (F.size("filled") == fillings)
+    consistent = F.size("filled") == values
     enough = F.least(F.lit(ENOUGH_WINDOWS), F.ceil(F.col("item_windows") * ENOUGH_SHARE))
     return (runs.select("key", "item_id", "unchanged", F.when(consistent, F.col("places")).otherwise(F.col("unchanged")).alias("places"))
             .groupBy("key", "item_id")

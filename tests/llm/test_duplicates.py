@@ -184,3 +184,11 @@ def test_texts_that_repeat_their_lines_unequally_are_linked(spark):
     assert sum(expected[i] == i - 1 for i, _ in rows) > 20
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r["doc_id"]: r["class_id"] for r in neardup.classes(docs).collect()} == expected
+
+
+def test_different_figures_may_become_equal(spark):
+    item = "a farmer sells 12 sheep and 30 goats at the old market and then walks home along the river with his dog"
+    text = "Here is one. " + item.replace("12", "7").replace("30", "7")
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = templates.contaminated(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert [(r["item_id"], r["exact"], r["matched_windows"]) for r in found] == [(5, False, found[0]["item_windows"])]
