@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from memberlens.functions import filters as flt
 from memberlens.operators import quality, sampling
-from memberlens.plans import (cleanlines, cohorts, facets, ledger, matching, metrics, propensity, rfm, segments,
-                              semantic, stage_load)
+from memberlens.plans import (baskets, campaigns, cleanlines, cleanmerge, cohorts, facets, history, lapses, ledger, matching, metrics,
+                              propensity, rfm, screen, segments, semantic, stage_load)
 from memberlens.schemas import PRIMARY_KEYS, TABLE_FIELDS
 from memberlens.sources import idlists, staging
 from memberlens.session import checkpoint_dir, output_dir, write_mode
@@ -239,13 +239,24 @@ def segment_funnel_extract(spark: SparkSession, folder: str, out_dir: str | None
     return segments.segment_funnel(m, l, g)
 
 
+def segment_screen_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Members left and active filters per stage, from the filter screen's settings as they stand."""
+    return screen.screen_funnel(*_segment_tables(spark, folder))
+
+
 def region_rank_members(spark: SparkSession, folder: str) -> DataFrame:
     """Gold members of the most common prefecture."""
     return segments.region_rank_members(_t(spark, folder).members)
 
 
-def recent_big_spenders(spark: SparkSession, folder: str) -> DataFrame:
-    """Members who spent 100,000 yen or more in the three months before the reference date."""
+def recent_big_spenders(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Members who spent 100,000 yen or more in the three months before the reference date.
+
+    With the ``table_path`` of a merged clean line table, only its latest months are read.
+    """
+    if table_path:
+        since = segments.REFERENCE_DATE - _dt.timedelta(days=93)
+        return segments.recent_big_spenders(cleanmerge.clean_lines(spark, table_path, since), clean=True)
     return segments.recent_big_spenders(_t(spark, folder).pos_lines)
 
 
@@ -546,6 +557,12 @@ def line_dedup_current(spark: SparkSession, folder: str, table_path: str | None
     return cleanlines.upsert_current_lines(spark, _t(spark, folder).pos_lines, path)
 
 
+def clean_line_merge(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Merge the loads that the clean line table lacks and return what each load brought."""
+    path = table_path or output_dir(spark, "merged-lines")
+    return cleanmerge.merge_loads(_t(spark, folder).pos_lines, path).drop("merge")
+
+
 # ---------------------------------------------------------------- activity over time
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -580,3 +597,32 @@ def rank_migration(spark: SparkSession, folder: str, from_load: str = "2025-04-0
 def household_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Household of every member: those sharing an e-mail address or phone number, directly or through others."""
     return segments.household_groups(_t(spark, folder).members)
+
+
+def member_master_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank and status periods of every member, from the loads of the member master."""
+    return history.master_periods(_t(spark, folder).members_history)
+
+
+def sales_by_rank_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers, lines and sales by the rank that members held when they bought."""
+    t = _t(spark, folder)
+    return history.sales_by_rank_at_purchase(t.pos_lines, t.members_history)
+
+
+# ---------------------------------------------------------------- points, campaigns and products
+
+def expiring_points_fifo(spark: SparkSession, folder: str) -> DataFrame:
+    """Points that will really lapse from June 2025 on, per member and month and in total."""
+    return lapses.expiring_points_fifo(_t(spark, folder).point_ledger)
+
+
+def campaign_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of the members that each campaign paid, 30 days before and after the payment."""
+    t = _t(spark, folder)
+    return campaigns.campaign_uplift(t.campaigns, t.members, t.pos_lines)
+
+
+def basket_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought together, with confidence and lift."""
+    return baskets.basket_affinity(_t(spark, folder).pos_lines)

@@ -48,38 +48,42 @@ CATALOGUE = {
 }
 
 
+# Kinds of conditions that a facet's choices depend on, for list, numeric and date facets.
+LIST_FILTERS, RANGE_FILTERS, DATE_FILTERS = ("list", "range", "date"), ("list", "range"), ("list",)
+
+
 def _others(conditions, column: str, kinds) -> list:
     return [c for c in flt.active(conditions) if c.column != column and c.kind in kinds]
 
 
 def list_flag(conditions, column: str) -> Column:
-    return flt.passes(_others(conditions, column, ("list", "range", "date")))
+    return flt.passes(_others(conditions, column, LIST_FILTERS))
 
 
 def range_flag(conditions, column: str) -> Column:
-    return flt.passes(_others(conditions, column, ("list", "range")))
+    return flt.passes(_others(conditions, column, RANGE_FILTERS))
 
 
 def date_flag(conditions, column: str) -> Column:
-    return flt.passes(_others(conditions, column, ("list",)))
+    return flt.passes(_others(conditions, column, DATE_FILTERS))
 
 
 def facet_values(df: DataFrame, column: str, conditions) -> DataFrame:
     """Distinct non-null values of ``column`` among rows passing the other conditions."""
-    return (df.filter(list_flag(conditions, column) & F.col(column).isNotNull())
+    return (flt.filter_all(df, _others(conditions, column, LIST_FILTERS)).where(F.col(column).isNotNull())
             .select(F.col(column).alias("value")).distinct())
 
 
 def facet_numeric_range(df: DataFrame, column: str, conditions) -> DataFrame:
     """Min and max of ``column`` under the other list and range conditions; 0 and 0 when none pass."""
-    rows = df.filter(range_flag(conditions, column))
+    rows = flt.filter_all(df, _others(conditions, column, RANGE_FILTERS))
     return rows.agg(F.coalesce(F.min(column), F.lit(0)).cast("long").alias("min_value"),
                     F.coalesce(F.max(column), F.lit(0)).cast("long").alias("max_value"))
 
 
 def facet_date_range(df: DataFrame, column: str, conditions) -> DataFrame:
     """Earliest and latest ``column`` under the other list conditions; nulls when none pass."""
-    rows = df.filter(date_flag(conditions, column))
+    rows = flt.filter_all(df, _others(conditions, column, DATE_FILTERS))
     return rows.agg(F.min(column).alias("min_date"), F.max(column).alias("max_date"))
 
 

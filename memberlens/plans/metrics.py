@@ -229,13 +229,18 @@ GROUP BY 1"""
 def line_points(lines: DataFrame, partners: DataFrame) -> DataFrame:
     """Add ``expected_points`` and ``pricing`` to lines from their partner's rate.
 
+    A priced line without an amount has price times quantity (one if that is missing).
     Priced lines earn ``floor(amount x rate)`` but at least 1 (a free item earns
     1), metered bills ``floor(amount x rate)`` with no minimum, and task lines keep
     the points given directly.  ``partners`` is the fixed partner table (one row
     per partner), so it is broadcast; lines of unknown partners get nulls.
     """
     rates = F.broadcast(partners.select("partner_name", "pricing", "basis_points"))
-    product = F.col("total_amount") * F.col("basis_points").cast("long")
+    amount = F.col("total_amount")
+    if {"unit_price", "quantity"} <= set(lines.columns):
+        priced = F.when(F.col("pricing") == "priced", F.col("unit_price") * F.coalesce("quantity", F.lit(1)))
+        amount = F.coalesce(amount, priced)
+    product = amount * F.col("basis_points").cast("long")
     floored = ((product - F.pmod(product, F.lit(10000))) / 10000).cast("long")
     expected = (F.when(F.col("pricing") == "priced", F.greatest(F.lit(1).cast("long"), floored))
                 .when(F.col("pricing") == "metered", floored)

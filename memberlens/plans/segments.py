@@ -235,10 +235,14 @@ SPEND_COLUMNS = ["customer_id", "transaction_date", "total_amount"]
 
 
 def recent_big_spenders(lines: DataFrame, as_of=REFERENCE_DATE, months: int = 3,
-                        minimum: int = 100000) -> DataFrame:
-    """Members whose spend over (as_of - months, as_of] is at least ``minimum``."""
+                        minimum: int = 100000, clean: bool = False) -> DataFrame:
+    """Members whose spend over (as_of - months, as_of] is at least ``minimum``.
+
+    ``clean`` says that ``lines`` has each line once already, as the clean line table
+    does; then only these months are read and nothing is de-duplicated.
+    """
     start = F.add_months(F.lit(as_of), -int(months))
-    recent = current_lines(lines, SPEND_COLUMNS).filter((F.col("transaction_date") > start)
+    recent = (lines.select(*SPEND_COLUMNS) if clean else current_lines(lines, SPEND_COLUMNS)).filter((F.col("transaction_date") > start)
                                          & (F.col("transaction_date") <= F.lit(as_of)))
     return (recent.groupBy(KEY).agg(F.sum("total_amount").cast("long").alias("spend"))
             .filter(F.col("spend") >= minimum))

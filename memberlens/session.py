@@ -8,7 +8,9 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Settings applied when the session does not define them already.
 DEFAULT_CONF = {
@@ -23,16 +25,26 @@ DEFAULT_CONF = {
 def build_session(app_name: str = "memberlens", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra_conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution switched on."""
-    builder = SparkSession.builder.appName(app_name)
-    if master:
-        builder = builder.master(master)
+    """Create (or reuse) a session; what the cluster or a running session sets stays as it is."""
+    from pyspark import SparkConf
+
     conf = dict(DEFAULT_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
+    running = SparkSession.getActiveSession()
+    if running:
+        stated = running.sparkContext.getConf()
+        for key, value in conf.items():
+            if not stated.contains(key) and running.conf.isModifiable(key):
+                running.conf.set(key, value)
+        return running
+    builder, stated = SparkSession.builder.appName(app_name), SparkConf()
+    if master:
+        builder = builder.master(master)
     for key, value in conf.items():
-        builder = builder.config(key, value)
+        if not stated.contains(key):
+            builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
@@ -92,10 +104,18 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one where nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def parquet_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table, on any file system Spark can reach."""
-    from pyspark.errors import AnalysisException
-
     try:
         spark.read.parquet(path).schema
         return True
