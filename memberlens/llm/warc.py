@@ -5,7 +5,9 @@ byte ranges and gives each range to a task.  A task looks for the gzip magic
 bytes, accepts a candidate only if it unpacks to a WARC header, and then owns
 every record that starts inside its range, reading past the end of the range to
 finish the last one.  So one archive is read by many tasks, and each record by
-exactly one.
+exactly one.  A page may be an archive itself, whose records a range that begins
+inside it takes for its own; what lies inside the last record of an earlier range
+is therefore dropped.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from memberlens.session import output_dir
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
 READ_BYTES = 1 << 17
+# Up to this many repeated payloads (about 100 MB of digests) are sent to every task; beyond it the pages are shuffled.
+MOST_BROADCAST = 1_000_000
 RECORD_SCHEMA = ("archive string, offset long, record_type string, record_id string, refers_to string, "
                  "target_uri string, payload_digest string, payload_bytes long, payload binary, error string")
 
@@ -74,9 +78,13 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     (pages.select("page_id", "url", "html", F.monotonically_increasing_id().alias("place"), F.sha1(payload).alias("content"))
      .write.parquet(numbered))
     keyed = pages.sparkSession.read.parquet(numbered)
-    wholes = (keyed.where(F.length(payload) >= least_bytes).groupBy("content")
-              .agg(F.max(F.struct("page_id", "place")).alias("whole"), F.count("*").alias("copies"))
-              .where("copies > 1").select("content", "whole"))
+    repeated = f"{numbered.rpartition('/')[0]}/repeated"
+    (keyed.where(F.length(payload) >= least_bytes).groupBy("content")
+     .agg(F.max(F.struct("page_id", "place")).alias("whole"), F.count("*").alias("copies"))
+     .where("copies > 1").select("content", "whole").write.parquet(repeated))
+    wholes = pages.sparkSession.read.parquet(repeated)
+    if wholes.count() <= MOST_BROADCAST:  # so that no payload has to be shuffled
+        wholes = F.broadcast(wholes)
 
     def name(page: Column, place: Column) -> Column:
         return F.concat_ws(":", F.lit("urn:page"), F.coalesce(page.cast("string"), F.lit("none")), place.cast("string"))
@@ -246,7 +254,7 @@ def read_range(archive: str, start: int, end: int, with_payload: bool = True) ->
                 continue
             for part in _records(data):
                 found = _parse(part, with_payload) if part.startswith(b"WARC/") else {"error": "bytes after a record are no record"}
-                yield {"archive": archive, "offset": offset, **found}
+                yield {"archive": archive, "offset": offset, "end": window.start, **found}
 
 
 def read(spark: SparkSession, archives: DataFrame, range_bytes: int = 64 << 20, with_payload: bool = True) -> DataFrame:
@@ -273,12 +281,18 @@ def read(spark: SparkSession, archives: DataFrame, range_bytes: int = 64 << 20,
                 if rows:
                     yield pd.DataFrame(rows, columns=names).astype({"payload_bytes": "Int64"})
 
+    def overhangs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """How far a range's records reach, for each later range that they reach."""
+        for batch in batches:
+            for archive, start in zip(batch["archive"], batch["start"], strict=True):
+                end = max((row.get("end", 0) for row in read_range(archive, int(start), int(start) + range_bytes, False)), default=0)
+                later = range(int(start) + range_bytes, end, range_bytes)
+                yield pd.DataFrame({"of_archive": archive, "of_range": [x // range_bytes for x in later], "reached": end})
+
     share(archives, None)
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return ranges.repartition(tasks, "archive", "start").mapInPandas(scan, RECORD_SCHEMA)
-
-
-def list_archives(spark: SparkSession, pattern: str) -> DataFrame:
-    """Archive files under a path pattern with their sizes, on any file system Spark reaches."""
-    return (spark.read.format("binaryFile").load(pattern)
-            .select(F.col("path").alias("archive"), F.col("length").alias("bytes")))
+    shared = ranges.join(archives.where(F.col("bytes") > range_bytes).select("archive"), "archive", "left_semi").repartition(tasks, "archive", "start")
+    inside = shared.mapInPandas(overhangs, "of_archive string, of_range long, reached long").groupBy("of_archive", "of_range").agg(F.max("reached").alias("reached"))
+    return (ranges.repartition(tasks, "archive", "start").mapInPandas(scan, RECORD_SCHEMA)
+            .join(inside, (F.col("archive") == F.col("of_archive")) & (F.floor(F.col("offset") / range_bytes) == F.col("of_range"))
+                  & (F.col("offset") < F.col("reached")), "left_anti"))
