@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from memberlens.functions import filters as flt
 from memberlens.operators import quality, sampling
-from memberlens.plans import (baskets, campaigns, cleanlines, cleanmerge, cohorts, facets, history, lapses, ledger, matching, metrics,
-                              propensity, rfm, screen, segments, semantic, stage_load)
+from memberlens.plans import (audiences, baskets, campaigns, cleanlines, cleanmerge, cohorts, facets, history, lapses, ledger, matching,
+                              metrics, overlap, propensity, reconciliation, rfm, screen, segments, semantic, stage_load, statements)
 from memberlens.schemas import PRIMARY_KEYS, TABLE_FIELDS
 from memberlens.sources import idlists, staging
 from memberlens.session import checkpoint_dir, output_dir, write_mode
@@ -626,3 +626,45 @@ def campaign_uplift(spark: SparkSession, folder: str) -> DataFrame:
 def basket_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """Products bought together, with confidence and lift."""
     return baskets.basket_affinity(_t(spark, folder).pos_lines)
+
+
+# ---------------------------------------------------------------- stored summaries
+
+def filter_value_audiences(spark: SparkSession, folder: str) -> DataFrame:
+    """Members that each filter choice reaches, in total and within the standard segment."""
+    t, path = _t(spark, folder), output_dir(spark, "audiences")
+    audiences.store_audiences({name: t.get(name) for name in facets.CATALOGUE}, path)
+    return audiences.audience_sizes(spark, path, segment_intersect(spark, folder))
+
+
+def month_buyer_overlap(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Buyers that months have together and in common; with ``table_path``, only new loads are read."""
+    path = table_path or output_dir(spark, "month-buyers")
+    overlap.add_loads(_t(spark, folder).pos_lines, path)
+    return overlap.month_overlap(spark, path)
+
+
+# ---------------------------------------------------------------- statements and reconciliation
+
+def member_point_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly point statement of every member."""
+    t = _t(spark, folder)
+    return statements.member_point_statement(t.point_ledger, t.members)
+
+
+def monthly_rank_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and buyers beside points granted and taken, per month and rank."""
+    t = _t(spark, folder)
+    return statements.monthly_rank_scorecard(t.members, t.pos_lines, t.point_ledger)
+
+
+def pricing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Deviations of recorded amounts and points from price, quantity and rate, per partner."""
+    t = _t(spark, folder)
+    return reconciliation.pricing_reconciliation(t.pos_lines, t.partners)
+
+
+def line_posting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose points are missing, doubled or different in the posted ledger."""
+    t = _t(spark, folder)
+    return reconciliation.line_posting_gaps(t.pos_lines, t.point_ledger)
