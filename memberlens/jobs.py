@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from memberlens.functions import filters as flt
 from memberlens.operators import quality, sampling
-from memberlens.plans import (audiences, baskets, campaigns, cleanlines, cleanmerge, cohorts, facets, history, lapses, ledger, matching,
-                              metrics, overlap, propensity, reconciliation, rfm, screen, segments, semantic, stage_load, statements)
+from memberlens.plans import (audiences, baskets, campaigns, cleanlines, cleanmerge, cohorts, disclosure, facets, history, lapses, ledger,
+                              matching, metrics, overlap, propensity, reconciliation, rfm, screen, segments, semantic, stage_load, statements)
 from memberlens.schemas import PRIMARY_KEYS, TABLE_FIELDS
 from memberlens.sources import idlists, staging
 from memberlens.session import checkpoint_dir, output_dir, write_mode
@@ -668,3 +668,9 @@ def line_posting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose points are missing, doubled or different in the posted ledger."""
     t = _t(spark, folder)
     return reconciliation.line_posting_gaps(t.pos_lines, t.point_ledger)
+
+
+def partner_audience_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Who buys at each partner, in groups of at least ten buyers."""
+    t = _t(spark, folder)
+    return disclosure.partner_audience(t.pos_lines, t.members)

@@ -8,7 +8,7 @@ import pytest
 
 from memberlens import jobs
 from memberlens.functions import filters as flt
-from memberlens.plans import audiences, overlap, statements
+from memberlens.plans import audiences, disclosure, overlap, statements
 from memberlens.plans.segments import SegmentFilters, segment_intersect
 from helpers import D, ledger_df, lines_df, members_df
 from sqlcheck import duckdb_rows
@@ -102,3 +102,12 @@ def test_scorecard_keeps_lines_and_points_apart(spark):
     members = members_df(spark, [{"customer_id": "A", "membership_rank": "gold"}])
     found = statements.monthly_rank_scorecard(members, lines, ledger).collect()
     assert set(map(tuple, found)) == {(D("2025-01-01"), "gold", 200, 1, 8, 3), (D("2025-01-01"), None, 100, 1, 0, 0)}
+
+
+def test_small_groups_are_merged_and_never_shown(spark):
+    people = [("f", 31, "X")] * 3 + [("f", 35, "Y")] * 2 + [("f", 52, "X")] + [("m", 40, None)] * 1 + [(None, None, "X")] * 1
+    members = members_df(spark, [{"customer_id": f"M{i}", "gender": g, "age": a, "prefecture": p} for i, (g, a, p) in enumerate(people)])
+    lines = lines_df(spark, [{"customer_id": f"M{i}", "partner_name": name, "total_amount": 10} for i in range(9) for name in ("shop", " shop ")]
+                     + [{"customer_id": "M0", "partner_name": "kiosk", "total_amount": 5}])
+    found = disclosure.partner_audience(lines, members, min_group=2)
+    assert set(map(tuple, found.collect())) == {("shop", 3, "f", 30, "X", 3, 60), ("shop", 3, "f", 30, "Y", 2, 40), ("shop", 0, None, None, None, 3, 60)}
