@@ -31,8 +31,11 @@ CANONICAL_FORM = (
     (r"fulfil(?!l)", "fulfill"),
     (r"\bcentre", "center"),
     (r"&", " and "),
-    (r"[^\p{L}\p{N}]+", " "),
+    # Whatever is no letter, digit or line break, but for single spaces, which are right already.
+    (r"([^\p{L}\p{N}\n ]| [^\p{L}\p{N}\n])[^\p{L}\p{N}\n]*", " "),
 )
+# A table of known licences of at most this many rows (of about 100 bytes) is sent to every task.
+SENT_ROWS = 100_000
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
@@ -83,20 +86,17 @@ KNOWN = (
 )
 
 
-def canonical(text: Column) -> Column:
-    """A text without letter case, punctuation, copyright lines and variant spellings; null counts as empty."""
-    form = F.lower(F.coalesce(text, F.lit("")))
+def canonical_lines(text: Column) -> Column:
+    """A text's lines without letter case, punctuation, copyright lines and variant spellings; null counts as empty."""
+    form = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("\r"), F.lit("\n"))
     for pattern, replacement in CANONICAL_FORM:
         form = F.regexp_replace(form, pattern, replacement)
-    return F.trim(form)
-
+    return F.filter(F.transform(F.split(form, "\n"), lambda line: F.trim(line)), lambda line: line != "")
 
-def digest(text: Column) -> Column:
-    """SHA-256 of the canonical text.
 
-    It is never null, and says so: a join on it would otherwise compute it twice, once to leave out nulls.
-    """
-    return F.coalesce(F.sha2(canonical(text), 256), F.lit(""))
+def canonical(text: Column) -> Column:
+    """The canonical lines as one."""
+    return F.array_join(canonical_lines(text), " ")
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -114,13 +114,23 @@ def scan(documents: DataFrame, known: DataFrame) -> DataFrame:
     A text that is empty in canonical form matches nothing.
     """
     stated = F.col("digest") if "digest" in known.columns else F.lit(None).cast("string")
-    table = (known.select(F.coalesce(stated, digest(F.col("text"))).alias("digest"), "license_id")
+    table = (known.select(F.coalesce(stated, F.sha2(canonical(F.col("text")), 256)).alias("digest"), "license_id")
              .where((F.col("digest") != F.sha2(F.lit(""), 256)) & F.col("license_id").isNotNull())
              .groupBy("digest").agg(F.min("license_id").alias("license_id")))
-    whole = documents.select("doc_id", document_key().alias("key"), digest(F.col("text")).alias("digest"))
-    lines = documents.select(document_key().alias("key"), F.explode(F.array_distinct(F.split("text", r"[\r\n]+"))).alias("line"))
-    notices = (lines.select("key", digest(F.col("line")).alias("digest")).join(table, "digest")
-               .groupBy("key").agg(F.array_sort(F.collect_set("license_id")).alias("notices")))
-    return (whole.join(table, "digest", "left").join(notices, "key", "left")
-            .select("doc_id", F.col("digest").alias("text_digest"), "license_id",
-                    F.coalesce("notices", F.array().cast("array<string>")).alias("notices")))
+    if known.count() <= SENT_ROWS:
+        table = F.broadcast(table)
+    # Each text is normalised once; of its lines only those that name a licence leave the task.
+    texts = documents.select("doc_id", document_key().alias("key"), canonical_lines(F.col("text")).alias("lines"))
+    parts = texts.select("doc_id", "key", F.explode(F.concat(
+        F.array(F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("form"))),
+        F.transform(F.array_distinct("lines"), lambda line: F.struct(F.lit(False).alias("whole"), line.alias("form"))))).alias("part"))
+    named = (parts.select("doc_id", "key", "part.whole", F.sha2("part.form", 256).alias("digest")).join(table, "digest", "left")
+             .where("whole or license_id is not null"))
+    found = named.groupBy("doc_id", "key").agg(
+        F.max(F.when(F.col("whole"), F.col("digest"))).alias("text_digest"),
+        F.max(F.when(F.col("whole"), F.col("license_id"))).alias("license_id"),
+        F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("license_id")))).alias("notices"),
+        F.count_if("whole").cast("int").alias("copies"))
+    # Rows that repeat as a whole were counted as one.
+    return (found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("doc_id", "text_digest", "license_id", "notices"))
