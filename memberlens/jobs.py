@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from memberlens.functions import filters as flt
 from memberlens.operators import quality, sampling
-from memberlens.plans import (audiences, baskets, campaigns, cleanlines, cleanmerge, cohorts, disclosure, facets, history, lapses, ledger,
-                              matching, metrics, overlap, propensity, reconciliation, rfm, screen, segments, semantic, stage_load, statements)
+from memberlens.plans import (audiences, baskets, campaigns, cleanlines, cleanmerge, cohorts, disclosure, erasure, facets, history, lapses, ledger,
+                              matching, metrics, overlap, posting, propensity, reconciliation, rfm, screen, segments, semantic, stage_load, statements)
 from memberlens.schemas import PRIMARY_KEYS, TABLE_FIELDS
 from memberlens.sources import idlists, staging
 from memberlens.session import checkpoint_dir, output_dir, write_mode
@@ -350,6 +350,22 @@ def point_ledger_full_rebuild(spark: SparkSession, folder: str, out_path: str |
     return spark.read.parquet(path)
 
 
+def ledger_posting_run(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Post new lines and returns since the last cut-off onto the ledger; writes and returns the rows after the cut-off."""
+    t = _t(spark, folder)
+    path = out_path or output_dir(spark, "posting-run")
+    posting.post_after(t.point_ledger, t.pos_lines, t.line_returns, metrics.POSTING_CUTOFF).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def withdrawn_member_erasure(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Write the tables without the personal data of withdrawn members and report what was erased."""
+    t = _t(spark, folder)
+    path = out_path or output_dir(spark, "erased")
+    erasure.write_erased({name: t.get(name) for name in erasure.ERASED_TABLES}, path)
+    return erasure.erasure_report(spark, path)
+
+
 def ledger_balance_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Posted ledger rows whose balance differs from the recomputed floored balance."""
     return ledger.ledger_balance_audit(_t(spark, folder).point_ledger)

@@ -25,11 +25,12 @@ from memberlens.session import checkpoint_dir
 
 def floored_running_balance(events: DataFrame, key: str, day: str, order: list,
                             points: str = "points", out: str = "balance_after",
-                            position: str | None = None) -> DataFrame:
+                            position: str | None = None, opening: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the floored running balance per ``key`` in (``day``, *order*) order.
 
     ``order`` lists the within-day sort columns (or Columns); it should make
     the order total for a deterministic result.  Null points count as 0.
+    ``opening`` has the ``balance`` that a ``key`` starts with, if it isn't 0.
 
     With ``position``, also add the event's 1-based position in the global
     order (``key``, ``day``, *order*): the events of all smaller keys, plus
@@ -52,9 +53,13 @@ def floored_running_balance(events: DataFrame, key: str, day: str, order: list,
         scanned = scanned.checkpoint(eager=True)
     days = scanned.groupBy(key, day).agg(F.sum("_pts").alias("_day_total"), F.min("_run").alias("_day_low"),
                                           F.count(F.lit(1)).alias("_day_n"))
+    start = F.lit(0)
+    if opening is not None:
+        days = days.join(opening.select(key, F.col("balance").alias("_opening")), key, "left")
+        start = F.coalesce("_opening", F.lit(0))
     before = (Window.partitionBy(key).orderBy(day)
               .rowsBetween(Window.unboundedPreceding, -1))
-    days = days.withColumn("_prior", F.coalesce(F.sum("_day_total").over(before), F.lit(0)).cast("long"))
+    days = days.withColumn("_prior", (F.coalesce(F.sum("_day_total").over(before), F.lit(0)) + start).cast("long"))
     days = days.withColumn("_low_before",
                            F.coalesce(F.min(F.col("_prior") + F.col("_day_low")).over(before), F.lit(0)))
     carry = ["_prior", "_low_before"]
