@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from memberlens.functions import filters as flt
 from memberlens.operators import quality, sampling
-from memberlens.plans import (audiences, baskets, campaigns, cleanlines, cleanmerge, cohorts, disclosure, erasure, facets, history, lapses, ledger,
+from memberlens.plans import (audiences, baskets, campaigns, cleanlines, cleanmerge, cohorts, disclosure, erasure, facets, history, lapses, ledger, lookalikes,
                               matching, metrics, overlap, posting, propensity, reconciliation, rfm, screen, segments, semantic, stage_load, statements)
 from memberlens.schemas import PRIMARY_KEYS, TABLE_FIELDS
 from memberlens.sources import idlists, staging
@@ -501,6 +501,12 @@ def id_list_match_export(spark: SparkSession, folder: str, out_dir: str | None =
     return matches
 
 
+def lookalike_audience(spark: SparkSession, folder: str, k: int = 1000) -> DataFrame:
+    """The members most like those on each uploaded list but not on it."""
+    t = _t(spark, folder)
+    return lookalikes.lookalikes(idlists.clean_ids(idlists.read_id_lists(t.landing_lines)), t.members, k)
+
+
 # ---------------------------------------------------------------- samples, models, metric queries
 
 SAMPLE_SEED = 20260315
