@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from memberlens.operators.keyed import rows_with_keys
+
 
 def table_row_counts(tables: dict) -> DataFrame:
     """One ``(table_name, row_count)`` row per table, repeats counted."""
@@ -19,12 +21,12 @@ def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Keys that are null or stored more than once, with row and distinct-row counts.
 
     Rows are counted per key first, which reads the key column only; whole rows are
-    compared just for the keys that are null or repeated.
+    compared, and shuffled, just for the keys that are null or repeated.
     """
     counts = (df.groupBy(key).agg(F.count(F.lit(1)).alias("row_count"))
               .filter(F.col(key).isNull() | (F.col("row_count") > 1))
               .withColumnRenamed(key, "_key"))
-    suspect = df.join(counts.select("_key"), F.col(key).eqNullSafe(F.col("_key")), "left_semi").distinct()
+    suspect = rows_with_keys(df, counts.select(F.col("_key").alias(key)), key).distinct()
     distinct_rows = suspect.groupBy(F.col(key).alias("_same")).agg(F.count(F.lit(1)).alias("distinct_rows"))
     return (counts.join(distinct_rows, F.col("_key").eqNullSafe(F.col("_same")))
             .select(F.lit(table_name).alias("table_name"), F.col("_key").cast("string").alias("key_value"),
