@@ -108,3 +108,12 @@ def test_posting_rebases_after_a_late_line_across_restarts(spark, scratch_dir):
     assert got == want
     balances = {(r.transaction_id, r.event_type): r.balance_after for r in line_stream.postings(spark, out).collect()}
     assert balances[("B", "redeem")] == 25
+
+
+def test_lines_are_remembered_in_their_log_only(spark, scratch_dir):
+    """State kept per line for the whole stream would have to fit in memory."""
+    first, _ = _loads(spark)
+    src = os.path.join(scratch_dir, "src")
+    first.coalesce(1).write.parquet(src)
+    _run(spark, src, scratch_dir, lambda: line_stream.line_log_sink(os.path.join(scratch_dir, "log")))
+    assert os.path.exists(os.path.join(scratch_dir, "cp", "commits")) and not os.path.exists(os.path.join(scratch_dir, "cp", "state"))
