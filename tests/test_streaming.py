@@ -117,3 +117,17 @@ def test_lines_are_remembered_in_their_log_only(spark, scratch_dir):
     first.coalesce(1).write.parquet(src)
     _run(spark, src, scratch_dir, lambda: line_stream.line_log_sink(os.path.join(scratch_dir, "log")))
     assert os.path.exists(os.path.join(scratch_dir, "cp", "commits")) and not os.path.exists(os.path.join(scratch_dir, "cp", "state"))
+
+
+def test_an_earlier_arrival_moves_a_line_to_another_day_and_member(spark, scratch_dir):
+    t0 = _dt.datetime(2024, 3, 1)
+    line = {"transaction_id": "A", "customer_id": "m", "transaction_date": D("2024-02-28"), "channel_type": "store", "total_amount": 5,
+            "points_earned": 10, "points_used": 0, "loaded_at": t0, "source_file": "f2"}
+    older = dict(line, customer_id="n", transaction_date=D("2024-01-30"), total_amount=7, loaded_at=t0 - _dt.timedelta(days=29), source_file="f1")
+    src, daily, out = (os.path.join(scratch_dir, x) for x in ("src", "daily", "postings"))
+    for rows in ([line], [older], [line]):
+        lines_df(spark, rows).coalesce(1).write.mode("append").parquet(src)
+        _run(spark, src, os.path.join(scratch_dir, "d"), lambda: line_stream.daily_sales_sink(os.path.join(scratch_dir, "log"), daily))
+        _run(spark, src, os.path.join(scratch_dir, "p"), lambda: line_stream.posting_sink(os.path.join(scratch_dir, "lines"), out, 4))
+    assert [tuple(r) for r in line_stream.daily_channel_sales(spark, daily).collect()] == [(D("2024-01-30"), "store", 1, 7)]
+    assert [(r.customer_id, r.event_date, r.balance_after) for r in line_stream.postings(spark, out).collect()] == [("n", D("2024-01-30"), 10)]
