@@ -1,9 +1,9 @@
 """Streaming member balances from the posted ledger.
 
-A stateful aggregation keyed by member keeps the balance of its last event in
-(event_date, point_id) order -- arrival order does not matter and repeated
-point_ids change nothing.  Each micro-batch upserts the touched members into
-a member-bucketed balance table.
+Each micro-batch upserts the members it holds into a member-bucketed balance table.
+The table keeps the balance of a member's last event in (event_date, point_id) order,
+so arrival order does not matter, rows that come again change nothing, and nothing
+else has to be remembered between batches.
 """
 
 from __future__ import annotations
@@ -11,43 +11,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberlens.session import checkpoint_dir, parquet_exists
-from memberlens.streaming.lines import member_bucket
+from memberlens.session import parquet_exists
+from memberlens.streaming.lines import member_bucket, write_buckets
 
 BALANCE_COLUMNS = ["customer_id", "last_event_date", "balance"]
 
 
-def balance_updates(ledger_stream: DataFrame) -> DataFrame:
-    """Per member touched by a micro-batch: the balance after their last posted event so far."""
-    last = F.max_by(F.struct("event_date", "balance_after"), F.struct("event_date", "point_id"))
-    return (ledger_stream.filter(F.col("balance_after").isNotNull())
-            .groupBy("customer_id").agg(last.alias("_last"))
-            .select("customer_id", F.col("_last.event_date").alias("last_event_date"),
-                    F.col("_last.balance_after").alias("balance")))
+def _last_balances(rows: DataFrame) -> DataFrame:
+    """Per member, the row that comes last in order of its event's date and ``point_id``."""
+    last = F.max_by(F.struct("last_event_date", "point_id", "balance"), F.struct("last_event_date", "point_id"))
+    return rows.groupBy("customer_id").agg(last.alias("_last")).select("customer_id", "_last.*")
+
+
+def balance_updates(ledger_rows: DataFrame) -> DataFrame:
+    """Per member in a micro-batch: the balance after their last posted event in it, with the event's date and ``point_id``."""
+    return _last_balances(ledger_rows.where(F.col("balance_after").isNotNull())
+                          .select("customer_id", F.col("event_date").alias("last_event_date"), "point_id",
+                                  F.col("balance_after").alias("balance")))
 
 
 def balance_sink(table_path: str, buckets: int = 64):
     """Upsert each batch's members into the balance table, rewriting only the touched buckets."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = batch.withColumn("bucket", member_bucket("customer_id", buckets))
-        merged = updates
-        if parquet_exists(spark, table_path):
-            touched = updates.select("bucket").distinct()
-            existing = (spark.read.parquet(table_path).join(F.broadcast(touched), "bucket", "left_semi")
-                        .join(updates.select("customer_id"), "customer_id", "left_anti"))
-            merged = existing.select(*BALANCE_COLUMNS, "bucket").unionByName(updates.select(*BALANCE_COLUMNS, "bucket"))
-            checkpoint_dir(spark)
-            merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table_path))
+        updates = balance_updates(batch)
+        if not parquet_exists(spark, table_path):
+            write_buckets(updates.withColumn("bucket", member_bucket("customer_id", buckets)), table_path)
+            return
+        updates = updates.persist()
+        touched = updates.select(member_bucket("customer_id", buckets).alias("bucket")).distinct()
+        stored = spark.read.parquet(table_path).join(F.broadcast(touched), "bucket", "left_semi")
+        merged = _last_balances(stored.select(*updates.columns).unionByName(updates))
+        write_buckets(merged.withColumn("bucket", member_bucket("customer_id", buckets)), table_path)
+        updates.unpersist()
     return handle
 
 
 def start_balance_stream(ledger_stream: DataFrame, checkpoint: str, table_path: str, buckets: int = 64,
                          trigger_available_now: bool = True):
-    writer = (balance_updates(ledger_stream).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(balance_sink(table_path, buckets)))
+    writer = (ledger_stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(balance_sink(table_path, buckets)))
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -78,6 +78,20 @@ def test_member_balance_stream_uses_event_order(spark, scratch_dir):
     assert got == want == [("m", D("2024-03-01"), 30), ("n", D("2024-01-05"), 4)]
 
 
+def test_balances_are_remembered_in_their_table_only(spark, scratch_dir):
+    """Every batch reads its rows once, and a touched bucket is one file again."""
+    src, table, cp = (os.path.join(scratch_dir, x) for x in ("src", "balances", "cp"))
+    schema = "point_id string, customer_id string, event_date date, balance_after bigint"
+    for day, balance in ((2, 20), (3, 30), (1, 10)):
+        rows = [(f"P{day}-{i}", f"m{i}", D(f"2024-01-0{day}"), balance + i) for i in range(40)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(schema).parquet(src)
+        ledger_stream.start_balance_stream(stream, cp, table, 2).awaitTermination()
+    assert {tuple(r) for r in ledger_stream.member_balances(spark, table).collect()} == {(f"m{i}", D("2024-01-03"), 30 + i) for i in range(40)}
+    assert not os.path.exists(os.path.join(cp, "state"))
+    assert len(spark.read.parquet(table).inputFiles()) == 2
+
+
 def test_posting_rebases_after_a_late_line_across_restarts(spark, scratch_dir):
     from memberlens.plans import ledger
 
