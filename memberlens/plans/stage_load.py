@@ -92,10 +92,13 @@ def process_stagings(spark: SparkSession, lines: DataFrame, state_dir: str, part
     batch = found.checkpoint(eager=True)
     if batch.isEmpty():
         return
+    if log is not None and part is None:
+        # One row per staged file: sent to the tasks, as a shuffle would put all lines of a file into one of them.
+        lines = lines.join(F.broadcast(batch.select("file_path", "staged_at")), ["file_path", "staged_at"], "left_semi")
+    staged = {row.table_name for row in batch.select("table_name").distinct().collect()}
     counts = []
-    for table in TABLES:
-        mine = lines.join(batch.filter(F.col("table_name") == table), ["file_path", "staged_at"], "left_semi")
-        parsed = (parse_lines(mine, table).withColumn("staging", _staging_key())
+    for table in (t for t in TABLES if t in staged):
+        parsed = (parse_lines(lines.where(route(F.col("file_path")) == table), table).withColumn("staging", _staging_key())
                   .withColumn("attempt", F.lit(attempt)).checkpoint(eager=True))
         cols = [f.name for f in TABLE_FIELDS[table]]
         (parsed.filter(F.col("reason").isNull()).select(*cols, "staging", "attempt")
@@ -146,8 +149,11 @@ def loaded_table(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
     log = _read_log(spark, state_dir)
     if log is None:
         return spark.createDataFrame([], struct_type(TABLE_FIELDS[table]))
+    path = os.path.join(state_dir, "tables", table)
+    if not parquet_exists(spark, path):
+        return spark.createDataFrame([], struct_type(TABLE_FIELDS[table]))
     loaded = stagings(spark, state_dir).where("status = 'loaded'").select("staging")
-    return (spark.read.parquet(os.path.join(state_dir, "tables", table))
+    return (spark.read.parquet(path)
             .join(log.select("attempt").distinct(), "attempt", "left_semi")
             .join(loaded, "staging", "left_semi")
             .select(*[f.name for f in TABLE_FIELDS[table]]))

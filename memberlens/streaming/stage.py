@@ -11,10 +11,11 @@ def stage_sink(state_dir: str):
     """Load the stagings of each micro-batch into the typed tables, skipping identical re-stagings.
 
     Each batch is logged under its number, so a replayed one is a no-op, and lines of
-    a staging that arrive in several batches add up.
+    a staging that arrive in several batches add up.  Lines are dealt evenly to all
+    cores, as a large file would otherwise be parsed by one.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.persist()
+        lines = batch.repartition(2 * batch.sparkSession.sparkContext.defaultParallelism).persist()
         process_stagings(batch.sparkSession, lines, state_dir, part=f"batch-{batch_id}")
         lines.unpersist()
     return handle

@@ -186,6 +186,19 @@ def test_streamed_stagings_add_up_however_they_are_cut(spark, scratch_dir, small
     assert sorted(map(tuple, stage_load.load_log(spark, state).collect())) == sorted(map(tuple, stage_load.load_log(spark, whole).collect()))
 
 
+def test_one_large_staged_file_is_parsed_by_several_tasks(spark, scratch_dir):
+    from memberlens.streaming.stage import start_stage_stream
+
+    path, at = "stage/csv/customer_master_20240101_001.csv", _dt.datetime(2024, 1, 1)
+    landing = spark.createDataFrame([(path, i, at, f"made up,{i}") for i in range(1, 200)], "file_path string, line_no bigint, staged_at timestamp, line string")
+    source, state = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "state")
+    landing.coalesce(1).write.parquet(source)
+    start_stage_stream(spark.readStream.schema(landing.schema).parquet(source), os.path.join(scratch_dir, "checkpoint"), state).awaitTermination()
+    assert [r.rows_rejected for r in stage_load.load_log(spark, state).collect()] == [198]
+    assert len(spark.read.parquet(os.path.join(state, "quarantine", "members")).inputFiles()) > 1
+    assert stage_load.loaded_table(spark, state, "pos_lines").isEmpty()
+
+
 def test_a_very_long_quoted_field_is_rejected_by_length(spark):
     from memberlens.schemas import MEMBER_FIELDS
 
